@@ -27,21 +27,22 @@ def required_keys_rule() -> Column:
     return F.col("order_id").isNotNull() & F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
 
 
+# The rules below are filter predicates: a null comparison filters the row
+# out, and plain comparisons reach the Parquet scan as pushed filters.
+
 def positive_rule() -> Column:
     """Order number and cart position are positive; null fails."""
-    return F.coalesce((F.col("order_number") > 0) & (F.col("add_to_cart_order") > 0), F.lit(False))
+    return (F.col("order_number") > 0) & (F.col("add_to_cart_order") > 0)
 
 
 def ranges_rule() -> Column:
     """Weekday 0 to 6 and hour 0 to 23, inclusive; null fails."""
-    return F.coalesce(
-        F.col("order_dow").between(0, 6) & F.col("order_hour_of_day").between(0, 23), F.lit(False)
-    )
+    return F.col("order_dow").between(0, 6) & F.col("order_hour_of_day").between(0, 23)
 
 
 def domain_rule() -> Column:
     """The reordered flag is 0 or 1; null fails."""
-    return F.coalesce(F.col("reordered").isin(0, 1), F.lit(False))
+    return F.col("reordered").isin(0, 1)
 
 
 def silver_rule() -> Column:

@@ -4,7 +4,10 @@ The topic is read as a stream of record files selected with
 ``pathGlobFilter`` from the input folder (a Kafka topic works the same way
 through ``stream_topic(fmt="kafka", ...)``). Each query runs its stream on
 the production trigger until everything available is processed, stops it,
-and returns the table the stream maintained.
+and returns the table the stream maintained. Ingestion runs on its 10-second
+processing-time trigger; the live tables drain with the ``availableNow``
+trigger, which processes the backlog in as many batches as it takes and
+ends.
 """
 
 from __future__ import annotations
@@ -41,7 +44,7 @@ def stream_silver_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming silver with dedup state in the checkpoint; return its rows."""
     lake = fresh_lake(spark, "stream_silver_dedup")
     drain(silver.start_stream_silver(topic_stream(spark, tables_dir), lake.silver,
-                                     lake.checkpoint("silver_orders")))
+                                     lake.checkpoint("silver_orders"), available_now=True))
     return silver.read_stream_silver(spark, lake.silver)
 
 
@@ -50,7 +53,8 @@ def _derived_stream(spark: SparkSession, tables_dir: str, job: str, build) -> Da
     table = lake.path("live", job)
     refresh = silver.derived_refresher(lake.silver, table, build)
     drain(silver.start_stream_silver(topic_stream(spark, tables_dir), lake.silver,
-                                     lake.checkpoint("silver_orders"), after_batch=refresh))
+                                     lake.checkpoint("silver_orders"), available_now=True,
+                                     after_batch=refresh))
     try:
         return read_table(spark, table)
     except Exception as err:  # the stream saw no records, so no batch ran
@@ -89,7 +93,7 @@ def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = fresh_lake(spark, "stream_quality_counts")
     table = lake.path("live", "quality_counts")
     drain(monitor.start_update_stream(monitor.quality_counts(topic_stream(spark, tables_dir)),
-                                      table, lake.checkpoint("quality_counts")))
+                                      table, lake.checkpoint("quality_counts"), available_now=True))
     return read_latest(spark, table, [], QUALITY_COUNTS_SCHEMA)
 
 
@@ -98,7 +102,7 @@ def message_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = fresh_lake(spark, "message_rate_per_minute")
     table = lake.path("live", "message_rate")
     drain(monitor.start_update_stream(monitor.message_rate(topic_stream(spark, tables_dir)),
-                                      table, lake.checkpoint("message_rate")))
+                                      table, lake.checkpoint("message_rate"), available_now=True))
     return read_latest(spark, table, ["window_start"], MESSAGE_RATE_SCHEMA)
 
 

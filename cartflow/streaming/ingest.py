@@ -47,9 +47,17 @@ def start_bronze_ingest(messages: DataFrame, bronze_path: str, checkpoint_path:
 
 
 def drain(query: StreamingQuery) -> None:
-    """Process everything available to ``query``, then stop it."""
+    """Run ``query`` until it has processed everything available, then stop it.
+
+    A query on the ``availableNow`` trigger ends by itself once the backlog
+    at its start is processed; any other query is stopped after
+    ``processAllAvailable`` returns, which with a processing-time trigger
+    takes one further trigger that finds no new data.
+    """
     try:
-        query.processAllAvailable()
+        if query.isActive:
+            query.processAllAvailable()
+        query.awaitTermination(0.01)
     finally:
         query.stop()
     if query.exception() is not None:
