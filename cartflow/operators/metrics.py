@@ -50,7 +50,11 @@ def customer_metrics(silver: DataFrame) -> DataFrame:
 
 
 def hourly_metrics(silver: DataFrame) -> DataFrame:
-    """Per hour of day over the whole period, sorted by hour."""
+    """Per hour of day over the whole period (at most 24 rows).
+
+    Unsorted, so KPIs built on it carry no sort; the stored table and the
+    charts order it by hour themselves.
+    """
     agg = silver.groupBy("order_hour_of_day").agg(
         F.count_distinct("order_id").alias("total_orders"),
         _lines().alias("total_products"),
@@ -59,7 +63,7 @@ def hourly_metrics(silver: DataFrame) -> DataFrame:
     )
     return agg.withColumn(
         "reorder_rate", rounded_ratio(F.col("total_reorders"), F.col("total_products"), 4)
-    ).orderBy("order_hour_of_day")
+    )
 
 
 def approx_product_reach(silver: DataFrame, rsd: float = 0.01) -> DataFrame:

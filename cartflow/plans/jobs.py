@@ -51,7 +51,7 @@ def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
         "product_metrics": metrics.product_metrics(silver),
         "customer_metrics": metrics.customer_metrics(silver),
         # At most 24 rows: one sorted file keeps the hour order on read.
-        "hourly_metrics": metrics.hourly_metrics(silver).coalesce(1),
+        "hourly_metrics": metrics.hourly_metrics(silver).orderBy("order_hour_of_day").coalesce(1),
     }
 
 

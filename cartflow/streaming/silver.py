@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.config import BRONZE_TRIGGER
-from cartflow.operators import metrics
 from cartflow.operators.cleaning import SURVIVOR_ORDER, silver_rule
 from cartflow.schemas import EVENT_FIELDS, EVENT_SCHEMA, LINE_KEY
 from cartflow.streaming.ingest import bronze_rows
@@ -90,5 +89,3 @@ def derived_refresher(silver_path: str, table_path: str, build):
     return refresh
 
 
-def hourly_from_silver(silver: DataFrame) -> DataFrame:
-    return metrics.hourly_metrics(silver)

@@ -39,7 +39,7 @@ def test_gold_tables(silver):
         (100, 3, 2, 2, 4, 0.5), (200, 2, 2, 0, 2, 0.0), (300, 1, 1, 0, 1, 0.0))
     assert rows(metrics.customer_metrics(silver)) == rows_of(
         (10, 2, 5, 2, 2.5, 0.4), (20, 2, 2, 0, 1.0, 0.0))
-    assert [tuple(r) for r in metrics.hourly_metrics(silver).collect()] == [
+    assert [tuple(r) for r in metrics.hourly_metrics(silver).orderBy("order_hour_of_day").collect()] == [
         (0, 1, 2, 0, 1, 0.0), (9, 1, 1, 0, 1, 0.0), (23, 2, 4, 2, 2, 0.5)]
 
 

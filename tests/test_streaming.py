@@ -46,7 +46,8 @@ def test_stream_product_counts_and_hourly(spark, sf001):
         F.sum("reordered").cast("long").alias("total_reorders"))
     assert _multiset(counts, counts.columns) == _multiset(want, counts.columns)
     hourly = streams.stream_hourly_metrics(spark, sf001)
-    assert [tuple(r) for r in hourly.collect()] == [tuple(r) for r in metrics.hourly_metrics(silver).collect()]
+    want_hourly = metrics.hourly_metrics(silver).orderBy("order_hour_of_day")
+    assert [tuple(r) for r in hourly.collect()] == [tuple(r) for r in want_hourly.collect()]
 
 
 def test_stream_quality_counts(spark, sf001):
