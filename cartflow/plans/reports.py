@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartflow.operators import metrics, quality, reports
+from cartflow.operators import forecast, metrics, quality, reports
 from cartflow.plans import inputs
 from cartflow.plans.gold import half_up_sql
 from cartflow.plans.silver import SILVER_CTE_SQL
@@ -206,3 +206,8 @@ SELECT t.total_orders, t.total_products, t.total_reorders,
        (fig.b - fig.s)::BIGINT AS duplicate_record_count, fig.nulls AS null_records,
        CASE WHEN fig.b = 0 THEN 0.0 ELSE fig.s::DOUBLE / fig.b END AS valid_rate
 FROM totals t, fig"""
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day line forecast per product from the silver history."""
+    return forecast.demand_forecast(inputs.silver(spark, tables_dir), horizon=7)

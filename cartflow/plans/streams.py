@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cartflow.operators import metrics
+from cartflow.operators.anomaly import flag_unusual_minutes
 from cartflow.plans.lake import fresh_lake
 from cartflow.schemas import BRONZE_SCHEMA
 from cartflow.sources.files import read_table
@@ -108,6 +109,12 @@ def message_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def order_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute topic volume from the live rate table, scored against its
+    hour-of-day baseline; unusual minutes carry ``is_unusual``."""
+    return flag_unusual_minutes(message_rate_per_minute(spark, tables_dir))
+
+
 MESSAGE_RATE_PER_MINUTE_SQL = """SELECT date_trunc('minute', "timestamp") AS window_start,
        count(*)::BIGINT AS records, coalesce(sum(coalesce(octet_length(value), 0)), 0)::BIGINT AS value_bytes
 FROM order_messages GROUP BY 1"""
