@@ -66,11 +66,13 @@ def hourly_metrics(silver: DataFrame) -> DataFrame:
     )
 
 
-def approx_product_reach(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_product_reach(silver: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per product: estimated distinct customers (HyperLogLog++) and exact lines.
 
     The sketch merges map-side, so a hot product costs one small register
-    array per task instead of a shuffle of its (product, user) pairs.
+    array per task instead of a shuffle of its (product, user) pairs. At
+    ``rsd`` 0.02 a sketch has 4,096 registers (about 3 KB per product and
+    task), and two standard errors stay under 4%.
     """
     return silver.groupBy("product_id").agg(
         F.approx_count_distinct("user_id", rsd).alias("approx_unique_users"),
