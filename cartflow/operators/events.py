@@ -43,6 +43,56 @@ def first_order_events(events: DataFrame, n: int | None) -> DataFrame:
     return ordered.limit(n) if n else ordered
 
 
+def replay_cutoff(lines: DataFrame, orders: DataFrame, n: int, max_rounds: int = 20) -> int | None:
+    """The order id below which the first ``n`` joined events in replay order lie.
+
+    The replay order starts with ``order_id``, so the first ``n`` events are
+    those of the smallest order ids. Joined events per order are counted from
+    the per-order line and header counts, a table about as large as the
+    number of orders, checkpointed once; an approximate quantile of order ids
+    gives a candidate cut-off, which is checked against the exact count and
+    widened until it holds ``n`` events. Returns None when the whole join
+    has at most ``n`` events. Null order ids never join and are ignored.
+    """
+    per_line = lines.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"))
+    per_header = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("headers"))
+    per_order = per_line.join(per_header, "order_id").select(
+        "order_id", (F.col("lines") * F.col("headers")).alias("events")
+    ).checkpoint()
+    total = per_order.agg(F.coalesce(F.sum("events"), F.lit(0))).first()[0]
+    if total <= n:
+        return None
+    fraction = n / total
+    for _ in range(max_rounds):
+        q = min(1.0, fraction)
+        cutoff = per_order.approxQuantile("order_id", [q], min(0.01, q / 10))[0]
+        held = per_order.where(F.col("order_id") <= cutoff).agg(F.sum("events")).first()[0] or 0
+        if held >= n or q >= 1.0:
+            return int(cutoff)
+        fraction *= 2
+    return None
+
+
+def first_joined_events(lines: DataFrame, orders: DataFrame, n: int | None) -> DataFrame:
+    """The first ``n`` joined events in replay order, joining only what they need.
+
+    Instead of a top-k over the whole join (every task would keep ``n`` rows
+    for one final merge), both inputs are cut at ``replay_cutoff`` first; the
+    filter reaches both Parquet scans, and the top-k runs over a little more
+    than ``n`` events.
+    """
+    if not n:
+        return first_order_events(join_order_lines(lines, orders), n)
+    cutoff = replay_cutoff(lines, orders, n)
+    if cutoff is None:
+        # The whole join holds at most n events: all of them, sorted.
+        return first_order_events(join_order_lines(lines, orders), None)
+    keep = F.col("order_id") <= F.lit(cutoff)
+    return first_order_events(join_order_lines(lines.where(keep), orders.where(keep)), n)
+
+
 def encode_order_events(events: DataFrame) -> DataFrame:
     """Topic records of events: key is the order id as text, value the JSON event."""
     return events.select(event_key(F.col("order_id")).alias("key"), event_json(events).alias("value"))

@@ -170,7 +170,7 @@ def replay_job(spark: SparkSession, orders_path: str, lines_path: str, topic_pat
     limited to the first ``limit`` in replay order (``None`` or 0 for all).
     """
     orders, lines = read_exports(spark, orders_path, lines_path, input_fmt)
-    joined = events.first_order_events(events.join_order_lines(lines, orders), limit)
+    joined = events.first_joined_events(lines, orders, limit)
     records = events.encode_order_events(joined)
     publish_records(records, topic_path, topic_fmt, topic, **topic_options)
     return records

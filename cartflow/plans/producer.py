@@ -18,7 +18,7 @@ def join_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_order_events(spark: SparkSession, tables_dir: str,
                        n: int | None = DEFAULT_REPLAY_LIMIT) -> DataFrame:
-    return events.first_order_events(join_order_lines(spark, tables_dir), n)
+    return events.first_joined_events(inputs.lines(spark, tables_dir), inputs.orders(spark, tables_dir), n)
 
 
 def orphan_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,3 +67,13 @@ def test_replay_limit(spark, sf001):
     first = events.first_order_events(joined, 10).collect()
     assert len(first) == 10
     assert [r.order_id for r in first] == sorted(r.order_id for r in first)
+
+
+def test_cut_off_replay_equals_full_top_k(spark, sf01):
+    lines, orders = inputs.lines(spark, sf01), inputs.orders(spark, sf01)
+    joined = events.join_order_lines(lines, orders)
+    for n in (1, 7, 1000, 20000):
+        want = normalized_rows([tuple(r) for r in events.first_order_events(joined, n).collect()])
+        got = normalized_rows([tuple(r) for r in events.first_joined_events(lines, orders, n).collect()])
+        assert got == want
+    assert events.first_joined_events(lines, orders, 10**9).count() == joined.count()
