@@ -75,9 +75,9 @@ def quality_refresh_job(spark: SparkSession, bronze_path: str, silver_path: str,
     bronze = read_table(spark, bronze_path, fmt, schema=BRONZE_SCHEMA)
     silver = read_table(spark, silver_path, fmt, schema=SILVER_SCHEMA)
     rows = quality.quality_metrics(bronze, silver, pipeline_name, clock).coalesce(1)
-    overwrite_table(rows, quality_path, fmt)
-    status = read_table(spark, quality_path, fmt).select("quality_status").first()
-    return status[0] if status else None
+    obs = Observation("quality")
+    overwrite_table(rows.observe(obs, F.max("quality_status").alias("status")), quality_path, fmt)
+    return obs.get["status"]
 
 
 def export_job(spark: SparkSession, tables: dict[str, str], export_root: str,
