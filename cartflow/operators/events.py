@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from cartflow.functions.codec import decode_event_value, event_json, event_key, text_or_null
 from cartflow.schemas import EVENT_FIELDS
+from cartflow.session import shared_root
 
 
 def join_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -54,6 +55,7 @@ def replay_cutoff(lines: DataFrame, orders: DataFrame, n: int, max_rounds: int =
     widened until it holds ``n`` events. Returns None when the whole join
     has at most ``n`` events. Null order ids never join and are ignored.
     """
+    shared_root(lines.sparkSession)
     per_line = lines.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"))
     per_header = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(

@@ -48,11 +48,13 @@ def shared_dir(spark: SparkSession) -> str | None:
     return value or None
 
 
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` inside the shared folder.
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder of the cluster, registered as the checkpoint folder.
 
-    Tables, stream checkpoints and exports of the run live there, so two runs
-    never overwrite each other's files and every executor can reach them.
+    Taken from ``spark.checkpoint.dir``. Only in local mode, where the
+    driver's disk is the only disk and so is shared by every task, a fresh
+    local folder stands in when the setting is absent; on a cluster its
+    absence is an error.
     """
     root = shared_dir(spark)
     if not root:
@@ -60,9 +62,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a folder that every executor can reach"
             )
-        # In local mode the driver's disk is the only disk, so a fresh local
-        # folder is shared by every task.
         root = tempfile.mkdtemp(prefix="cartflow-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/cartflow/{job}-{uuid.uuid4().hex[:12]}"
+    return root
+
+
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` inside the shared folder.
+
+    Tables, stream checkpoints and exports of the run live there, so two runs
+    never overwrite each other's files and every executor can reach them.
+    """
+    return f"{shared_root(spark).rstrip('/')}/cartflow/{job}-{uuid.uuid4().hex[:12]}"
