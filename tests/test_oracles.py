@@ -67,3 +67,43 @@ def test_query_matches_reference_sql(spark, sf01, name):
 def test_smallest_tables(spark, sf001, name):
     query, sql = CASES[name]
     assert diff(query(spark, sf001), duckdb_over(sf001), sql) is None
+
+
+def test_silver_refresh_without_its_stamp(spark, sf01):
+    out = silver.silver_refresh(spark, sf01)
+    assert out.select("silver_processed_timestamp").distinct().count() == 1
+    sql = f"WITH {silver.SILVER_CTE_SQL} SELECT * FROM silver"
+    assert diff(out.drop("silver_processed_timestamp"), duckdb_over(sf01), sql) is None
+
+
+def test_quality_refresh_rows(spark, sf01):
+    out = quality.quality_refresh(spark, sf01)
+    assert diff(out.select("metric_name", "metric_value"), duckdb_over(sf01),
+                validation.NIGHTLY_REFRESH_SQL) is None
+    meta = out.select("pipeline_name", "pipeline_layer", "quality_status", "created_at").distinct().collect()
+    assert len(meta) == 1 and meta[0].pipeline_layer == "bronze_to_silver"
+    assert meta[0].quality_status == duckdb_over(sf01).sql(quality.QUALITY_STATUS_SQL).fetchall()[0][0]
+    assert len(meta[0].created_at) == 19 and meta[0].created_at[10] == " "
+
+
+def test_layer_schema_rows(spark, sf01):
+    out = validation.layer_schema(spark, sf01)
+    rows = [(r.table_name, r.position, r.column_name, r.data_type) for r in out.collect()]
+    assert len(rows) == 39
+    assert rows[:3] == [("bronze_orders", 1, "order_id", "bigint"), ("bronze_orders", 2, "user_id", "bigint"),
+                        ("bronze_orders", 3, "product_id", "bigint")]
+    assert ("silver_orders", 11, "silver_processed_timestamp", "timestamp") in rows
+    assert ("hourly_metrics", 1, "order_hour_of_day", "int") in rows
+    assert ("customer_metrics", 5, "avg_cart_size", "double") in rows
+
+
+def test_replay_values_are_the_joined_events(spark, sf001):
+    import json
+    import math
+    from collections import Counter
+    records = producer.replay_order_events(spark, sf001).collect()
+    got = Counter(tuple(json.loads(r.value).values()) for r in records)
+    assert all(r.key == str(json.loads(r.value)["order_id"]) for r in records)
+    joined = duckdb_over(sf001).sql(producer.JOIN_ORDER_LINES_SQL).fetchall()
+    want = Counter(tuple(None if isinstance(v, float) and math.isnan(v) else v for v in row) for row in joined)
+    assert got == want
