@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from cartflow.functions.clock import utc_wall_clock
+
 
 def flag_unusual_minutes(per_minute: DataFrame, threshold: float = 3.0,
                          min_records: int = 1) -> DataFrame:
@@ -19,7 +21,7 @@ def flag_unusual_minutes(per_minute: DataFrame, threshold: float = 3.0,
     ``-threshold``) and it holds at least ``min_records`` records; with a
     single baseline minute or no spread the z-score is 0.
     """
-    hour = F.hour("window_start")
+    hour = F.hour(utc_wall_clock(F.col("window_start")))
     baseline = per_minute.groupBy(hour.alias("hour_of_day")).agg(
         F.avg(F.col("records").cast("double")).alias("baseline_mean"),
         F.coalesce(F.stddev_samp(F.col("records").cast("double")), F.lit(0.0)).alias("baseline_std"),

@@ -18,10 +18,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from cartflow.functions.clock import utc_wall_clock
+
 
 def daily_demand(silver: DataFrame) -> DataFrame:
-    """Lines per product and ingestion day (days with lines only)."""
-    return silver.groupBy("product_id", F.to_date("ingestion_timestamp").alias("day")).agg(
+    """Lines per product and UTC ingestion day (days with lines only)."""
+    day = F.to_date(utc_wall_clock(F.col("ingestion_timestamp")))
+    return silver.groupBy("product_id", day.alias("day")).agg(
         F.count(F.lit(1)).alias("lines")
     )
 

@@ -22,18 +22,24 @@ from cartflow.sources.topic import publish_records
 log = logging.getLogger("cartflow")
 
 
-def write_counted(df: DataFrame, path: str, name: str, fmt: str = "parquet") -> int:
+def write_counted(df: DataFrame, path: str, name: str, fmt: str = "parquet",
+                  partition_by: list[str] | None = None) -> int:
     """Overwrite ``path`` with ``df`` and return the number of rows written."""
     obs = Observation(name)
-    overwrite_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, fmt)
+    overwrite_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, fmt, partition_by)
     return int(obs.get["rows"])
 
 
 def silver_refresh_job(spark: SparkSession, bronze_path: str, silver_path: str,
-                       clock: Column | None = None, fmt: str = "parquet") -> int:
-    """Validate and deduplicate bronze into silver; returns the silver row count."""
+                       clock: Column | None = None, fmt: str = "parquet",
+                       partition_by: list[str] | None = None) -> int:
+    """Validate and deduplicate bronze into silver; returns the silver row count.
+
+    ``partition_by`` (for instance ``["order_hour_of_day"]``) lays silver out
+    so later reads that filter on those columns skip whole folders.
+    """
     bronze = read_table(spark, bronze_path, fmt, schema=BRONZE_SCHEMA)
-    rows = write_counted(cleaning.silver_orders(bronze, clock), silver_path, "silver", fmt)
+    rows = write_counted(cleaning.silver_orders(bronze, clock), silver_path, "silver", fmt, partition_by)
     log.info("silver rows: %d", rows)
     return rows
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from cartflow.functions.clock import utc_instant
 from cartflow.operators import cleaning, events, metrics
 from cartflow.plans import inputs, jobs
 from cartflow.schemas import EVENT_FIELDS, SILVER_SCHEMA
@@ -21,8 +22,8 @@ def _rows(df):
 def test_merge_equals_rebuild_and_is_idempotent(spark, sf01, scratch):
     bronze = inputs.bronze(spark, sf01)
     path = f"{scratch}/silver"
-    overwrite_table(cleaning.silver_orders(bronze.where(F.col("ingestion_timestamp") < F.to_timestamp(F.lit(CUTOFF)))), path)
-    late = bronze.where(F.col("ingestion_timestamp") >= F.to_timestamp(F.lit(CUTOFF)))
+    overwrite_table(cleaning.silver_orders(bronze.where(F.col("ingestion_timestamp") < utc_instant(CUTOFF))), path)
+    late = bronze.where(F.col("ingestion_timestamp") >= utc_instant(CUTOFF))
     jobs.silver_merge_job(spark, path, late)
     merged = read_table(spark, path, schema=SILVER_SCHEMA)
     assert _rows(merged) == _rows(cleaning.silver_set(bronze))

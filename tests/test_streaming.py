@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from cartflow.functions.clock import utc_instant
 from cartflow.operators import cleaning, events, metrics
 from cartflow.plans import inputs, streams
 from cartflow.schemas import EVENT_FIELDS
@@ -61,7 +62,7 @@ def test_stream_quality_counts(spark, sf001):
 def test_restart_appends_each_record_once(spark, sf001, scratch):
     messages = inputs.messages(spark, sf001)
     landing, bronze_path, ckpt = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/ckpt"
-    cutoff = F.to_timestamp(F.lit("2026-03-16 00:00:00"))
+    cutoff = utc_instant("2026-03-16 00:00:00")
     messages.where(F.col("timestamp") < cutoff).write.parquet(landing)
 
     def run():
