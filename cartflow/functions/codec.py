@@ -39,11 +39,6 @@ def decode_event_value(value: Column) -> Column:
     return F.from_json(value.cast("string"), EVENT_SCHEMA, {"mode": "PERMISSIVE"})
 
 
-def flatten_event(df: DataFrame, struct_col: str = "event") -> DataFrame:
-    """Expand an event struct column into the nine event columns."""
-    return df.select(*[F.col(f"{struct_col}.{name}").alias(name) for name in EVENT_FIELDS])
-
-
 def text_or_null(raw: Column, empty_is_null: bool = False) -> Column:
     """Binary as UTF-8 text; optionally an empty key reads as null."""
     text = raw.cast("string")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions
 from cartflow.config import DEFAULT_PIPELINE_NAME, DEFAULT_REPLAY_LIMIT
 from cartflow.operators import cleaning, events, metrics, quality
 from cartflow.schemas import (
-    BRONZE_SCHEMA, LAYER_SCHEMAS, ORDER_LINES_SCHEMA, ORDERS_SCHEMA, QUALITY_SCHEMA, SILVER_SCHEMA,
+    BRONZE_SCHEMA, ORDER_LINES_SCHEMA, ORDERS_SCHEMA, QUALITY_SCHEMA, SILVER_SCHEMA,
 )
 from cartflow.sources.files import csv_export, overwrite_table, read_table
 from cartflow.sources.topic import publish_records
@@ -194,11 +194,6 @@ def csv_backfill_job(spark: SparkSession, orders_path: str, lines_path: str, sil
     return write_counted(silver, silver_path, "backfill", fmt)
 
 
-def layer_schemas() -> dict:
-    """Declared schemas of the five layer tables."""
-    return dict(LAYER_SCHEMAS)
-
-
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself."""
     jvm = spark.sparkContext._jvm

@@ -107,3 +107,14 @@ def test_replay_values_are_the_joined_events(spark, sf001):
     joined = duckdb_over(sf001).sql(producer.JOIN_ORDER_LINES_SQL).fetchall()
     want = Counter(tuple(None if isinstance(v, float) and math.isnan(v) else v for v in row) for row in joined)
     assert got == want
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_odd_tables(spark, data_root, name):
+    """The same queries on a small copy of the tables with extra nulls and repeats."""
+    import os
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables next to the scale folders")
+    query, sql = CASES[name]
+    assert diff(query(spark, odd), duckdb_over(odd), sql) is None
