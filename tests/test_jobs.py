@@ -63,3 +63,10 @@ def test_overwrite_replaces_a_table(spark, scratch):
     overwrite_table(spark.range(5), path)
     overwrite_table(spark.range(3), path)
     assert read_table(spark, path).count() == 3
+
+
+def test_validation_fails_on_an_unreadable_table(spark, sf001, scratch):
+    import pytest
+    lake = Lake(scratch, input_path(sf001, "bronze_events"))
+    with pytest.raises(Exception):
+        jobs.validate_layers(spark, jobs.layer_paths(lake))
