@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartflow.operators import events
 from cartflow.plans import inputs
 from cartflow.schemas import EVENT_FIELDS
-from tests.reference_decode import decode
+from tests.plain_decode import decode
 
 
 def _key(row):

@@ -1,4 +1,4 @@
-"""Each named query against its DuckDB reference SQL on the shared tables."""
+"""Each named query against its DuckDB SQL on the shared tables."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, sf01, name):
+def test_query_matches_duckdb_sql(spark, sf01, name):
     query, sql = CASES[name]
     assert diff(query(spark, sf01), duckdb_over(sf01), sql) is None
 
