@@ -30,9 +30,12 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--lake", required=True, help="root folder of the lake tables")
         s.add_argument("--bronze", help="bronze table, if not <lake>/bronze_orders")
         s.add_argument("--pipeline-name", default=None)
+        s.add_argument("--incremental", action="store_true",
+                       help="merge only bronze rows newer than silver instead of rebuilding it")
     s = sub.add_parser("silver")
     s.add_argument("--bronze", required=True)
     s.add_argument("--silver", required=True)
+    s.add_argument("--incremental", action="store_true")
     s = sub.add_parser("replay")
     s.add_argument("--orders", required=True)
     s.add_argument("--lines", required=True)
@@ -57,7 +60,8 @@ def main(argv: list[str] | None = None) -> None:
     fmt = args.format
     result: object
     if args.job == "silver":
-        result = {"silver_rows": jobs.silver_refresh_job(spark, args.bronze, args.silver, fmt=fmt)}
+        job = jobs.silver_incremental_job if args.incremental else jobs.silver_refresh_job
+        result = {"silver_rows": job(spark, args.bronze, args.silver, fmt=fmt)}
     elif args.job == "replay":
         if args.kafka_servers:
             opts = {"kafka.bootstrap.servers": args.kafka_servers}
@@ -81,7 +85,8 @@ def main(argv: list[str] | None = None) -> None:
         lake = Lake(args.lake, args.bronze)
         name = args.pipeline_name or jobs.DEFAULT_PIPELINE_NAME
         if args.job == "nightly":
-            rows = jobs.nightly_refresh(spark, lake, name, fmt=fmt).select("metric_name", "metric_value")
+            rows = jobs.nightly_refresh(spark, lake, name, fmt=fmt, incremental=args.incremental)
+            rows = rows.select("metric_name", "metric_value")
             result = {r.metric_name: r.metric_value for r in rows.collect()}
         elif args.job == "gold":
             result = jobs.gold_refresh_job(spark, lake.silver, lake.gold_paths(), fmt)

@@ -44,6 +44,31 @@ def silver_refresh_job(spark: SparkSession, bronze_path: str, silver_path: str,
     return rows
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def silver_incremental_job(spark: SparkSession, bronze_path: str, silver_path: str,
+                           clock: Column | None = None, fmt: str = "parquet") -> int:
+    """Bring silver up to date with the bronze rows appended since its last run.
+
+    Bronze is append-only and stamped in arrival order, so every row newer
+    than the newest ``ingestion_timestamp`` in silver arrived after silver was
+    built; only those rows are read (the time filter reaches the Parquet scan
+    and skips older row groups) and merged. The result equals a full rebuild.
+    Without a silver table yet, silver is built in full. Returns silver rows.
+    """
+    if not _exists(spark, silver_path):
+        return silver_refresh_job(spark, bronze_path, silver_path, clock, fmt)
+    silver = read_table(spark, silver_path, fmt, schema=SILVER_SCHEMA)
+    newest = silver.agg(F.max("ingestion_timestamp")).first()[0]
+    bronze = read_table(spark, bronze_path, fmt, schema=BRONZE_SCHEMA)
+    fresh = bronze if newest is None else bronze.where(F.col("ingestion_timestamp") > F.lit(newest))
+    return silver_merge_job(spark, silver_path, fresh, clock, fmt)
+
+
 def silver_rejects_job(spark: SparkSession, bronze_path: str, rejects_path: str,
                        fmt: str = "parquet") -> int:
     """Write the bronze rows silver refuses, with their reason, to a quarantine table."""
@@ -113,13 +138,18 @@ def export_tables(lake) -> dict[str, str]:
 
 
 def nightly_refresh(spark: SparkSession, lake, pipeline_name: str = DEFAULT_PIPELINE_NAME,
-                    clock: Column | None = None, fmt: str = "parquet") -> DataFrame:
+                    clock: Column | None = None, fmt: str = "parquet",
+                    incremental: bool = False) -> DataFrame:
     """Silver, gold, quality and export in order over the lake's bronze table.
 
-    Each step reads what the step before wrote. Returns the quality rows the
-    run wrote, as stored.
+    Each step reads what the step before wrote. With ``incremental`` silver
+    merges only the bronze rows appended since the last run instead of being
+    rebuilt. Returns the quality rows the run wrote, as stored.
     """
-    silver_refresh_job(spark, lake.bronze, lake.silver, clock, fmt)
+    if incremental:
+        silver_incremental_job(spark, lake.bronze, lake.silver, clock, fmt)
+    else:
+        silver_refresh_job(spark, lake.bronze, lake.silver, clock, fmt)
     gold_refresh_job(spark, lake.silver, lake.gold_paths(), fmt)
     quality_refresh_job(spark, lake.bronze, lake.silver, lake.quality, pipeline_name, clock, fmt)
     export_job(spark, export_tables(lake), lake.exports, fmt)

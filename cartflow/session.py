@@ -36,16 +36,18 @@ def build_session(app_name: str = "cartflow", master: str | None = None,
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     if checkpoint_dir and not shared_dir(spark):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
 def shared_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared folder named by ``spark.checkpoint.dir``, if any."""
+    """The cluster's shared folder: ``spark.checkpoint.dir``, else the
+    context's checkpoint folder, if either is set."""
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not value:
+        value = spark.sparkContext.getCheckpointDir()
     return value or None
 
 
@@ -64,7 +66,6 @@ def shared_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; name a folder that every executor can reach"
             )
         root = tempfile.mkdtemp(prefix="cartflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root

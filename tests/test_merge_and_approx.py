@@ -78,3 +78,20 @@ def test_cut_off_replay_equals_full_top_k(spark, sf01):
         got = normalized_rows([tuple(r) for r in events.first_joined_events(lines, orders, n).collect()])
         assert got == want
     assert events.first_joined_events(lines, orders, 10**9).count() == joined.count()
+
+
+def test_incremental_silver_follows_appends(spark, sf01, scratch):
+    bronze = inputs.bronze(spark, sf01)
+    bronze_path, silver_path = f"{scratch}/bronze", f"{scratch}/silver"
+    cuts = ["2026-03-09 00:00:00", "2026-03-16 00:00:00", "2026-03-23 00:00:00"]
+    done = None
+    for cut in cuts + [None]:
+        part = bronze if cut is None else bronze.where(F.col("ingestion_timestamp") < utc_instant(cut))
+        if done is not None:
+            part = part.where(F.col("ingestion_timestamp") >= utc_instant(done))
+        part.write.mode("append").parquet(bronze_path)
+        jobs.silver_incremental_job(spark, bronze_path, silver_path)
+        done = cut
+    assert _rows(read_table(spark, silver_path)) == _rows(cleaning.silver_set(bronze))
+    jobs.silver_incremental_job(spark, bronze_path, silver_path)
+    assert read_table(spark, silver_path).count() == cleaning.silver_set(bronze).count()
