@@ -16,7 +16,7 @@ from cartflow.operators import cleaning, events, metrics, quality
 from cartflow.schemas import (
     BRONZE_SCHEMA, ORDER_LINES_SCHEMA, ORDERS_SCHEMA, QUALITY_SCHEMA, SILVER_SCHEMA,
 )
-from cartflow.sources.files import csv_export, overwrite_table, read_table
+from cartflow.sources.files import csv_export, overwrite_table, path_exists, read_table
 from cartflow.sources.topic import publish_records
 
 log = logging.getLogger("cartflow")
@@ -44,12 +44,6 @@ def silver_refresh_job(spark: SparkSession, bronze_path: str, silver_path: str,
     return rows
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
-
-
 def silver_incremental_job(spark: SparkSession, bronze_path: str, silver_path: str,
                            clock: Column | None = None, fmt: str = "parquet") -> int:
     """Bring silver up to date with the bronze rows appended since its last run.
@@ -60,7 +54,7 @@ def silver_incremental_job(spark: SparkSession, bronze_path: str, silver_path: s
     and skips older row groups) and merged. The result equals a full rebuild.
     Without a silver table yet, silver is built in full. Returns silver rows.
     """
-    if not _exists(spark, silver_path):
+    if not path_exists(spark, silver_path):
         return silver_refresh_job(spark, bronze_path, silver_path, clock, fmt)
     silver = read_table(spark, silver_path, fmt, schema=SILVER_SCHEMA)
     newest = silver.agg(F.max("ingestion_timestamp")).first()[0]

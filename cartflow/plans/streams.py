@@ -2,9 +2,9 @@
 
 The topic is read as a stream of record files selected with
 ``pathGlobFilter`` from the input folder (a Kafka topic works the same way
-through ``stream_topic(fmt="kafka", ...)``). Each query runs its stream on
-the production trigger until everything available is processed, stops it,
-and returns the table the stream maintained. Ingestion runs on its 10-second
+through ``stream_topic(fmt="kafka", ...)``). Each query runs its stream
+until everything available is processed, stops it, and returns the table the
+stream maintained. Ingestion runs on its 10-second
 processing-time trigger; the live tables drain with the ``availableNow``
 trigger, which processes the backlog in as many batches as it takes and
 ends.
@@ -19,7 +19,7 @@ from cartflow.operators import metrics
 from cartflow.operators.anomaly import flag_unusual_minutes
 from cartflow.plans.lake import fresh_lake
 from cartflow.schemas import BRONZE_SCHEMA
-from cartflow.sources.files import read_table
+from cartflow.sources.files import path_exists, read_input, read_table
 from cartflow.sources.topic import stream_topic
 from cartflow.streaming import monitor, silver
 from cartflow.streaming.ingest import drain, start_bronze_ingest
@@ -56,12 +56,10 @@ def _derived_stream(spark: SparkSession, tables_dir: str, job: str, build) -> Da
     drain(silver.start_stream_silver(topic_stream(spark, tables_dir), lake.silver,
                                      lake.checkpoint("silver_orders"), available_now=True,
                                      after_batch=refresh))
-    try:
+    if path_exists(spark, table):
         return read_table(spark, table)
-    except Exception as err:  # the stream saw no records, so no batch ran
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return build(silver.read_stream_silver(spark, lake.silver))
+    # No batch ran (the topic had no records): build from the empty silver.
+    return build(silver.read_stream_silver(spark, lake.silver))
 
 
 def stream_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,6 +93,9 @@ def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = lake.path("live", "quality_counts")
     drain(monitor.start_update_stream(monitor.quality_counts(topic_stream(spark, tables_dir)),
                                       table, lake.checkpoint("quality_counts"), available_now=True))
+    if not path_exists(spark, table):
+        # No batch ran: the counts of the (empty) record set, as one row of zeros.
+        return monitor.quality_counts(read_input(spark, tables_dir, "order_messages"))
     return read_latest(spark, table, [], QUALITY_COUNTS_SCHEMA)
 
 

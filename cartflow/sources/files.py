@@ -74,6 +74,12 @@ def _filesystem(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    fs, jpath = _filesystem(spark, path)
+    return bool(fs.exists(jpath))
+
+
 def _listing(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
     """(name, is_file) of the entries of ``folder`` via the Hadoop file system."""
     fs, jpath = _filesystem(spark, folder)

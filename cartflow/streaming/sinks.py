@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from cartflow.sources.files import path_exists
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -32,12 +34,9 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], schema: T.Struc
     written the result is empty.
     """
     full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-    try:
-        log = spark.read.format(fmt).schema(full).option("basePath", path).load(path)
-    except Exception as err:  # a stream that never committed a batch
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    log = spark.read.format(fmt).schema(full).option("basePath", path).load(path)
     values = [f.name for f in schema.fields if f.name not in keys]
     if not keys:
         latest = log.agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v"))

@@ -83,3 +83,12 @@ def test_message_rate_counts_every_record(spark, sf001):
     rate = streams.message_rate_per_minute(spark, sf001)
     total = rate.agg(F.sum("records")).first()[0]
     assert total == inputs.messages(spark, sf001).count()
+
+
+def test_streams_over_an_empty_topic(spark, scratch):
+    from cartflow.schemas import MESSAGE_SCHEMA
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(f"{scratch}/order_messages.parquet")
+    assert tuple(streams.stream_quality_counts(spark, scratch).first()) == (0, 0, 0, 0)
+    assert streams.stream_product_counts(spark, scratch).count() == 0
+    assert streams.stream_silver_dedup(spark, scratch).count() == 0
+    assert streams.message_rate_per_minute(spark, scratch).count() == 0
