@@ -70,3 +70,16 @@ def test_validation_fails_on_an_unreadable_table(spark, sf001, scratch):
     lake = Lake(scratch, input_path(sf001, "bronze_events"))
     with pytest.raises(Exception):
         jobs.validate_layers(spark, jobs.layer_paths(lake))
+
+
+def test_command_line_replay_publishes_the_first_events(spark, sf001, scratch, capsys):
+    topic = f"{scratch}/topic"
+    cli.main(["replay", "--orders", input_path(sf001, "shop_orders"),
+              "--lines", input_path(sf001, "order_lines"), "--topic-path", topic, "--limit", "500"])
+    capsys.readouterr()
+    published = spark.read.parquet(topic)
+    assert published.count() == 500
+    keys = {bytes(r.key).decode() for r in published.select("key").collect()}
+    firsts = inputs.lines(spark, sf001).join(inputs.orders(spark, sf001), "order_id")
+    smallest = {str(r.order_id) for r in firsts.orderBy("order_id").limit(500).select("order_id").collect()}
+    assert keys == smallest
