@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -136,13 +137,13 @@ def _scan_csv_parts(spark: SparkSession, folder: str, files: list[str],
     by_header: dict[tuple[str, ...], list[str]] = {}
     for name in files:
         path = f"{folder.rstrip('/')}/{name}"
-        header = tuple(_first_line(spark, path).lstrip("\ufeff").split(","))
+        header = tuple(next(csv.reader([_first_line(spark, path).lstrip("\ufeff")]), []))
         by_header.setdefault(header, []).append(path)
     scans = []
     for header, paths in by_header.items():
         # Every column as text first; the declared types are applied after the
         # union so all parts convert the same way.
-        text_schema = T.StructType([T.StructField(c.strip().strip('"'), T.StringType()) for c in header])
+        text_schema = T.StructType([T.StructField(c.strip(), T.StringType()) for c in header])
         scans.append(spark.read.option("header", "true").schema(text_schema).csv(paths))
     return _conform(union_parts(scans), schema)
 

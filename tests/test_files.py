@@ -63,3 +63,16 @@ def test_csv_export_round_trip(spark, sf001, scratch):
     back = spark.read.option("header", "true").schema(QUALITY_SCHEMA).csv(path)
     assert _rows(back) == _rows(log)
     assert len([f for f in spark.read.text(path).inputFiles()]) == 1
+
+
+def test_quoted_header_names(spark, scratch):
+    folder = f"{scratch}/quoted"
+    import os
+    os.makedirs(folder)
+    # Made-up report part whose header quotes a name holding a comma.
+    with open(f"{folder}/part-1.csv", "w") as fh:
+        fh.write('"a,b",c\n1,x\n')
+    with open(f"{folder}/part-2.csv", "w") as fh:
+        fh.write('c,"a,b"\ny,2\n')
+    got = sorted(tuple(r) for r in folder_scan(spark, folder).select("a,b", "c").collect())
+    assert got == [("1", "x"), ("2", "y")]
