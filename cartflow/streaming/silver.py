@@ -2,8 +2,8 @@
 
 A stateful aggregate keeps, per order line, the best row seen so far under
 the survivor rule. ``min`` over a struct whose fields are (is-null flag,
-value) pairs in survivor order, followed by the row's fields, picks exactly
-the row the batch ``row_number`` would: nulls last, NaN above numbers. The
+value) pairs in survivor order picks exactly the row the batch
+``row_number`` would: nulls last, NaN above numbers. The
 state lives in the checkpoint, so deduplication holds across micro-batches,
 restarts and re-published records.
 """
@@ -20,12 +20,17 @@ from cartflow.streaming.ingest import bronze_rows
 from cartflow.streaming.sinks import batch_writer, read_latest
 
 
-def survivor_struct(columns: list[str]) -> Column:
-    """Struct ordering rows by the survivor rule, carrying ``columns``."""
-    order = [c for c in SURVIVOR_ORDER]
-    keys = [F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(f"k{i}")
-            for i, c in enumerate(order)]
-    return F.struct(*keys, F.struct(*[F.col(c) for c in columns]).alias("row"))
+def survivor_struct() -> Column:
+    """Struct ordering rows by the survivor rule and carrying their values.
+
+    The survivor columns are exactly the event fields outside the line key,
+    so the struct is the pairs (is-null flag, value) in survivor order: its
+    minimum is the surviving row, and its fields give that row back.
+    """
+    pairs = []
+    for c in SURVIVOR_ORDER:
+        pairs += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c)]
+    return F.struct(*pairs)
 
 
 def line_winners(messages: DataFrame) -> DataFrame:
@@ -34,9 +39,9 @@ def line_winners(messages: DataFrame) -> DataFrame:
     In update mode each micro-batch emits the lines whose winner changed.
     """
     valid = bronze_rows(messages).drop("ingestion_timestamp").where(silver_rule())
-    values = [c for c in EVENT_FIELDS if c not in LINE_KEY]
-    best = valid.groupBy(*LINE_KEY).agg(F.min(survivor_struct(values)).alias("best"))
-    return best.select(*LINE_KEY, *[F.col(f"best.row.{c}").alias(c) for c in values]).select(*EVENT_FIELDS)
+    best = valid.groupBy(*LINE_KEY).agg(F.min(survivor_struct()).alias("best"))
+    return best.select(*LINE_KEY, *[F.col(f"best.{c}").alias(c) for c in SURVIVOR_ORDER]).select(
+        *EVENT_FIELDS)
 
 
 def start_stream_silver(messages: DataFrame, silver_path: str, checkpoint_path: str,

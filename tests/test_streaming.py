@@ -92,3 +92,9 @@ def test_streams_over_an_empty_topic(spark, scratch):
     assert streams.stream_product_counts(spark, scratch).count() == 0
     assert streams.stream_silver_dedup(spark, scratch).count() == 0
     assert streams.message_rate_per_minute(spark, scratch).count() == 0
+
+
+def test_survivor_columns_are_the_non_key_fields():
+    from cartflow.operators.cleaning import SURVIVOR_ORDER
+    from cartflow.schemas import LINE_KEY
+    assert sorted(SURVIVOR_ORDER) == sorted(c for c in EVENT_FIELDS if c not in LINE_KEY)
