@@ -67,13 +67,18 @@ def replay_cutoff(lines: DataFrame, orders: DataFrame, n: int, max_rounds: int =
     if total <= n:
         return None
     fraction = n / total
+    # Quantile summaries grow with 1 / error, so the error has a floor of
+    # 1e-4. A target below twice the floor is raised to it; the cut-off then
+    # keeps at most 0.03% of the orders, a small join, and the exact check
+    # below guarantees it holds n events.
+    error = max(1e-4, min(0.01, fraction / 10))
+    q = min(1.0, max(fraction, 2 * error))
     for _ in range(max_rounds):
-        q = min(1.0, fraction)
-        cutoff = per_order.approxQuantile("order_id", [q], min(0.01, q / 10))[0]
+        cutoff = per_order.approxQuantile("order_id", [q], error)[0]
         held = per_order.where(F.col("order_id") <= cutoff).agg(F.sum("events")).first()[0] or 0
         if held >= n or q >= 1.0:
             return int(cutoff)
-        fraction *= 2
+        q = min(1.0, q * 2)
     return None
 
 
