@@ -38,7 +38,8 @@ def first_order_events(events: DataFrame, n: int | None) -> DataFrame:
     """The first ``n`` events in replay order; ``None`` or 0 keeps them all.
 
     With a limit, sort plus limit plans as a top-k (``TakeOrderedAndProject``):
-    each task keeps its best ``n`` rows, so no full sort runs.
+    each task keeps its best ``n`` rows, so no full sort runs. For a large
+    ``n`` over a large join, ``first_joined_events`` cuts the inputs first.
     """
     ordered = events.orderBy(*[F.col(c).asc_nulls_first() for c in REPLAY_ORDER])
     return ordered.limit(n) if n else ordered
@@ -55,7 +56,7 @@ def replay_cutoff(lines: DataFrame, orders: DataFrame, n: int, max_rounds: int =
     widened until it holds ``n`` events. Returns None when the whole join
     has at most ``n`` events. Null order ids never join and are ignored.
     """
-    shared_root(lines.sparkSession)
+    shared_root(lines.sparkSession)  # checkpoint() below writes to the shared folder
     per_line = lines.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"))
     per_header = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
