@@ -3,6 +3,7 @@
     spark-submit --py-files cartflow.zip cartflow/cli.py nightly --lake hdfs:///lake
     python -m cartflow.cli silver --bronze /lake/bronze_orders --silver /lake/silver_orders
     python -m cartflow.cli ingest --topic-path /landing --lake /lake   # runs until stopped
+    python -m cartflow.cli query top_products_5 --tables /data/tables
 
 Paths name tables on storage every executor reaches; ``--format`` selects
 the table format (parquet by default, delta when its jars are present).
@@ -15,8 +16,10 @@ import json
 import logging
 
 from cartflow.plans import jobs
+from cartflow.plans.catalog import named_queries
 from cartflow.plans.lake import Lake
 from cartflow.session import build_session
+from cartflow.sources.files import csv_export, overwrite_table
 from cartflow.sources.topic import kafka_options, stream_topic
 from cartflow.streaming.ingest import start_bronze_ingest
 
@@ -44,6 +47,12 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--topic", default="retail_orders")
     s.add_argument("--limit", type=int, default=None, help="first N events; 0 or absent for all")
     s.add_argument("--input-format", default="parquet", choices=["parquet", "csv"])
+    s = sub.add_parser("query", help="run a named query over a folder of input tables")
+    s.add_argument("name")
+    s.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
+    s.add_argument("--out", help="write the result here (parquet, or csv with --out-format csv)")
+    s.add_argument("--out-format", default="parquet", choices=["parquet", "csv"])
+    s.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     s = sub.add_parser("ingest")
     s.add_argument("--lake", required=True)
     s.add_argument("--topic-path", help="record folder to read")
@@ -71,6 +80,17 @@ def main(argv: list[str] | None = None) -> None:
             records = jobs.replay_job(spark, args.orders, args.lines, args.topic_path, args.limit,
                                       args.input_format)
         result = {"published": "done", "columns": records.columns}
+    elif args.job == "query":
+        df = named_queries()[args.name](spark, args.tables)
+        if args.out:
+            if args.out_format == "csv":
+                csv_export(df, args.out)
+            else:
+                overwrite_table(df, args.out)
+            result = {"query": args.name, "written": args.out}
+        else:
+            df.show(args.show, truncate=False)
+            return
     elif args.job == "ingest":
         lake = Lake(args.lake)
         if args.kafka_servers:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cartflow.plans import gold, producer, quality, reports, silver, streams, topic, validation
+from cartflow.plans.catalog import named_queries
 from cartflow.schemas import INPUT_SCHEMAS
 
 ONE_ROW = {
@@ -18,13 +18,7 @@ FIXED = {
     "layer_validation_report": 5, "gold_csv_export": 4, "nightly_refresh": 6, "quality_refresh": 6,
     "layer_schema": 39,
 }
-QUERIES = {
-    fn.__name__: fn
-    for module in (gold, producer, quality, reports, silver, streams, topic, validation)
-    for fn in vars(module).values()
-    if callable(fn) and getattr(fn, "__module__", "") == module.__name__
-    and not fn.__name__.startswith("_") and fn.__name__ not in ("topic_stream", "half_up_sql")
-}
+QUERIES = named_queries()
 
 
 @pytest.fixture(scope="module")

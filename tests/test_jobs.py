@@ -83,3 +83,9 @@ def test_command_line_replay_publishes_the_first_events(spark, sf001, scratch, c
     firsts = inputs.lines(spark, sf001).join(inputs.orders(spark, sf001), "order_id")
     smallest = {str(r.order_id) for r in firsts.orderBy("order_id").limit(500).select("order_id").collect()}
     assert keys == smallest
+
+
+def test_command_line_runs_a_named_query(spark, sf001, scratch, capsys):
+    cli.main(["query", "top_products_5", "--tables", sf001, "--out", f"{scratch}/top"])
+    capsys.readouterr()
+    assert spark.read.parquet(f"{scratch}/top").count() == 5
