@@ -231,10 +231,16 @@ def silver_merge_job(spark: SparkSession, silver_path: str, incoming_bronze: Dat
 
     The merged table is written next to silver first, because a Parquet
     folder cannot be overwritten while it is read; it then replaces the
-    stored table and the staging copy is removed. Returns the silver rows.
+    stored table and the staging copy is removed. If an earlier run stopped
+    while replacing silver (a complete staging copy, a silver folder without
+    its success marker), that replacement is finished first. Returns the
+    silver rows.
     """
-    stored = read_table(spark, silver_path, fmt, schema=SILVER_SCHEMA)
     staging = f"{silver_path.rstrip('/')}.merging"
+    if fmt == "parquet" and path_exists(spark, f"{staging}/_SUCCESS") \
+            and not path_exists(spark, f"{silver_path}/_SUCCESS"):
+        write_counted(read_table(spark, staging, fmt, schema=SILVER_SCHEMA), silver_path, "restore", fmt)
+    stored = read_table(spark, silver_path, fmt, schema=SILVER_SCHEMA)
     write_counted(cleaning.merge_into_silver(stored, incoming_bronze, clock), staging, "merge", fmt)
     rows = write_counted(read_table(spark, staging, fmt, schema=SILVER_SCHEMA), silver_path, "merged", fmt)
     _remove_own(spark, staging)

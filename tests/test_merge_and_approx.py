@@ -95,3 +95,17 @@ def test_incremental_silver_follows_appends(spark, sf01, scratch):
     assert _rows(read_table(spark, silver_path)) == _rows(cleaning.silver_set(bronze))
     jobs.silver_incremental_job(spark, bronze_path, silver_path)
     assert read_table(spark, silver_path).count() == cleaning.silver_set(bronze).count()
+
+
+def test_merge_finishes_an_interrupted_replacement(spark, sf001, scratch):
+    import os
+    bronze = inputs.bronze(spark, sf001)
+    path = f"{scratch}/silver"
+    full = cleaning.silver_orders(bronze)
+    overwrite_table(full, f"{path}.merging")
+    # A replacement that stopped half way: silver holds part of the rows and no marker.
+    overwrite_table(full.limit(3), path)
+    os.remove(f"{path}/_SUCCESS")
+    jobs.silver_merge_job(spark, path, bronze.limit(0))
+    assert _rows(read_table(spark, path)) == _rows(cleaning.silver_set(bronze))
+    assert not os.path.exists(f"{path}.merging")
