@@ -75,10 +75,13 @@ def replay_cutoff(lines: DataFrame, orders: DataFrame, n: int, max_rounds: int =
     error = max(1e-4, min(0.01, fraction / 10))
     q = min(1.0, max(fraction, 2 * error))
     for _ in range(max_rounds):
-        cutoff = per_order.approxQuantile("order_id", [q], error)[0]
-        held = per_order.where(F.col("order_id") <= cutoff).agg(F.sum("events")).first()[0] or 0
-        if held >= n or q >= 1.0:
-            return int(cutoff)
+        # An integer cut-off, so the check and the final filter agree exactly.
+        cutoff = int(per_order.approxQuantile("order_id", [q], error)[0])
+        held = per_order.where(F.col("order_id") <= F.lit(cutoff)).agg(F.sum("events")).first()[0] or 0
+        if held >= n:
+            return cutoff
+        if q >= 1.0:
+            return None
         q = min(1.0, q * 2)
     return None
 
