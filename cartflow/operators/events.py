@@ -53,8 +53,8 @@ def replay_cutoff(lines: DataFrame, orders: DataFrame, n: int, max_rounds: int =
     the per-order line and header counts, a table about as large as the
     number of orders, checkpointed once; an approximate quantile of order ids
     gives a candidate cut-off, which is checked against the exact count and
-    widened until it holds ``n`` events. Returns None when the whole join
-    has at most ``n`` events. Null order ids never join and are ignored.
+    widened until it holds ``n`` events. Returns None only when the whole
+    join has at most ``n`` events. Null order ids never join and are ignored.
     """
     shared_root(lines.sparkSession)  # checkpoint() below writes to the shared folder
     per_line = lines.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
@@ -81,9 +81,10 @@ def replay_cutoff(lines: DataFrame, orders: DataFrame, n: int, max_rounds: int =
         if held >= n:
             return cutoff
         if q >= 1.0:
-            return None
+            break
         q = min(1.0, q * 2)
-    return None
+    # Not settled by the quantiles: the largest id keeps every order.
+    return per_order.agg(F.max("order_id")).first()[0]
 
 
 def first_joined_events(lines: DataFrame, orders: DataFrame, n: int | None) -> DataFrame:
