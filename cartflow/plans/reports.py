@@ -34,8 +34,8 @@ def overall_reorder_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.overall_reorder_rate(inputs.hourly(spark, tables_dir))
 
 
-def product_flow_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.product_flow_rates(inputs.hourly(spark, tables_dir))
+def product_flow_rates(spark: SparkSession, tables_dir: str, days: float = 1.0) -> DataFrame:
+    return reports.product_flow_rates(inputs.hourly(spark, tables_dir), days)
 
 
 def reorder_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,8 +62,8 @@ def top_products_25(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_products(inputs.product(spark, tables_dir), 25)
 
 
-def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_customers(inputs.customer(spark, tables_dir), 25)
+def top_customers(spark: SparkSession, tables_dir: str, k: int = 25) -> DataFrame:
+    return reports.top_customers(inputs.customer(spark, tables_dir), k)
 
 
 def entity_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,6 +208,6 @@ SELECT t.total_orders, t.total_products, t.total_reorders,
 FROM totals t, fig"""
 
 
-def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seven-day line forecast per product from the silver history."""
-    return forecast.demand_forecast(inputs.silver(spark, tables_dir), horizon=7)
+def demand_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
+    """Line forecast per product for the ``horizon`` days after the silver history."""
+    return forecast.demand_forecast(inputs.silver(spark, tables_dir), horizon=horizon)

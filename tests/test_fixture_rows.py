@@ -158,3 +158,10 @@ def test_nan_gap_sorts_after_numbers_and_before_null(spark):
     kept = {r.order_id: r.days_since_prior_order for r in cleaning.silver_set(df).collect()}
     assert kept[2] == 30.0
     assert kept[1] != kept[1]
+
+
+def test_query_parameters(spark, sf001):
+    from cartflow.plans import reports as named
+    assert named.top_customers(spark, sf001, k=3).count() == 3
+    one, two = (named.product_flow_rates(spark, sf001, days=d).first() for d in (1.0, 2.0))
+    assert two.products_per_day == one.products_per_day / 2
