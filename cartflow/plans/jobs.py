@@ -30,6 +30,30 @@ def write_counted(df: DataFrame, path: str, name: str, fmt: str = "parquet",
     return int(obs.get["rows"])
 
 
+def watermark_path(silver_path: str) -> str:
+    """Where the newest ingestion stamp merged into a silver table is kept."""
+    return f"{silver_path.rstrip('/')}.watermark"
+
+
+def _write_silver(spark: SparkSession, df: DataFrame, path: str, fmt: str,
+                  partition_by: list[str] | None = None) -> int:
+    """Overwrite silver and record its newest ingestion stamp, both from one pass.
+
+    The row count and the newest stamp are observed during the write; the
+    stamp is then stored as a one-row table beside silver for the next
+    incremental run. It is written after silver, so it can only lag behind
+    silver, which merely makes the next merge re-read rows it already holds.
+    """
+    obs = Observation("silver_write")
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"),
+                          F.max("ingestion_timestamp").alias("newest"))
+    overwrite_table(observed, path, fmt, partition_by)
+    metrics_row = obs.get
+    mark = spark.createDataFrame([(metrics_row["newest"],)], "newest timestamp")
+    overwrite_table(mark.coalesce(1), watermark_path(path))
+    return int(metrics_row["rows"])
+
+
 def silver_refresh_job(spark: SparkSession, bronze_path: str, silver_path: str,
                        clock: Column | None = None, fmt: str = "parquet",
                        partition_by: list[str] | None = None) -> int:
@@ -39,7 +63,7 @@ def silver_refresh_job(spark: SparkSession, bronze_path: str, silver_path: str,
     so later reads that filter on those columns skip whole folders.
     """
     bronze = read_table(spark, bronze_path, fmt, schema=BRONZE_SCHEMA)
-    rows = write_counted(cleaning.silver_orders(bronze, clock), silver_path, "silver", fmt, partition_by)
+    rows = _write_silver(spark, cleaning.silver_orders(bronze, clock), silver_path, fmt, partition_by)
     log.info("silver rows: %d", rows)
     return rows
 
@@ -52,12 +76,17 @@ def silver_incremental_job(spark: SparkSession, bronze_path: str, silver_path: s
     than the newest ``ingestion_timestamp`` in silver arrived after silver was
     built; only those rows are read (the time filter reaches the Parquet scan
     and skips older row groups) and merged. The result equals a full rebuild.
+    The newest stamp comes from the one-row table the silver writers keep
+    beside silver, so silver itself is not scanned for it.
     Without a silver table yet, silver is built in full. Returns silver rows.
     """
     if not path_exists(spark, silver_path):
         return silver_refresh_job(spark, bronze_path, silver_path, clock, fmt)
-    silver = read_table(spark, silver_path, fmt, schema=SILVER_SCHEMA)
-    newest = silver.agg(F.max("ingestion_timestamp")).first()[0]
+    if path_exists(spark, f"{watermark_path(silver_path)}/_SUCCESS"):
+        newest = read_table(spark, watermark_path(silver_path)).first()[0]
+    else:
+        newest = read_table(spark, silver_path, fmt, schema=SILVER_SCHEMA).agg(
+            F.max("ingestion_timestamp")).first()[0]
     bronze = read_table(spark, bronze_path, fmt, schema=BRONZE_SCHEMA)
     fresh = bronze if newest is None else bronze.where(F.col("ingestion_timestamp") > F.lit(newest))
     return silver_merge_job(spark, silver_path, fresh, clock, fmt)
@@ -242,6 +271,6 @@ def silver_merge_job(spark: SparkSession, silver_path: str, incoming_bronze: Dat
         write_counted(read_table(spark, staging, fmt, schema=SILVER_SCHEMA), silver_path, "restore", fmt)
     stored = read_table(spark, silver_path, fmt, schema=SILVER_SCHEMA)
     write_counted(cleaning.merge_into_silver(stored, incoming_bronze, clock), staging, "merge", fmt)
-    rows = write_counted(read_table(spark, staging, fmt, schema=SILVER_SCHEMA), silver_path, "merged", fmt)
+    rows = _write_silver(spark, read_table(spark, staging, fmt, schema=SILVER_SCHEMA), silver_path, fmt)
     _remove_own(spark, staging)
     return rows

@@ -109,3 +109,12 @@ def test_merge_finishes_an_interrupted_replacement(spark, sf001, scratch):
     jobs.silver_merge_job(spark, path, bronze.limit(0))
     assert _rows(read_table(spark, path)) == _rows(cleaning.silver_set(bronze))
     assert not os.path.exists(f"{path}.merging")
+
+
+def test_silver_writers_keep_the_newest_stamp(spark, sf001, scratch):
+    bronze_path = f"{scratch}/bronze"
+    inputs.bronze(spark, sf001).write.parquet(bronze_path)
+    silver_path = f"{scratch}/silver"
+    jobs.silver_refresh_job(spark, bronze_path, silver_path)
+    mark = read_table(spark, jobs.watermark_path(silver_path)).first()[0]
+    assert mark == read_table(spark, silver_path).agg(F.max("ingestion_timestamp")).first()[0]
