@@ -150,3 +150,34 @@ def merge_into_silver(silver: DataFrame, incoming_bronze: DataFrame,
         survivor_order(silver) + [F.col("_incoming").asc()],
     ).drop("_incoming")
     return untouched.unionByName(resolved).select(*silver.columns)
+
+
+def survivor_key_sql(alias: str, with_ingestion: bool = True) -> str:
+    """SQL struct that orders rows of one line by the survivor rule.
+
+    Each survivor column becomes the pair (is null, value), so a smaller
+    struct is the better row: nulls last, NaN above every number.
+    """
+    names = SURVIVOR_ORDER + (["ingestion_timestamp"] if with_ingestion else [])
+    parts = ", ".join(f"'{c}_missing', {alias}.{c} IS NULL, '{c}', {alias}.{c}" for c in names)
+    return f"named_struct({parts})"
+
+
+def merge_statement(target: str, source_view: str) -> str:
+    """``MERGE INTO`` of deduplicated candidates into a silver table.
+
+    A stored row is replaced only when the candidate for its line beats it
+    under the survivor rule (a full tie keeps the stored row), and new lines
+    are inserted. For table formats with MERGE support, such as Delta.
+    """
+    on = " AND ".join(f"t.{c} = s.{c}" for c in LINE_KEY)
+    return (
+        f"MERGE INTO {target} AS t USING {source_view} AS s ON {on} "
+        f"WHEN MATCHED AND {survivor_key_sql('s')} < {survivor_key_sql('t')} THEN UPDATE SET * "
+        f"WHEN NOT MATCHED THEN INSERT *"
+    )
+
+
+def merge_candidates(incoming_bronze: DataFrame, clock: Column | None = None) -> DataFrame:
+    """Rule-passing incoming rows, one per line (the best), stamped for silver."""
+    return silver_orders(incoming_bronze, clock)

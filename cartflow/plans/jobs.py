@@ -262,9 +262,17 @@ def silver_merge_job(spark: SparkSession, silver_path: str, incoming_bronze: Dat
     folder cannot be overwritten while it is read; it then replaces the
     stored table and the staging copy is removed. If an earlier run stopped
     while replacing silver (a complete staging copy, a silver folder without
-    its success marker), that replacement is finished first. Returns the
-    silver rows.
+    its success marker), that replacement is finished first. With
+    ``fmt="delta"`` a ``MERGE INTO`` replaces only beaten rows in place.
+    Returns the silver rows.
     """
+    if fmt == "delta":
+        # The table format merges in place: only files holding replaced
+        # lines are rewritten.
+        view = f"silver_candidates_{abs(hash(silver_path)) % 10**8}"
+        cleaning.merge_candidates(incoming_bronze, clock).createOrReplaceTempView(view)
+        spark.sql(cleaning.merge_statement(f"delta.`{silver_path}`", view))
+        return read_table(spark, silver_path, fmt).count()
     staging = f"{silver_path.rstrip('/')}.merging"
     if fmt == "parquet" and path_exists(spark, f"{staging}/_SUCCESS") \
             and not path_exists(spark, f"{silver_path}/_SUCCESS"):

@@ -118,3 +118,25 @@ def test_silver_writers_keep_the_newest_stamp(spark, sf001, scratch):
     jobs.silver_refresh_job(spark, bronze_path, silver_path)
     mark = read_table(spark, jobs.watermark_path(silver_path)).first()[0]
     assert mark == read_table(spark, silver_path).agg(F.max("ingestion_timestamp")).first()[0]
+
+
+def test_merge_condition_agrees_with_the_survivor_rule(spark, sf01):
+    """A row no other row of its line beats, by the MERGE predicate, is the survivor."""
+    bronze = inputs.bronze(spark, sf01).where(cleaning.silver_rule())
+    key = ["order_id", "product_id", "add_to_cart_order"]
+    a, b = bronze.alias("a"), bronze.alias("b")
+    pairs = a.join(b, key).select(
+        F.struct(*[F.col(f"a.{c}") if c not in key else F.col(c) for c in bronze.columns]).alias("s"),
+        F.struct(*[F.col(f"b.{c}") if c not in key else F.col(c) for c in bronze.columns]).alias("t"),
+    )
+    t_beats_s = F.expr(f"{cleaning.survivor_key_sql('t')} < {cleaning.survivor_key_sql('s')}")
+    beaten = pairs.groupBy("s").agg(F.max(t_beats_s.cast("int")).alias("beaten"))
+    survivors = beaten.where("beaten = 0").select("s.*").dropDuplicates()
+    assert _rows(survivors) == _rows(cleaning.silver_set(bronze))
+
+
+def test_merge_statement_shape():
+    stmt = cleaning.merge_statement("delta.`/lake/silver`", "cands")
+    assert stmt.startswith("MERGE INTO delta.`/lake/silver` AS t USING cands AS s ON t.order_id = s.order_id")
+    assert "WHEN MATCHED AND named_struct('user_id_missing', s.user_id IS NULL" in stmt
+    assert stmt.endswith("THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *")
