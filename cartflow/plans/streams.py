@@ -49,17 +49,20 @@ def stream_silver_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.read_stream_silver(spark, lake.silver)
 
 
-def _derived_stream(spark: SparkSession, tables_dir: str, job: str, build) -> DataFrame:
+def _derived_stream(spark: SparkSession, tables_dir: str, job: str, build,
+                    min_interval_seconds: float = 0.0) -> DataFrame:
     lake = fresh_lake(spark, job)
     table = lake.path("live", job)
-    refresh = silver.derived_refresher(lake.silver, table, build)
+    refresh = silver.derived_refresher(lake.silver, table, build, min_interval_seconds)
     drain(silver.start_stream_silver(topic_stream(spark, tables_dir), lake.silver,
                                      lake.checkpoint("silver_orders"), available_now=True,
                                      after_batch=refresh))
-    if path_exists(spark, table):
-        return read_table(spark, table)
-    # No batch ran (the topic had no records): build from the empty silver.
-    return build(silver.read_stream_silver(spark, lake.silver))
+    if not path_exists(spark, lake.silver):
+        # No batch ran (the topic had no records): build from the empty silver.
+        return build(silver.read_stream_silver(spark, lake.silver))
+    if min_interval_seconds > 0:
+        refresh(spark, force=True)
+    return read_table(spark, table)
 
 
 def stream_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ restarts and re-published records.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -81,16 +83,24 @@ def product_counts(silver: DataFrame) -> DataFrame:
     )
 
 
-def derived_refresher(silver_path: str, table_path: str, build):
+def derived_refresher(silver_path: str, table_path: str, build, min_interval_seconds: float = 0.0):
     """An ``after_batch`` hook that rebuilds ``table_path`` from streaming silver.
 
     The derived table holds exact distinct counts, which an incremental
     streaming aggregate cannot keep, so it is rebuilt from the current silver
-    rows after each batch; the old version is replaced only once the new one
-    is computed, since it lives at another path than the silver it reads.
+    rows; it lives at another path than the silver it reads, so the rebuild
+    can overwrite it. A rebuild reads all of silver, so on a large stream set
+    ``min_interval_seconds`` to rebuild at most that often instead of after
+    every batch, and call the hook with ``force=True`` once the stream stops.
     """
-    def refresh(spark: SparkSession) -> None:
+    last = [float("-inf")]
+
+    def refresh(spark: SparkSession, force: bool = False) -> None:
+        now = time.monotonic()
+        if not force and now - last[0] < min_interval_seconds:
+            return
         build(read_stream_silver(spark, silver_path)).write.mode("overwrite").parquet(table_path)
+        last[0] = now
     return refresh
 
 

@@ -98,3 +98,11 @@ def test_survivor_columns_are_the_non_key_fields():
     from cartflow.operators.cleaning import SURVIVOR_ORDER
     from cartflow.schemas import LINE_KEY
     assert sorted(SURVIVOR_ORDER) == sorted(c for c in EVENT_FIELDS if c not in LINE_KEY)
+
+
+def test_throttled_refresh_still_ends_exact(spark, sf001):
+    from cartflow.plans.streams import _derived_stream
+    from cartflow.streaming.silver import product_counts
+    got = _derived_stream(spark, sf001, "throttled_counts", product_counts, min_interval_seconds=3600)
+    want = product_counts(_batch_silver(spark, sf001))
+    assert _multiset(got, got.columns) == _multiset(want, got.columns)
