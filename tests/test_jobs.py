@@ -89,3 +89,16 @@ def test_command_line_runs_a_named_query(spark, sf001, scratch, capsys):
     cli.main(["query", "top_products_5", "--tables", sf001, "--out", f"{scratch}/top"])
     capsys.readouterr()
     assert spark.read.parquet(f"{scratch}/top").count() == 5
+
+
+def test_overview_from_stored_tables_equals_overview_from_bronze(spark, sf001, scratch):
+    from cartflow.operators import quality as quality_ops, reports as report_ops
+    from cartflow.plans import reports as named
+    lake = Lake(scratch, input_path(sf001, "bronze_events"))
+    jobs.nightly_refresh(spark, lake)
+    stored = report_ops.executive_summary(
+        read_table(spark, lake.hourly_metrics), read_table(spark, lake.customer_metrics),
+        quality_ops.quality_lookup(read_table(spark, lake.quality)),
+    ).first()
+    direct = named.executive_summary(spark, sf001).first()
+    assert stored.asDict() == direct.asDict()
