@@ -53,3 +53,18 @@ def test_labels_and_run_time(spark):
                     entity_label("Customer", -F.col("id")).alias("c"),
                     format_run_time(F.col("t")).alias("t")).first()
     assert (row.l, row.c, row.t) == ("Product 24", "Customer -24", "2026-03-02 07:05:09")
+
+
+def test_utc_results_under_another_session_zone(spark):
+    from cartflow.functions.clock import utc_instant, utc_wall_clock
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.range(1).select(
+            format_run_time(utc_instant("2026-03-16 00:00:00")).alias("text"),
+            F.to_date(utc_wall_clock(utc_instant("2026-03-16 02:00:00"))).alias("day"),
+            F.hour(utc_wall_clock(utc_instant("2026-03-16 02:00:00"))).alias("hour"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (row.text, row.day, row.hour) == ("2026-03-16 00:00:00", dt.date(2026, 3, 16), 2)
