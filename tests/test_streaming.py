@@ -106,3 +106,9 @@ def test_throttled_refresh_still_ends_exact(spark, sf001):
     got = _derived_stream(spark, sf001, "throttled_counts", product_counts, min_interval_seconds=3600)
     want = product_counts(_batch_silver(spark, sf001))
     assert _multiset(got, got.columns) == _multiset(want, got.columns)
+
+
+def test_stream_hourly_metrics_at_larger_scale(spark, sf01):
+    got = streams.stream_hourly_metrics(spark, sf01)
+    want = metrics.hourly_metrics(_batch_silver(spark, sf01)).orderBy("order_hour_of_day")
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
