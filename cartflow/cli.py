@@ -3,6 +3,7 @@
     spark-submit --py-files cartflow.zip cartflow/cli.py nightly --lake hdfs:///lake
     python -m cartflow.cli silver --bronze /lake/bronze_orders --silver /lake/silver_orders
     python -m cartflow.cli ingest --topic-path /landing --lake /lake   # runs until stopped
+    python -m cartflow.cli live --kafka-servers host:9092 --lake /lake --max-per-trigger 100000
     python -m cartflow.cli query top_products_5 --tables /data/tables
 
 Paths name tables on storage every executor reaches; ``--format`` selects
@@ -15,12 +16,14 @@ import argparse
 import json
 import logging
 
+from cartflow.operators import metrics
 from cartflow.plans import jobs
 from cartflow.plans.catalog import named_queries
 from cartflow.plans.lake import Lake
 from cartflow.session import build_session
 from cartflow.sources.files import csv_export, overwrite_table
 from cartflow.sources.topic import kafka_options, stream_topic
+from cartflow.streaming import silver as live
 from cartflow.streaming.ingest import start_bronze_ingest
 
 
@@ -53,15 +56,30 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--out", help="write the result here (parquet, or csv with --out-format csv)")
     s.add_argument("--out-format", default="parquet", choices=["parquet", "csv"])
     s.add_argument("--show", type=int, default=20, help="rows to print when not writing")
-    s = sub.add_parser("ingest")
-    s.add_argument("--lake", required=True)
-    s.add_argument("--topic-path", help="record folder to read")
-    s.add_argument("--kafka-servers")
-    s.add_argument("--topic", default="retail_orders")
-    s.add_argument("--trigger", default="10 seconds")
+    for name in ("ingest", "live"):
+        s = sub.add_parser(name, help="stream the topic into bronze" if name == "ingest"
+                           else "stream the topic into silver and the live tables")
+        s.add_argument("--lake", required=True)
+        s.add_argument("--topic-path", help="record folder to read")
+        s.add_argument("--kafka-servers")
+        s.add_argument("--topic", default="retail_orders")
+        s.add_argument("--trigger", default="10 seconds")
+        s.add_argument("--max-per-trigger", type=int, default=None,
+                       help="records (Kafka) or files (folder) per micro-batch")
+        if name == "live":
+            s.add_argument("--refresh-seconds", type=float, default=60.0,
+                           help="least time between rebuilds of the live tables")
     return p
 
 
+def _topic(spark, args):
+    """The topic stream the arguments name, with the per-batch cap applied."""
+    if args.kafka_servers:
+        opts = kafka_options(args.kafka_servers, args.topic, max_offsets_per_trigger=args.max_per_trigger)
+        return stream_topic(spark, fmt="kafka", **opts)
+    return stream_topic(spark, args.topic_path, max_files_per_trigger=args.max_per_trigger)
+
+
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
@@ -93,14 +111,30 @@ def main(argv: list[str] | None = None) -> None:
             return
     elif args.job == "ingest":
         lake = Lake(args.lake)
-        if args.kafka_servers:
-            source = stream_topic(spark, fmt="kafka", **kafka_options(args.kafka_servers, args.topic))
-        else:
-            source = stream_topic(spark, args.topic_path)
-        query = start_bronze_ingest(source, lake.bronze, lake.checkpoint("bronze_orders"),
+        query = start_bronze_ingest(_topic(spark, args), lake.bronze, lake.checkpoint("bronze_orders"),
                                     trigger=args.trigger, fmt=fmt)
         query.awaitTermination()
         return
+    elif args.job == "live":
+        lake = Lake(args.lake)
+        refreshers = [
+            live.derived_refresher(lake.silver, lake.path("live", name), build, args.refresh_seconds)
+            for name, build in (("product_counts", live.product_counts),
+                                ("hourly_metrics", metrics.hourly_metrics))
+        ]
+
+        def refresh_all(session) -> None:
+            for refresh in refreshers:
+                refresh(session)
+
+        query = live.start_stream_silver(_topic(spark, args), lake.silver, lake.checkpoint("silver_live"),
+                                         trigger=args.trigger, after_batch=refresh_all)
+        try:
+            query.awaitTermination()
+        finally:
+            for refresh in refreshers:
+                refresh(spark, force=True)
+        return
     else:
         lake = Lake(args.lake, args.bronze)
         name = args.pipeline_name or jobs.DEFAULT_PIPELINE_NAME

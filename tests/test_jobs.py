@@ -102,3 +102,53 @@ def test_overview_from_stored_tables_equals_overview_from_bronze(spark, sf001, s
     ).first()
     direct = named.executive_summary(spark, sf001).first()
     assert stored.asDict() == direct.asDict()
+
+
+def _run_until(spark, argv, done, timeout=120.0):
+    """Run a long-running command in a thread until ``done()``, then stop its stream."""
+    import threading
+    import time
+    errors = []
+
+    def target():
+        try:
+            cli.main(argv)
+        except Exception as err:
+            errors.append(err)
+
+    thread = threading.Thread(target=target, daemon=True)
+    thread.start()
+    deadline = time.monotonic() + timeout
+    while time.monotonic() < deadline and not done():
+        time.sleep(0.5)
+    for query in spark.streams.active:
+        query.stop()
+    thread.join(timeout=60)
+    assert not errors and not thread.is_alive()
+
+
+def test_command_line_streams_run_until_stopped(spark, sf001, scratch):
+    from cartflow.sources.files import path_exists
+    topic = f"{scratch}/topic"
+    inputs.messages(spark, sf001).write.parquet(topic)
+    total = inputs.messages(spark, sf001).count()
+
+    from cartflow.schemas import BRONZE_SCHEMA
+    from cartflow.streaming.silver import read_stream_silver
+
+    def bronze_full():
+        return path_exists(spark, f"{scratch}/bronze_orders/_spark_metadata") and \
+            read_table(spark, f"{scratch}/bronze_orders", schema=BRONZE_SCHEMA).count() == total
+
+    _run_until(spark, ["ingest", "--topic-path", topic, "--lake", scratch, "--trigger", "1 second"], bronze_full)
+    assert read_table(spark, f"{scratch}/bronze_orders", schema=BRONZE_SCHEMA).count() == total
+
+    def live_ready():
+        return path_exists(spark, f"{scratch}/live/product_counts/_SUCCESS")
+
+    _run_until(spark, ["live", "--topic-path", topic, "--lake", scratch, "--trigger", "1 second",
+                       "--refresh-seconds", "0"], live_ready)
+    counts = read_table(spark, f"{scratch}/live/product_counts")
+    lines = read_stream_silver(spark, f"{scratch}/silver_orders").count()
+    assert lines > 0 and counts.agg(F.sum("total_product_events")).first()[0] == lines
+    assert path_exists(spark, f"{scratch}/live/hourly_metrics/_SUCCESS")
