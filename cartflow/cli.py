@@ -81,6 +81,7 @@ def _topic(spark, args):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run one job and print its JSON summary."""
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = build_session(app_name=f"cartflow-{args.job}")

@@ -51,18 +51,22 @@ def silver_rule() -> Column:
 
 
 def filter_required_keys(df: DataFrame) -> DataFrame:
+    """Rows whose order, customer and product ids are all present."""
     return df.where(required_keys_rule())
 
 
 def filter_positive(df: DataFrame) -> DataFrame:
+    """Rows with a positive order number and cart position."""
     return df.where(positive_rule())
 
 
 def filter_ranges(df: DataFrame) -> DataFrame:
+    """Rows with weekday 0 to 6 and hour 0 to 23."""
     return df.where(ranges_rule())
 
 
 def filter_domain(df: DataFrame) -> DataFrame:
+    """Rows whose reordered flag is 0 or 1."""
     return df.where(domain_rule())
 
 

@@ -65,10 +65,12 @@ def gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_product_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers and exact lines per product of silver."""
     return metrics.approx_product_reach(inputs.silver(spark, tables_dir))
 
 
 def approx_unique_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers of silver and its exact row count."""
     return metrics.approx_unique_customers(inputs.silver(spark, tables_dir))
 
 

@@ -13,15 +13,18 @@ from cartflow.sources.files import input_path, read_table
 
 
 def join_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines joined to their headers as nine-field events."""
     return events.join_order_lines(inputs.lines(spark, tables_dir), inputs.orders(spark, tables_dir))
 
 
 def first_order_events(spark: SparkSession, tables_dir: str,
                        n: int | None = DEFAULT_REPLAY_LIMIT) -> DataFrame:
+    """The first ``n`` joined events in replay order (all for 0 or None)."""
     return events.first_joined_events(inputs.lines(spark, tables_dir), inputs.orders(spark, tables_dir), n)
 
 
 def orphan_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids of lines without a header, with their line counts."""
     return events.orphan_order_lines(inputs.lines(spark, tables_dir), inputs.orders(spark, tables_dir))
 
 

@@ -22,26 +22,32 @@ def quality_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze and silver row counts and their difference."""
     return quality.layer_reconciliation(inputs.bronze(spark, tables_dir), inputs.silver(spark, tables_dir))
 
 
 def null_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows missing the order, customer or product id."""
     return quality.null_key_counts(inputs.bronze(spark, tables_dir))
 
 
 def quality_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SUCCESS or FAILED for a bronze-to-silver run."""
     return quality.quality_status(inputs.bronze(spark, tables_dir), inputs.silver(spark, tables_dir))
 
 
 def quality_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six figures of the latest run in the quality log."""
     return quality.quality_lookup(inputs.quality_log(spark, tables_dir))
 
 
 def null_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of the null-id counts of the latest quality run."""
     return quality.null_records(inputs.quality_log(spark, tables_dir))
 
 
 def quality_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of bronze rows that reached silver in the latest run."""
     return quality.quality_score(inputs.quality_log(spark, tables_dir))
 
 
@@ -55,6 +61,7 @@ def quality_failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of each input table."""
     names = ["shop_orders", "order_lines", "order_messages", "bronze_events", "quality_log"]
     return quality.table_row_counts({n: read_input(spark, tables_dir, n) for n in names if n in INPUT_SCHEMAS})
 

@@ -11,62 +11,77 @@ from cartflow.plans.silver import SILVER_CTE_SQL
 
 
 def hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated revenue per hour of day."""
     return reports.hourly_revenue(inputs.hourly(spark, tables_dir))
 
 
 def product_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated revenue per product."""
     return reports.product_revenue(inputs.product(spark, tables_dir))
 
 
 def kpi_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, lines and reorders summed over the hourly table."""
     return reports.kpi_totals(inputs.hourly(spark, tables_dir))
 
 
 def unique_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customers of the customer table."""
     return reports.unique_customers(inputs.customer(spark, tables_dir))
 
 
 def revenue_and_order_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total estimated revenue and average order value."""
     return reports.revenue_and_order_value(inputs.hourly(spark, tables_dir))
 
 
 def overall_reorder_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All reorders over all lines."""
     return reports.overall_reorder_rate(inputs.hourly(spark, tables_dir))
 
 
 def product_flow_rates(spark: SparkSession, tables_dir: str, days: float = 1.0) -> DataFrame:
+    """Lines per second, minute, hour and day over ``days`` days."""
     return reports.product_flow_rates(inputs.hourly(spark, tables_dir), days)
 
 
 def reorder_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reordered and first-time line counts."""
     return reports.reorder_mix(inputs.hourly(spark, tables_dir))
 
 
 def hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per hour of day, in hour order."""
     return reports.hourly_volume(inputs.hourly(spark, tables_dir))
 
 
 def cart_size_vs_reorder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cart size, reorder rate and lines of every customer."""
     return reports.cart_size_vs_reorder(inputs.customer(spark, tables_dir))
 
 
 def peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hour of day with the most lines."""
     return reports.peak_hour(inputs.hourly(spark, tables_dir))
 
 
 def top_products_5(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five products with the most lines."""
     return reports.top_products(inputs.product(spark, tables_dir), 5)
 
 
 def top_products_25(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty-five products with the most lines."""
     return reports.top_products(inputs.product(spark, tables_dir), 25)
 
 
 def top_customers(spark: SparkSession, tables_dir: str, k: int = 25) -> DataFrame:
+    """The ``k`` customers with the most lines."""
     return reports.top_customers(inputs.customer(spark, tables_dir), k)
 
 
 def entity_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display names of every product and customer in silver."""
     silver = inputs.silver(spark, tables_dir)
     return reports.entity_labels(
         silver.select("product_id").distinct(), silver.select("user_id").distinct()
@@ -85,6 +100,7 @@ def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def formatted_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report text of the executive summary's headline figures."""
     return reports.formatted_kpis(executive_summary(spark, tables_dir))
 
 

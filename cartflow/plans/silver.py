@@ -19,22 +19,27 @@ def silver_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_required_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows whose three ids are all present."""
     return cleaning.filter_required_keys(inputs.bronze(spark, tables_dir))
 
 
 def filter_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows with a positive order number and cart position."""
     return cleaning.filter_positive(inputs.bronze(spark, tables_dir))
 
 
 def filter_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows with weekday and hour in range."""
     return cleaning.filter_ranges(inputs.bronze(spark, tables_dir))
 
 
 def filter_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows whose reordered flag is 0 or 1."""
     return cleaning.filter_domain(inputs.bronze(spark, tables_dir))
 
 
 def dedup_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One bronze row per order line, no rule applied."""
     return cleaning.dedup_order_lines(inputs.bronze(spark, tables_dir))
 
 

@@ -11,14 +11,17 @@ from cartflow.sources.files import read_table
 
 
 def encode_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze events as topic records: key text and JSON value."""
     return events.encode_order_events(inputs.bronze(spark, tables_dir))
 
 
 def decode_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records parsed into nine-field events."""
     return events.decode_order_messages(inputs.messages(spark, tables_dir))
 
 
 def topic_peek(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` records by partition and offset, as text."""
     return events.topic_peek(inputs.messages(spark, tables_dir), n)
 
 
@@ -31,6 +34,7 @@ def unparsed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def republished_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records published more than once with identical key and value."""
     return events.republished_messages(inputs.messages(spark, tables_dir))
 
 

@@ -47,6 +47,7 @@ def layer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layer_sample(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` bronze rows in a fixed order."""
     return quality.layer_sample(read_table(spark, input_path(tables_dir, "bronze_events"),
                                            schema=BRONZE_SCHEMA), n)
 
