@@ -114,9 +114,25 @@ def message_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-minute topic volume from the live rate table, scored against its
-    hour-of-day baseline; unusual minutes carry ``is_unusual``."""
-    return flag_unusual_minutes(message_rate_per_minute(spark, tables_dir))
+    """Per-minute topic volume scored against its hour-of-day baseline.
+
+    After every batch of the throughput stream the minutes are re-scored into
+    a flags table (one row per minute with records, so the work grows with
+    time, not volume); unusual minutes carry ``is_unusual``.
+    """
+    lake = fresh_lake(spark, "order_anomaly_detection")
+    rates, flags = lake.path("live", "message_rate"), lake.path("live", "unusual_minutes")
+
+    def rescore(session: SparkSession) -> None:
+        per_minute = read_latest(session, rates, ["window_start"], MESSAGE_RATE_SCHEMA)
+        flag_unusual_minutes(per_minute).write.mode("overwrite").parquet(flags)
+
+    drain(monitor.start_update_stream(monitor.message_rate(topic_stream(spark, tables_dir)), rates,
+                                      lake.checkpoint("message_rate"), available_now=True,
+                                      after_batch=rescore))
+    if not path_exists(spark, flags):
+        return flag_unusual_minutes(read_latest(spark, rates, ["window_start"], MESSAGE_RATE_SCHEMA))
+    return read_table(spark, flags)
 
 
 MESSAGE_RATE_PER_MINUTE_SQL = """SELECT date_trunc('minute', "timestamp") AS window_start,

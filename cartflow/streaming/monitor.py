@@ -40,12 +40,23 @@ def message_rate(messages: DataFrame, watermark: str | None = None) -> DataFrame
 
 
 def start_update_stream(df: DataFrame, table_path: str, checkpoint_path: str,
-                        trigger: str = BRONZE_TRIGGER, available_now: bool = False) -> StreamingQuery:
-    """Run an update-mode aggregate into a batch-folder table."""
+                        trigger: str = BRONZE_TRIGGER, available_now: bool = False,
+                        after_batch=None) -> StreamingQuery:
+    """Run an update-mode aggregate into a batch-folder table.
+
+    ``after_batch(spark)``, if given, runs after each batch is stored.
+    """
+    store = batch_writer(table_path)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        store(batch, batch_id)
+        if after_batch is not None:
+            after_batch(batch.sparkSession)
+
     writer = (
         df.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(batch_writer(table_path))
+        .foreachBatch(each_batch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()

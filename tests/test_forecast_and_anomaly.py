@@ -66,3 +66,11 @@ def test_a_burst_is_flagged(spark):
     df = spark.createDataFrame(rows, "window_start timestamp, records long")
     flagged = [r.window_start for r in anomaly.flag_unusual_minutes(df).where("is_unusual").collect()]
     assert flagged == [base + dt.timedelta(minutes=30)]
+
+
+def test_live_flags_match_batch_scoring(spark, sf001):
+    live = streams.order_anomaly_detection(spark, sf001).toPandas().set_index("window_start").sort_index()
+    batch = anomaly.flag_unusual_minutes(streams.message_rate_per_minute(spark, sf001)).toPandas()
+    batch = batch.set_index("window_start").sort_index()
+    assert np.allclose(live.z_score.to_numpy(), batch.z_score.to_numpy())
+    assert (live.is_unusual.to_numpy() == batch.is_unusual.to_numpy()).all()
