@@ -6,8 +6,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartflow.operators import cleaning, metrics, quality
-from cartflow.plans import inputs, jobs
+from cartflow.operators import quality
+from cartflow.plans import jobs
 from cartflow.plans.lake import Lake, fresh_lake
 from cartflow.plans.silver import SILVER_CTE_SQL
 from cartflow.schemas import BRONZE_SCHEMA
@@ -33,17 +33,14 @@ def layer_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Column names, types and positions of the five layer tables as built."""
-    bronze = inputs.bronze(spark, tables_dir)
-    silver = cleaning.silver_orders(bronze)
-    layers = {
-        "bronze_orders": bronze,
-        "silver_orders": silver,
-        "product_metrics": metrics.product_metrics(silver),
-        "customer_metrics": metrics.customer_metrics(silver),
-        "hourly_metrics": metrics.hourly_metrics(silver),
-    }
-    return quality.layer_schema(spark, layers)
+    """Column names, types and positions of the five layer tables as stored.
+
+    Silver and gold are built and written first; the schemas are then read
+    from the stored tables themselves, as a schema check would see them.
+    """
+    lake = _built_lake(spark, tables_dir, "layer_schema")
+    stored = {name: read_table(spark, path) for name, path in jobs.layer_paths(lake).items()}
+    return quality.layer_schema(spark, stored)
 
 
 def layer_sample(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
