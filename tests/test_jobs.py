@@ -152,3 +152,17 @@ def test_command_line_streams_run_until_stopped(spark, sf001, scratch):
     lines = read_stream_silver(spark, f"{scratch}/silver_orders").count()
     assert lines > 0 and counts.agg(F.sum("total_product_events")).first()[0] == lines
     assert path_exists(spark, f"{scratch}/live/hourly_metrics/_SUCCESS")
+
+
+def test_backfill_from_csv_exports_equals_parquet(spark, sf001, scratch):
+    orders, lines = inputs.orders(spark, sf001), inputs.lines(spark, sf001)
+    orders.write.option("header", "true").csv(f"{scratch}/orders_csv")
+    lines.write.option("header", "true").csv(f"{scratch}/lines_csv")
+    n_csv = jobs.csv_backfill_job(spark, f"{scratch}/orders_csv", f"{scratch}/lines_csv",
+                                  f"{scratch}/silver_csv", input_fmt="csv")
+    n_pq = jobs.csv_backfill_job(spark, input_path(sf001, "shop_orders"), input_path(sf001, "order_lines"),
+                                 f"{scratch}/silver_pq")
+    assert n_csv == n_pq
+    a = normalized_rows([tuple(r) for r in read_table(spark, f"{scratch}/silver_csv").collect()])
+    b = normalized_rows([tuple(r) for r in read_table(spark, f"{scratch}/silver_pq").collect()])
+    assert a == b
