@@ -66,3 +66,43 @@ def test_silver_matches_plain_python(spark, rows):
     assert got == normalized_rows(plain_silver(rows))
     rejects = cleaning.silver_rejects(df).count()
     assert rejects == sum(1 for r in rows if not passes(r))
+
+
+FIELDS = ["order_id", "user_id", "product_id", "order_number", "order_dow",
+          "order_hour_of_day", "days_since_prior_order", "add_to_cart_order", "reordered"]
+json_value = st.one_of(
+    st.none(), st.booleans(), st.integers(-(2 ** 63), 2 ** 63 - 1), st.integers(-10, 10),
+    st.integers(2 ** 31 - 2, 2 ** 31 + 2), st.floats(allow_nan=False, allow_infinity=False, width=32),
+    st.sampled_from([2.0, -1.5, 0.0]), st.text(max_size=3), st.just([1]),
+)
+field_name = st.one_of(st.sampled_from(FIELDS), st.sampled_from(["User_ID", "ORDER_ID", "extra", "é"]))
+
+
+@st.composite
+def payload(draw):
+    """A made-up record value: a JSON object, sometimes broken or not an object."""
+    import json
+    obj = draw(st.dictionaries(field_name, json_value, max_size=10))
+    text = json.dumps(obj, indent=draw(st.sampled_from([None, 2])))
+    kind = draw(st.sampled_from(["object", "object", "object", "nan", "cut", "array", "null", "empty"]))
+    if kind == "nan":
+        text = text[:-1] + (", " if obj else "") + '"days_since_prior_order": NaN}'
+    elif kind == "cut":
+        text = text[: max(1, len(text) // 2)]
+    elif kind == "array":
+        text = f"[{text}]"
+    elif kind == "null":
+        text = "null"
+    elif kind == "empty":
+        text = ""
+    return text.encode()
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(payload(), min_size=1, max_size=30))
+def test_decode_matches_plain_python(spark, values):
+    from cartflow.operators import events
+    from tests.plain_decode import decode
+    df = spark.createDataFrame([(v,) for v in values], "value binary")
+    got = normalized_rows([tuple(r) for r in events.decode_order_messages(df).collect()])
+    assert got == normalized_rows([decode(v) for v in values])
