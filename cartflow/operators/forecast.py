@@ -58,7 +58,12 @@ def demand_forecast(silver: DataFrame, horizon: int = 7) -> DataFrame:
 
     Negative projections are floored at zero.
     """
-    fit = trend_fit(daily_demand(silver))
+    return forecast_from_daily(daily_demand(silver), horizon)
+
+
+def forecast_from_daily(daily: DataFrame, horizon: int = 7) -> DataFrame:
+    """The trend forecast of a (product_id, day, lines) table; see ``demand_forecast``."""
+    fit = trend_fit(daily)
     steps = fit.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     t = (F.col("history_days") - 1 + F.col("horizon")).cast("double")
     return steps.select(
@@ -68,3 +73,30 @@ def demand_forecast(silver: DataFrame, horizon: int = 7) -> DataFrame:
         F.greatest(F.col("intercept") + F.col("slope") * t, F.lit(0.0)).alias("forecast_lines"),
         "mean_daily_lines", "slope", "history_days",
     )
+
+
+
+def forecast_backtest(silver: DataFrame, holdout_days: int = 7) -> DataFrame:
+    """Held-out accuracy of the trend forecast, per product.
+
+    The last ``holdout_days`` days of the history are held out; the trend is
+    fitted on the days before them and forecast over them, and its mean
+    absolute error is set beside that of a flat forecast at the fitted
+    period's mean. Days without lines count as zero, so every product with
+    a fit has ``holdout_days`` scored days; products with no line before the
+    held-out days have no fit and no row.
+    """
+    daily = daily_demand(silver)
+    last = daily.agg(F.date_sub(F.max("day"), holdout_days).alias("split_day"))
+    marked = daily.crossJoin(F.broadcast(last))
+    train = marked.where(F.col("day") <= F.col("split_day")).select("product_id", "day", "lines")
+    actual = marked.where(F.col("day") > F.col("split_day")).select(
+        "product_id", F.col("day").alias("forecast_date"), F.col("lines").alias("actual"))
+    predicted = forecast_from_daily(train, horizon=holdout_days)
+    scored = predicted.join(actual, ["product_id", "forecast_date"], "left").withColumn(
+        "actual", F.coalesce(F.col("actual").cast("double"), F.lit(0.0)))
+    return scored.groupBy("product_id").agg(
+        F.avg(F.abs(F.col("forecast_lines") - F.col("actual"))).alias("trend_mae"),
+        F.avg(F.abs(F.col("mean_daily_lines") - F.col("actual"))).alias("mean_mae"),
+        F.count(F.lit(1)).cast("int").alias("holdout_days"),
+    )

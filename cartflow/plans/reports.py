@@ -224,6 +224,11 @@ SELECT t.total_orders, t.total_products, t.total_reorders,
 FROM totals t, fig"""
 
 
+def demand_forecast_backtest(spark: SparkSession, tables_dir: str, holdout_days: int = 7) -> DataFrame:
+    """Per-product error of the trend forecast on the last ``holdout_days`` days."""
+    return forecast.forecast_backtest(inputs.silver(spark, tables_dir), holdout_days)
+
+
 def demand_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
     """Line forecast per product for the ``horizon`` days after the silver history."""
     return forecast.demand_forecast(inputs.silver(spark, tables_dir), horizon=horizon)

@@ -74,3 +74,26 @@ def test_live_flags_match_batch_scoring(spark, sf001):
     batch = batch.set_index("window_start").sort_index()
     assert np.allclose(live.z_score.to_numpy(), batch.z_score.to_numpy())
     assert (live.is_unusual.to_numpy() == batch.is_unusual.to_numpy()).all()
+
+
+def test_backtest_matches_numpy(spark, sf01):
+    silver = inputs.silver(spark, sf01)
+    got = forecast.forecast_backtest(silver, holdout_days=7).toPandas().set_index("product_id")
+    daily = forecast.daily_demand(silver).toPandas()
+    first, last = daily["day"].min(), daily["day"].max()
+    days = pd.date_range(first, last, freq="D").date
+    train_days, test_days = days[:-7], days[-7:]
+    for product in list(got.index[:20]) + [24]:
+        series = daily[daily.product_id == product].set_index("day")["lines"].reindex(days, fill_value=0)
+        train = series.loc[list(train_days)]
+        t = np.arange(len(train), dtype=float)
+        if len(train) > 1:
+            slope, intercept = np.polyfit(t, train.to_numpy(dtype=float), 1)
+        else:
+            slope, intercept = 0.0, float(train.iloc[0])
+        horizon = np.arange(len(train), len(train) + 7, dtype=float)
+        pred = np.maximum(intercept + slope * horizon, 0.0)
+        actual = series.loc[list(test_days)].to_numpy(dtype=float)
+        assert got.loc[product, "trend_mae"] == pytest.approx(np.abs(pred - actual).mean(), abs=1e-9)
+        assert got.loc[product, "mean_mae"] == pytest.approx(np.abs(train.mean() - actual).mean(), abs=1e-9)
+        assert got.loc[product, "holdout_days"] == 7
