@@ -53,24 +53,28 @@ def trend_fit(daily: DataFrame) -> DataFrame:
     )
 
 
-def demand_forecast(silver: DataFrame, horizon: int = 7) -> DataFrame:
+def demand_forecast(silver: DataFrame, horizon: int = 7, damping: float = 1.0) -> DataFrame:
     """Forecast lines per product for each of the ``horizon`` days after the history.
 
-    Negative projections are floored at zero.
+    ``damping`` scales the trend around the history's mean: 1 keeps the
+    fitted line, 0 forecasts the flat mean. Negative projections are floored
+    at zero.
     """
-    return forecast_from_daily(daily_demand(silver), horizon)
+    return forecast_from_daily(daily_demand(silver), horizon, damping)
 
 
-def forecast_from_daily(daily: DataFrame, horizon: int = 7) -> DataFrame:
+def forecast_from_daily(daily: DataFrame, horizon: int = 7, damping: float = 1.0) -> DataFrame:
     """The trend forecast of a (product_id, day, lines) table; see ``demand_forecast``."""
     fit = trend_fit(daily)
     steps = fit.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     t = (F.col("history_days") - 1 + F.col("horizon")).cast("double")
+    centre = (F.col("history_days") - 1).cast("double") / 2
+    line = F.col("mean_daily_lines") + F.lit(float(damping)) * F.col("slope") * (t - centre)
     return steps.select(
         "product_id",
         F.date_add("last_day", F.col("horizon")).alias("forecast_date"),
         F.col("horizon").cast("int").alias("horizon"),
-        F.greatest(F.col("intercept") + F.col("slope") * t, F.lit(0.0)).alias("forecast_lines"),
+        F.greatest(line, F.lit(0.0)).alias("forecast_lines"),
         "mean_daily_lines", "slope", "history_days",
     )
 

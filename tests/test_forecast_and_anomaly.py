@@ -97,3 +97,14 @@ def test_backtest_matches_numpy(spark, sf01):
         assert got.loc[product, "trend_mae"] == pytest.approx(np.abs(pred - actual).mean(), abs=1e-9)
         assert got.loc[product, "mean_mae"] == pytest.approx(np.abs(train.mean() - actual).mean(), abs=1e-9)
         assert got.loc[product, "holdout_days"] == 7
+
+
+def test_damping_runs_from_trend_to_flat_mean(spark):
+    # Made-up history: product 1 sells 2, 4, 6, 8 lines on four days.
+    start = dt.datetime(2026, 3, 1, 8)
+    rows = [(1, start + dt.timedelta(days=d)) for d in range(4) for _ in range(2 * (d + 1))]
+    silver = spark.createDataFrame(rows, "product_id long, ingestion_timestamp timestamp")
+    flat = forecast.demand_forecast(silver, horizon=2, damping=0.0).orderBy("horizon").collect()
+    half = forecast.demand_forecast(silver, horizon=1, damping=0.5).first()
+    assert [r.forecast_lines for r in flat] == pytest.approx([5.0, 5.0])
+    assert half.forecast_lines == pytest.approx(5.0 + 0.5 * 2.0 * 2.5)
