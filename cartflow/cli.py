@@ -38,6 +38,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--pipeline-name", default=None)
         s.add_argument("--incremental", action="store_true",
                        help="merge only bronze rows newer than silver instead of rebuilding it")
+        s.add_argument("--single-file", action="store_true", help="one CSV part per export folder")
     s = sub.add_parser("silver")
     s.add_argument("--bronze", required=True)
     s.add_argument("--silver", required=True)
@@ -140,7 +141,8 @@ def main(argv: list[str] | None = None) -> None:
         lake = Lake(args.lake, args.bronze)
         name = args.pipeline_name or jobs.DEFAULT_PIPELINE_NAME
         if args.job == "nightly":
-            rows = jobs.nightly_refresh(spark, lake, name, fmt=fmt, incremental=args.incremental)
+            rows = jobs.nightly_refresh(spark, lake, name, fmt=fmt, incremental=args.incremental,
+                                        single_file_exports=args.single_file)
             rows = rows.select("metric_name", "metric_value")
             result = {r.metric_name: r.metric_value for r in rows.collect()}
         elif args.job == "gold":
@@ -149,7 +151,7 @@ def main(argv: list[str] | None = None) -> None:
             result = {"status": jobs.quality_refresh_job(spark, lake.bronze, lake.silver, lake.quality,
                                                          name, fmt=fmt)}
         elif args.job == "export":
-            result = jobs.export_job(spark, jobs.export_tables(lake), lake.exports, fmt)
+            result = jobs.export_job(spark, jobs.export_tables(lake), lake.exports, fmt, args.single_file)
         else:
             profile = jobs.validate_layers(spark, jobs.layer_paths(lake), fmt)
             result = [r.asDict() for r in profile.collect()]

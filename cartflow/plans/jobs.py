@@ -135,11 +135,12 @@ def quality_refresh_job(spark: SparkSession, bronze_path: str, silver_path: str,
 
 
 def export_job(spark: SparkSession, tables: dict[str, str], export_root: str,
-               fmt: str = "parquet", single_file: bool = True) -> dict[str, int]:
+               fmt: str = "parquet", single_file: bool = False) -> dict[str, int]:
     """Write each table as a CSV folder ``<export_root>/<name>`` with a header.
 
-    ``single_file`` writes one CSV part per folder; turn it off for tables too
-    large for one task to write.
+    ``single_file`` asks for one CSV part per folder, which one task writes;
+    by default every task writes its own part, so a large table exports in
+    parallel.
     """
     counts = {}
     for name, path in tables.items():
@@ -162,7 +163,7 @@ def export_tables(lake) -> dict[str, str]:
 
 def nightly_refresh(spark: SparkSession, lake, pipeline_name: str = DEFAULT_PIPELINE_NAME,
                     clock: Column | None = None, fmt: str = "parquet",
-                    incremental: bool = False) -> DataFrame:
+                    incremental: bool = False, single_file_exports: bool = False) -> DataFrame:
     """Silver, gold, quality and export in order over the lake's bronze table.
 
     Each step reads what the step before wrote. With ``incremental`` silver
@@ -175,7 +176,7 @@ def nightly_refresh(spark: SparkSession, lake, pipeline_name: str = DEFAULT_PIPE
         silver_refresh_job(spark, lake.bronze, lake.silver, clock, fmt)
     gold_refresh_job(spark, lake.silver, lake.gold_paths(), fmt)
     quality_refresh_job(spark, lake.bronze, lake.silver, lake.quality, pipeline_name, clock, fmt)
-    export_job(spark, export_tables(lake), lake.exports, fmt)
+    export_job(spark, export_tables(lake), lake.exports, fmt, single_file_exports)
     return read_table(spark, lake.quality, fmt, schema=QUALITY_SCHEMA)
 
 

@@ -56,7 +56,7 @@ def gold_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lake = _built_lake(spark, tables_dir, "gold_csv_export")
     jobs.quality_refresh_job(spark, lake.bronze, lake.silver, lake.quality)
-    jobs.export_job(spark, jobs.export_tables(lake), lake.exports)
+    jobs.export_job(spark, jobs.export_tables(lake), lake.exports, single_file=True)
     parts = [
         spark.read.option("header", "true").csv(f"{lake.exports}/{name}")
         .agg(F.count(F.lit(1)).alias("row_count"))
@@ -69,7 +69,7 @@ def gold_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run silver, gold, quality and export in order; return metric names and values."""
     lake = _lake(spark, tables_dir, "nightly_refresh")
-    written = jobs.nightly_refresh(spark, lake)
+    written = jobs.nightly_refresh(spark, lake, single_file_exports=True)
     return written.select("metric_name", "metric_value")
 
 

@@ -166,3 +166,18 @@ def test_backfill_from_csv_exports_equals_parquet(spark, sf001, scratch):
     a = normalized_rows([tuple(r) for r in read_table(spark, f"{scratch}/silver_csv").collect()])
     b = normalized_rows([tuple(r) for r in read_table(spark, f"{scratch}/silver_pq").collect()])
     assert a == b
+
+
+def test_single_part_exports_only_when_asked(spark, sf001, scratch):
+    import glob
+    lake = Lake(scratch, input_path(sf001, "bronze_events"))
+    jobs.silver_refresh_job(spark, lake.bronze, lake.silver)
+    jobs.gold_refresh_job(spark, lake.silver, lake.gold_paths())
+    tables = {"product_metrics": lake.product_metrics}
+    jobs.export_job(spark, tables, f"{scratch}/one", single_file=True)
+    jobs.export_job(spark, tables, f"{scratch}/many")
+    assert len(glob.glob(f"{scratch}/one/product_metrics/*.csv")) == 1
+    assert len(glob.glob(f"{scratch}/many/product_metrics/*.csv")) >= 1
+    one = spark.read.option("header", "true").csv(f"{scratch}/one/product_metrics").count()
+    many = spark.read.option("header", "true").csv(f"{scratch}/many/product_metrics").count()
+    assert one == many == read_table(spark, lake.product_metrics).count()
