@@ -111,8 +111,6 @@ def message_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_latest(spark, table, ["window_start"], MESSAGE_RATE_SCHEMA)
 
 
-
-
 def order_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute topic volume scored against its hour-of-day baseline.
 
