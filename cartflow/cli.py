@@ -67,6 +67,9 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--trigger", default="10 seconds")
         s.add_argument("--max-per-trigger", type=int, default=None,
                        help="records (Kafka) or files (folder) per micro-batch")
+        if name == "ingest":
+            s.add_argument("--partition-by-date", action="store_true",
+                           help="lay bronze out by UTC ingestion date")
         if name == "live":
             s.add_argument("--refresh-seconds", type=float, default=60.0,
                            help="least time between rebuilds of the live tables")
@@ -114,7 +117,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "ingest":
         lake = Lake(args.lake)
         query = start_bronze_ingest(_topic(spark, args), lake.bronze, lake.checkpoint("bronze_orders"),
-                                    trigger=args.trigger, fmt=fmt)
+                                    trigger=args.trigger, fmt=fmt,
+                                    partition_by_date=args.partition_by_date)
         query.awaitTermination()
         return
     elif args.job == "live":

@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from cartflow.config import DEFAULT_PIPELINE_NAME, DEFAULT_REPLAY_LIMIT
+from cartflow.functions.clock import utc_wall_clock
 from cartflow.operators import cleaning, events, metrics, quality
 from cartflow.schemas import (
     BRONZE_SCHEMA, ORDER_LINES_SCHEMA, ORDERS_SCHEMA, QUALITY_SCHEMA, SILVER_SCHEMA,
@@ -87,9 +88,12 @@ def silver_incremental_job(spark: SparkSession, bronze_path: str, silver_path: s
     else:
         newest = read_table(spark, silver_path, fmt, schema=SILVER_SCHEMA).agg(
             F.max("ingestion_timestamp")).first()[0]
-    bronze = read_table(spark, bronze_path, fmt, schema=BRONZE_SCHEMA)
+    bronze = read_table(spark, bronze_path, fmt)
     fresh = bronze if newest is None else bronze.where(F.col("ingestion_timestamp") > F.lit(newest))
-    return silver_merge_job(spark, silver_path, fresh, clock, fmt)
+    if newest is not None and "ingestion_date" in bronze.columns:
+        # A date-partitioned bronze: skip the folders of earlier days outright.
+        fresh = fresh.where(F.col("ingestion_date") >= F.to_date(utc_wall_clock(F.lit(newest))))
+    return silver_merge_job(spark, silver_path, fresh.select(*BRONZE_SCHEMA.fieldNames()), clock, fmt)
 
 
 def silver_rejects_job(spark: SparkSession, bronze_path: str, rejects_path: str,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.config import BRONZE_TRIGGER
+from cartflow.functions.clock import utc_wall_clock
 from cartflow.functions.codec import decode_event_value
 from cartflow.schemas import EVENT_FIELDS
 
@@ -26,20 +27,28 @@ def bronze_rows(messages: DataFrame) -> DataFrame:
 
 def start_bronze_ingest(messages: DataFrame, bronze_path: str, checkpoint_path: str,
                         trigger: str = BRONZE_TRIGGER, fmt: str = "parquet",
-                        available_now: bool = False, query_name: str | None = None) -> StreamingQuery:
+                        available_now: bool = False, query_name: str | None = None,
+                        partition_by_date: bool = False) -> StreamingQuery:
     """Start appending decoded records to the bronze table.
 
     The checkpoint records processed offsets (or files), so a restart with the
     same checkpoint appends only records not yet committed, and a file sink's
     commit log keeps a replayed batch from landing twice. Runs until stopped,
     in micro-batches on a processing-time trigger; ``available_now`` drains
-    what is available and ends.
+    what is available and ends. ``partition_by_date`` adds the UTC
+    ``ingestion_date`` and lays bronze out by it, so jobs that read recent
+    rows skip whole folders.
     """
+    rows = bronze_rows(messages)
+    if partition_by_date:
+        rows = rows.withColumn("ingestion_date", F.to_date(utc_wall_clock(F.col("ingestion_timestamp"))))
     writer = (
-        bronze_rows(messages).writeStream.format(fmt).outputMode("append")
+        rows.writeStream.format(fmt).outputMode("append")
         .option("checkpointLocation", checkpoint_path)
         .option("path", bronze_path)
     )
+    if partition_by_date:
+        writer = writer.partitionBy("ingestion_date")
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)

@@ -140,3 +140,26 @@ def test_merge_statement_shape():
     assert stmt.startswith("MERGE INTO delta.`/lake/silver` AS t USING cands AS s ON t.order_id = s.order_id")
     assert "WHEN MATCHED AND named_struct('user_id_missing', s.user_id IS NULL" in stmt
     assert stmt.endswith("THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *")
+
+
+def test_incremental_silver_over_date_partitioned_bronze(spark, sf001, scratch):
+    from cartflow.sources.topic import stream_topic
+    from cartflow.streaming.ingest import drain, start_bronze_ingest
+    messages = inputs.messages(spark, sf001)
+    landing, bronze_path, silver_path = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/silver"
+    messages.where(F.col("timestamp") < utc_instant(CUTOFF)).write.parquet(landing)
+
+    def ingest():
+        drain(start_bronze_ingest(stream_topic(spark, landing), bronze_path, f"{scratch}/ckpt",
+                                  available_now=True, partition_by_date=True))
+        jobs.silver_incremental_job(spark, bronze_path, silver_path)
+
+    ingest()
+    messages.where(F.col("timestamp") >= utc_instant(CUTOFF)).write.mode("append").parquet(landing)
+    ingest()
+    bronze = read_table(spark, bronze_path)
+    assert "ingestion_date" in bronze.columns and bronze.count() == messages.count()
+    want = cleaning.silver_set(bronze.drop("ingestion_date"))
+    assert _rows(read_table(spark, silver_path)) == _rows(want)
+    plan = jobs.read_table(spark, bronze_path).where(F.col("ingestion_date") >= F.lit("2026-03-16"))
+    assert "PartitionFilters: [isnotnull(ingestion_date" in plan._jdf.queryExecution().executedPlan().toString()
