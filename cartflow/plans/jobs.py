@@ -17,7 +17,9 @@ from cartflow.operators import cleaning, events, metrics, quality
 from cartflow.schemas import (
     BRONZE_SCHEMA, ORDER_LINES_SCHEMA, ORDERS_SCHEMA, QUALITY_SCHEMA, SILVER_SCHEMA,
 )
-from cartflow.sources.files import csv_export, overwrite_table, path_exists, read_table
+from cartflow.sources.files import (
+    csv_export, overwrite_table, path_exists, read_marker, read_table, write_marker,
+)
 from cartflow.sources.topic import publish_records
 
 log = logging.getLogger("cartflow")
@@ -36,23 +38,30 @@ def watermark_path(silver_path: str) -> str:
     return f"{silver_path.rstrip('/')}.watermark"
 
 
+def read_watermark(spark: SparkSession, silver_path: str) -> int | None:
+    """The newest ingestion stamp of silver in epoch microseconds, if recorded."""
+    text = read_marker(spark, watermark_path(silver_path))
+    return int(text) if text else None
+
+
 def _write_silver(spark: SparkSession, df: DataFrame, path: str, fmt: str,
                   partition_by: list[str] | None = None) -> int:
     """Overwrite silver and record its newest ingestion stamp, both from one pass.
 
-    The row count and the newest stamp are observed during the write; the
-    stamp is then stored as a one-row table beside silver for the next
-    incremental run. It is written after silver, so it can only lag behind
-    silver, which merely makes the next merge re-read rows it already holds.
+    The row count and the newest stamp (epoch microseconds, so no time zone
+    is involved) are observed during the write; the stamp is then kept in a
+    small file beside silver for the next incremental run. It is written
+    after silver, so it can only lag behind silver, which merely makes the
+    next merge re-read rows it already holds.
     """
     obs = Observation("silver_write")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"),
-                          F.max("ingestion_timestamp").alias("newest"))
+                          F.max(F.unix_micros("ingestion_timestamp")).alias("newest"))
     overwrite_table(observed, path, fmt, partition_by)
-    metrics_row = obs.get
-    mark = spark.createDataFrame([(metrics_row["newest"],)], "newest timestamp")
-    overwrite_table(mark.coalesce(1), watermark_path(path))
-    return int(metrics_row["rows"])
+    figures = obs.get
+    newest = figures["newest"]
+    write_marker(spark, watermark_path(path), "" if newest is None else str(int(newest)))
+    return int(figures["rows"])
 
 
 def silver_refresh_job(spark: SparkSession, bronze_path: str, silver_path: str,
@@ -83,16 +92,18 @@ def silver_incremental_job(spark: SparkSession, bronze_path: str, silver_path: s
     """
     if not path_exists(spark, silver_path):
         return silver_refresh_job(spark, bronze_path, silver_path, clock, fmt)
-    if path_exists(spark, f"{watermark_path(silver_path)}/_SUCCESS"):
-        newest = read_table(spark, watermark_path(silver_path)).first()[0]
-    else:
+    newest = read_watermark(spark, silver_path)
+    if newest is None:
         newest = read_table(spark, silver_path, fmt, schema=SILVER_SCHEMA).agg(
-            F.max("ingestion_timestamp")).first()[0]
+            F.max(F.unix_micros("ingestion_timestamp"))).first()[0]
     bronze = read_table(spark, bronze_path, fmt)
-    fresh = bronze if newest is None else bronze.where(F.col("ingestion_timestamp") > F.lit(newest))
-    if newest is not None and "ingestion_date" in bronze.columns:
-        # A date-partitioned bronze: skip the folders of earlier days outright.
-        fresh = fresh.where(F.col("ingestion_date") >= F.to_date(utc_wall_clock(F.lit(newest))))
+    fresh = bronze
+    if newest is not None:
+        mark = F.timestamp_micros(F.lit(int(newest)))
+        fresh = bronze.where(F.col("ingestion_timestamp") > mark)
+        if "ingestion_date" in bronze.columns:
+            # A date-partitioned bronze: skip the folders of earlier days outright.
+            fresh = fresh.where(F.col("ingestion_date") >= F.to_date(utc_wall_clock(mark)))
     return silver_merge_job(spark, silver_path, fresh.select(*BRONZE_SCHEMA.fieldNames()), clock, fmt)
 
 

@@ -116,8 +116,8 @@ def test_silver_writers_keep_the_newest_stamp(spark, sf001, scratch):
     inputs.bronze(spark, sf001).write.parquet(bronze_path)
     silver_path = f"{scratch}/silver"
     jobs.silver_refresh_job(spark, bronze_path, silver_path)
-    mark = read_table(spark, jobs.watermark_path(silver_path)).first()[0]
-    assert mark == read_table(spark, silver_path).agg(F.max("ingestion_timestamp")).first()[0]
+    mark = jobs.read_watermark(spark, silver_path)
+    assert mark == read_table(spark, silver_path).agg(F.max(F.unix_micros("ingestion_timestamp"))).first()[0]
 
 
 def test_merge_condition_agrees_with_the_survivor_rule(spark, sf01):
