@@ -7,8 +7,8 @@ the lowest rank is found by scanning, its boundary is deleted and the ranks on
 either side are looked up again. Long words, for which scanning is quadratic,
 keep their pairs in a heap and give the same parts.
 
-Token ids are held as packed little-endian unsigned 32-bit integers, the
-layout of flat training files.
+Token ids are held as packed little-endian unsigned integers, of 32 bits unless
+asked otherwise, the layout of flat training files.
 """
 
 from __future__ import annotations
@@ -85,7 +85,7 @@ class Merges:
         at = np.searchsorted(self.keys[:-1], key)
         return np.where((self.keys[at] == key) & (right >= 0), self.order[at], NEVER)
 
-    def merge(self, words: list[bytes]) -> list[bytes]:
+    def merge(self, words: list[bytes], dtype: str = "<u4") -> list[bytes]:
         """Packed ids of short words of similar lengths, all merged side by side.
 
         Each row holds the parts of one word and the ranks of neighbouring
@@ -105,8 +105,9 @@ class Merges:
             best = ranks[here, low] if ranks.shape[1] else np.full(len(rows), NEVER)
             done = best == NEVER
             if done.any():
-                packed = parts[done].astype("<u4").tobytes()
-                step, ends = 4 * parts.shape[1], 4 * (parts[done] >= 0).sum(axis=1)
+                size = np.dtype(dtype).itemsize
+                packed = parts[done].astype(dtype).tobytes()
+                step, ends = size * parts.shape[1], size * (parts[done] >= 0).sum(axis=1)
                 for i, (row, end) in enumerate(zip(rows[done].tolist(), ends.tolist())):
                     out[row] = packed[i * step: i * step + end]
                 rows, parts, ranks, low, best = (x[~done] for x in (rows, parts, ranks, low, best))
@@ -151,12 +152,12 @@ def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
 class Encoder:
     """Encodes texts, remembering the packed ids of the words it has met."""
 
-    def __init__(self, vocabulary: Vocabulary, special: bool = True):
-        self.vocabulary, self.merges = vocabulary, Merges(vocabulary)
+    def __init__(self, vocabulary: Vocabulary, special: bool = True, dtype: str = "<u4"):
+        self.vocabulary, self.merges, self.dtype = vocabulary, Merges(vocabulary), dtype
         self.words = regex.compile(PATTERN)
         marks = sorted(vocabulary.special, key=len, reverse=True) if special else []
         self.marks = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")") if marks else None
-        self.special = {m: np.array([vocabulary.special[m]], "<u4").tobytes() for m in marks}
+        self.special = {m: np.array([vocabulary.special[m]], dtype).tobytes() for m in marks}
         self.known = dict(self.special)
 
     def _learn(self, words: set[str]) -> None:
@@ -165,10 +166,10 @@ class Encoder:
         short = [p for p in pairs if len(p[0]) <= SCANNED_BYTES]
         for raw, word in pairs[len(short):]:
             ids = [self.vocabulary.ids[t] for t in merge_long(raw, self.vocabulary.ranks)]
-            self.known[word] = np.array(ids, "<u4").tobytes()
+            self.known[word] = np.array(ids, self.dtype).tobytes()
         for at in range(0, len(short), MERGED_TOGETHER):
             some = short[at: at + MERGED_TOGETHER]
-            self.known.update(zip((w for _, w in some), self.merges.merge([r for r, _ in some])))
+            self.known.update(zip((w for _, w in some), self.merges.merge([r for r, _ in some], self.dtype)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of whole texts; none for an empty one."""
@@ -192,18 +193,18 @@ def _vocabulary(content: str) -> Vocabulary:
 
 
 def encode_texts(df: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "ids",
-                 special: bool = True) -> DataFrame:
+                 special: bool = True, dtype: str = "<u4") -> DataFrame:
     """``df`` with the packed ids of each whole text in the binary column ``ids``.
 
     ``tokenizer_json`` is the content of the tokenizer's file, which is sent
-    to the executors once. ``special`` says whether the texts of special
+    to the executors once. ``dtype`` is the numpy type of an id. ``special`` says whether the texts of special
     tokens become those tokens. Null and empty texts have no ids. An input
     column called ``ids`` is replaced.
     """
     shared = df.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(_vocabulary(shared.value), special)
+        encoder = Encoder(_vocabulary(shared.value), special, dtype)
         for column in columns:
             packed, some, size = [], [], 0
             for value in column:

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartflow.llm import bpe, near_duplicates, quality_model, quality_rules, source_mix
+from cartflow.llm import bpe, language_id, near_duplicates, quality_model, quality_rules, source_mix
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,11 @@ def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents in the mix of evened-out sources: one row each time a document is used, and where."""
     return source_mix.mix_sources(table(spark, tables_dir, "documents")).select("doc_id", "source", "pass", "position")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document's text, learnt from three quarters of the documents."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    models = language_id.train_language_models(docs.where(fold(4) != 2))
+    return language_id.predict_language(docs.select("doc_id", "text"), models).select(
+        "doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score", "margin", "reliable")
