@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartflow.llm import bpe, language_id, near_duplicates, quality_model, quality_rules, source_mix
+from cartflow.llm import bpe, language_id, language_model, near_duplicates, quality_model, quality_rules, source_mix
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = language_id.train_language_models(docs.where(fold(4) != 2))
     return language_id.predict_language(docs.select("doc_id", "text"), models).select(
         "doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score", "margin", "reliable")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10-probability of every document under word counts and under a model, both from nine tenths of them."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    training = docs.where(fold(10) != 0)
+    words, counts = language_model.count_words(training)
+    scored = language_model.score_texts(docs, words, language_model.train(training, counts))
+    return scored.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(counts.total).cast("long").alias("train_tokens"), "base_score", "score")
