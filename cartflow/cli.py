@@ -48,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--lines", required=True)
     s.add_argument("--topic-path", help="record folder to publish to")
     s.add_argument("--kafka-servers")
-    s.add_argument("--topic", default="retail_orders")
+    s.add_argument("--topic", default="order_events")
     s.add_argument("--limit", type=int, default=None, help="first N events; 0 or absent for all")
     s.add_argument("--input-format", default="parquet", choices=["parquet", "csv"])
     s = sub.add_parser("query", help="run a named query over a folder of input tables")
@@ -63,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--lake", required=True)
         s.add_argument("--topic-path", help="record folder to read")
         s.add_argument("--kafka-servers")
-        s.add_argument("--topic", default="retail_orders")
+        s.add_argument("--topic", default="order_events")
         s.add_argument("--trigger", default="10 seconds")
         s.add_argument("--max-per-trigger", type=int, default=None,
                        help="records (Kafka) or files (folder) per micro-batch")
@@ -124,7 +124,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "live":
         lake = Lake(args.lake)
         refreshers = [
-            live.derived_refresher(lake.silver, lake.path("live", name), build, args.refresh_seconds)
+            live.derived_refresher(lake.live_silver, lake.path("live", name), build, args.refresh_seconds)
             for name, build in (("product_counts", live.product_counts),
                                 ("hourly_metrics", metrics.hourly_metrics))
         ]
@@ -133,7 +133,7 @@ def main(argv: list[str] | None = None) -> None:
             for refresh in refreshers:
                 refresh(session)
 
-        query = live.start_stream_silver(_topic(spark, args), lake.silver, lake.checkpoint("silver_live"),
+        query = live.start_stream_silver(_topic(spark, args), lake.live_silver, lake.checkpoint("silver_live"),
                                          trigger=args.trigger, after_batch=refresh_all)
         try:
             query.awaitTermination()

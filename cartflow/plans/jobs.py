@@ -11,14 +11,13 @@ import logging
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
-from cartflow.config import DEFAULT_PIPELINE_NAME, DEFAULT_REPLAY_LIMIT
-from cartflow.functions.clock import utc_wall_clock
+from cartflow.config import DEFAULT_PIPELINE_NAME
 from cartflow.operators import cleaning, events, metrics, quality
 from cartflow.schemas import (
     BRONZE_SCHEMA, ORDER_LINES_SCHEMA, ORDERS_SCHEMA, QUALITY_SCHEMA, SILVER_SCHEMA,
 )
 from cartflow.sources.files import (
-    csv_export, overwrite_table, path_exists, read_marker, read_table, write_marker,
+    csv_export, overwrite_table, path_exists, read_table,
 )
 from cartflow.sources.topic import publish_records
 
@@ -33,37 +32,6 @@ def write_counted(df: DataFrame, path: str, name: str, fmt: str = "parquet",
     return int(obs.get["rows"])
 
 
-def watermark_path(silver_path: str) -> str:
-    """Where the newest ingestion stamp merged into a silver table is kept."""
-    return f"{silver_path.rstrip('/')}.watermark"
-
-
-def read_watermark(spark: SparkSession, silver_path: str) -> int | None:
-    """The newest ingestion stamp of silver in epoch microseconds, if recorded."""
-    text = read_marker(spark, watermark_path(silver_path))
-    return int(text) if text else None
-
-
-def _write_silver(spark: SparkSession, df: DataFrame, path: str, fmt: str,
-                  partition_by: list[str] | None = None) -> int:
-    """Overwrite silver and record its newest ingestion stamp, both from one pass.
-
-    The row count and the newest stamp (epoch microseconds, so no time zone
-    is involved) are observed during the write; the stamp is then kept in a
-    small file beside silver for the next incremental run. It is written
-    after silver, so it can only lag behind silver, which merely makes the
-    next merge re-read rows it already holds.
-    """
-    obs = Observation("silver_write")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"),
-                          F.max(F.unix_micros("ingestion_timestamp")).alias("newest"))
-    overwrite_table(observed, path, fmt, partition_by)
-    figures = obs.get
-    newest = figures["newest"]
-    write_marker(spark, watermark_path(path), "" if newest is None else str(int(newest)))
-    return int(figures["rows"])
-
-
 def silver_refresh_job(spark: SparkSession, bronze_path: str, silver_path: str,
                        clock: Column | None = None, fmt: str = "parquet",
                        partition_by: list[str] | None = None) -> int:
@@ -73,38 +41,35 @@ def silver_refresh_job(spark: SparkSession, bronze_path: str, silver_path: str,
     so later reads that filter on those columns skip whole folders.
     """
     bronze = read_table(spark, bronze_path, fmt, schema=BRONZE_SCHEMA)
-    rows = _write_silver(spark, cleaning.silver_orders(bronze, clock), silver_path, fmt, partition_by)
+    rows = write_counted(cleaning.silver_orders(bronze, clock), silver_path, "silver", fmt, partition_by)
     log.info("silver rows: %d", rows)
     return rows
 
 
 def silver_incremental_job(spark: SparkSession, bronze_path: str, silver_path: str,
                            clock: Column | None = None, fmt: str = "parquet") -> int:
-    """Bring silver up to date with the bronze rows appended since its last run.
-
-    Bronze is append-only and stamped in arrival order, so every row newer
-    than the newest ``ingestion_timestamp`` in silver arrived after silver was
-    built; only those rows are read (the time filter reaches the Parquet scan
-    and skips older row groups) and merged. The result equals a full rebuild.
-    The newest stamp comes from the one-row table the silver writers keep
-    beside silver, so silver itself is not scanned for it.
-    Without a silver table yet, silver is built in full. Returns silver rows.
+    """Bring silver up to date with what was appended to bronze since the last run.
+
+    Bronze is read as a stream whose checkpoint beside silver
+    (``<silver>.merged``) remembers the files already merged, so late rows
+    count whatever their ingestion time. A run that stops midway merges its
+    files again, which changes nothing. The first run merges all of bronze;
+    without a silver table it builds one. Returns silver rows.
     """
+    def merge(batch: DataFrame, _: int) -> None:
+        if path_exists(spark, silver_path):
+            silver_merge_job(spark, silver_path, batch, clock, fmt)
+        else:
+            write_counted(cleaning.silver_orders(batch, clock), silver_path, "silver", fmt)
+
+    reader = spark.readStream.format(fmt)
+    bronze = (reader if fmt == "delta" else reader.schema(BRONZE_SCHEMA)).load(bronze_path)
+    (bronze.select(*BRONZE_SCHEMA.fieldNames()).writeStream.foreachBatch(merge)
+     .option("checkpointLocation", f"{silver_path.rstrip('/')}.merged")
+     .trigger(availableNow=True).start().awaitTermination())
     if not path_exists(spark, silver_path):
         return silver_refresh_job(spark, bronze_path, silver_path, clock, fmt)
-    newest = read_watermark(spark, silver_path)
-    if newest is None:
-        newest = read_table(spark, silver_path, fmt, schema=SILVER_SCHEMA).agg(
-            F.max(F.unix_micros("ingestion_timestamp"))).first()[0]
-    bronze = read_table(spark, bronze_path, fmt)
-    fresh = bronze
-    if newest is not None:
-        mark = F.timestamp_micros(F.lit(int(newest)))
-        fresh = bronze.where(F.col("ingestion_timestamp") > mark)
-        if "ingestion_date" in bronze.columns:
-            # A date-partitioned bronze: skip the folders of earlier days outright.
-            fresh = fresh.where(F.col("ingestion_date") >= F.to_date(utc_wall_clock(mark)))
-    return silver_merge_job(spark, silver_path, fresh.select(*BRONZE_SCHEMA.fieldNames()), clock, fmt)
+    return read_table(spark, silver_path, fmt).count()
 
 
 def silver_rejects_job(spark: SparkSession, bronze_path: str, rejects_path: str,
@@ -237,12 +202,12 @@ def read_exports(spark: SparkSession, orders_path: str, lines_path: str,
 
 
 def replay_job(spark: SparkSession, orders_path: str, lines_path: str, topic_path: str | None,
-               limit: int | None = DEFAULT_REPLAY_LIMIT, input_fmt: str = "parquet",
+               limit: int | None = None, input_fmt: str = "parquet",
                topic_fmt: str = "parquet", topic: str | None = None, **topic_options: str) -> DataFrame:
     """Publish joined order events to the topic, keyed by order id.
 
     Returns the published ``key``/``value`` records as text. The events are
-    limited to the first ``limit`` in replay order (``None`` or 0 for all).
+    all published unless ``limit`` asks for the first so many in replay order.
     """
     orders, lines = read_exports(spark, orders_path, lines_path, input_fmt)
     joined = events.first_joined_events(lines, orders, limit)
@@ -295,6 +260,6 @@ def silver_merge_job(spark: SparkSession, silver_path: str, incoming_bronze: Dat
         write_counted(read_table(spark, staging, fmt, schema=SILVER_SCHEMA), silver_path, "restore", fmt)
     stored = read_table(spark, silver_path, fmt, schema=SILVER_SCHEMA)
     write_counted(cleaning.merge_into_silver(stored, incoming_bronze, clock), staging, "merge", fmt)
-    rows = _write_silver(spark, read_table(spark, staging, fmt, schema=SILVER_SCHEMA), silver_path, fmt)
+    rows = write_counted(read_table(spark, staging, fmt, schema=SILVER_SCHEMA), silver_path, "merged", fmt)
     _remove_own(spark, staging)
     return rows

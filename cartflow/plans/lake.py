@@ -28,6 +28,11 @@ class Lake:
     def silver(self) -> str:
         return self.path("silver_orders")
 
+    @property
+    def live_silver(self) -> str:
+        """Streaming silver, whose layout differs from that of ``silver``."""
+        return self.path("live", "silver_orders")
+
     @property
     def rejects(self) -> str:
         return self.path("silver_rejects")

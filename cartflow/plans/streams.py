@@ -19,7 +19,7 @@ from cartflow.operators import metrics
 from cartflow.operators.anomaly import flag_unusual_minutes
 from cartflow.plans.lake import fresh_lake
 from cartflow.schemas import BRONZE_SCHEMA
-from cartflow.sources.files import path_exists, read_input, read_table
+from cartflow.sources.files import is_folder, path_exists, read_input, read_table
 from cartflow.sources.topic import stream_topic
 from cartflow.streaming import monitor, silver
 from cartflow.streaming.ingest import drain, start_bronze_ingest
@@ -29,7 +29,10 @@ TOPIC_FILES = "order_messages.parquet"
 
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The record table of the input folder as a stream."""
+    """The record table of the input folder as a stream, be it one file or a folder of part files."""
+    path = f"{tables_dir}/{TOPIC_FILES}"
+    if is_folder(spark, path):
+        return stream_topic(spark, path)
     return stream_topic(spark, tables_dir, pathGlobFilter=TOPIC_FILES)
 
 

@@ -81,21 +81,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (job state such as a high-water mark), replacing it."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system."""
     fs, jpath = _filesystem(spark, path)
-    stream = fs.create(jpath, True)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-
-
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    """The text of a file written by ``write_marker``, or None if there is none."""
-    if not path_exists(spark, path):
-        return None
-    return _first_line(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
 def _listing(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:

@@ -76,12 +76,3 @@ def test_quoted_header_names(spark, scratch):
         fh.write('c,"a,b"\ny,2\n')
     got = sorted(tuple(r) for r in folder_scan(spark, folder).select("a,b", "c").collect())
     assert got == [("1", "x"), ("2", "y")]
-
-
-def test_marker_files_round_trip(spark, scratch):
-    from cartflow.sources.files import read_marker, write_marker
-    path = f"{scratch}/state.mark"
-    assert read_marker(spark, path) is None
-    write_marker(spark, path, "1773619200000000")
-    write_marker(spark, path, "1773619200000001")
-    assert read_marker(spark, path) == "1773619200000001"

@@ -111,13 +111,21 @@ def test_merge_finishes_an_interrupted_replacement(spark, sf001, scratch):
     assert not os.path.exists(f"{path}.merging")
 
 
-def test_silver_writers_keep_the_newest_stamp(spark, sf001, scratch):
-    bronze_path = f"{scratch}/bronze"
-    inputs.bronze(spark, sf001).write.parquet(bronze_path)
-    silver_path = f"{scratch}/silver"
-    jobs.silver_refresh_job(spark, bronze_path, silver_path)
-    mark = jobs.read_watermark(spark, silver_path)
-    assert mark == read_table(spark, silver_path).agg(F.max(F.unix_micros("ingestion_timestamp"))).first()[0]
+def test_incremental_silver_takes_late_rows_with_equal_and_older_stamps(spark, sf001, scratch):
+    bronze = inputs.bronze(spark, sf001)
+    bronze_path, silver_path = f"{scratch}/bronze", f"{scratch}/silver"
+    stamp = bronze.agg(F.max("ingestion_timestamp").alias("t")).first()["t"]
+    part = F.pmod(F.xxhash64(*bronze.columns), F.lit(3))
+    # The first append holds the newest rows, the second repeats their stamp, the third is older.
+    for number in range(3):
+        rows = bronze.where(part == number)
+        if number < 2:
+            rows = rows.withColumn("ingestion_timestamp", F.lit(stamp))
+        rows.write.mode("append").parquet(bronze_path)
+        jobs.silver_incremental_job(spark, bronze_path, silver_path)
+    want = cleaning.silver_set(read_table(spark, bronze_path))
+    assert _rows(read_table(spark, silver_path)) == _rows(want)
+    assert jobs.silver_incremental_job(spark, bronze_path, silver_path) == want.count()
 
 
 def test_merge_condition_agrees_with_the_survivor_rule(spark, sf01):

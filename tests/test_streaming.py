@@ -112,3 +112,10 @@ def test_stream_hourly_metrics_at_larger_scale(spark, sf01):
     got = streams.stream_hourly_metrics(spark, sf01)
     want = metrics.hourly_metrics(_batch_silver(spark, sf01)).orderBy("order_hour_of_day")
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
+
+
+def test_streams_read_a_topic_stored_as_part_files(spark, sf001, scratch):
+    from cartflow.plans import inputs, streams
+    inputs.messages(spark, sf001).repartition(5).write.parquet(f"{scratch}/order_messages.parquet")
+    for query in (streams.message_rate_per_minute, streams.stream_product_counts, streams.stream_silver_dedup):
+        assert query(spark, scratch).count() == query(spark, sf001).count() > 0
