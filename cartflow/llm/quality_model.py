@@ -69,7 +69,7 @@ class PuModel:
         return 1 / (1 + np.exp(-np.clip(self.logits(self.bins(features)), -30, 30)))
 
 
-def fit_pu(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600,
+def fit_pu(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500,
            rate: float = 0.05, decay: float = 1e-4) -> PuModel:
     """Minimise the non-negative risk with logistic loss by gradient steps (Adam).
 
