@@ -149,7 +149,7 @@ def test_command_line_streams_run_until_stopped(spark, sf001, scratch):
     _run_until(spark, ["live", "--topic-path", topic, "--lake", scratch, "--trigger", "1 second",
                        "--refresh-seconds", "0"], live_ready)
     counts = read_table(spark, f"{scratch}/live/product_counts")
-    lines = read_stream_silver(spark, f"{scratch}/silver_orders").count()
+    lines = read_stream_silver(spark, f"{scratch}/live/silver_orders").count()
     assert lines > 0 and counts.agg(F.sum("total_product_events")).first()[0] == lines
     assert path_exists(spark, f"{scratch}/live/hourly_metrics/_SUCCESS")
 
