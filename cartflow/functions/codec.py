@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import types as T
 
 from cartflow.schemas import EVENT_FIELDS, EVENT_SCHEMA
 
@@ -33,10 +34,32 @@ def decode_event_value(value: Column) -> Column:
 
     The value is read as UTF-8 and parsed against the nine fields by exact
     name; a field of the wrong type or out of range is null while the others
-    keep their values. A null or empty value, a JSON array, cut-off JSON or
-    plain text gives a null struct or a struct of nulls.
+    keep their values. A value that is not one JSON object as a whole (null,
+    empty, cut off, an array, plain text, an object with anything after it)
+    gives a null struct or a struct of nulls.
+
+    Spark's parser stops after the first object of a text. The value is
+    therefore parsed as the middle one of three array elements, between two
+    that carry its hash: only a single whole object leaves exactly these three.
+    """
+    text = value.cast("string")
+    mark = F.xxhash64(text)
+    guard = F.concat(F.lit('{"order_id":'), mark.cast("string"), F.lit("}"))
+    framed = F.concat(F.lit('{"events":['), guard, F.lit(","), text, F.lit(","), guard, F.lit("]}"))
+    schema = T.StructType([T.StructField("events", T.ArrayType(EVENT_SCHEMA))])
+    events = F.from_json(framed, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})["events"]
+    whole = F.filter(F.array(events), lambda e: (F.size(e) == 3) & (F.get(e, 0)["order_id"] == mark)
+                     & (F.get(e, 2)["order_id"] == mark))
+    return F.get(F.get(whole, 0), 1)
+
+
+def event_columns(value: Column) -> Column:
+    """The nine event fields of a record value as columns of a ``select``.
+
+    As a generator, the parse runs once a record: filters on the fields stay
+    above it instead of repeating it for every condition.
     """
-    return F.from_json(value.cast("string"), EVENT_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.inline(F.array(decode_event_value(value)))
 
 
 def text_or_null(raw: Column, empty_is_null: bool = False) -> Column:

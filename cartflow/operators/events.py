@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from cartflow.functions.codec import decode_event_value, event_json, event_key, text_or_null
+from cartflow.functions.codec import event_columns, event_json, event_key, text_or_null
 from cartflow.schemas import EVENT_FIELDS
 from cartflow.session import shared_root
 
@@ -112,9 +112,7 @@ def encode_order_events(events: DataFrame) -> DataFrame:
 
 def decode_order_messages(messages: DataFrame) -> DataFrame:
     """Parse topic records into the nine-field event; bad records give all nulls."""
-    return messages.select(decode_event_value(F.col("value")).alias("event")).select(
-        *[F.col(f"event.{c}").alias(c) for c in EVENT_FIELDS]
-    )
+    return messages.select(event_columns(F.col("value")))
 
 
 def record_texts(messages: DataFrame) -> DataFrame:
@@ -135,11 +133,8 @@ def topic_peek(messages: DataFrame, n: int = 10) -> DataFrame:
 
 def unparsed_messages(messages: DataFrame) -> DataFrame:
     """Records whose value yields no event field at all, for quarantine."""
-    event = decode_event_value(F.col("value"))
-    no_field = F.lit(True)
-    for name in EVENT_FIELDS:
-        no_field = no_field & event.getField(name).isNull()
-    return record_texts(messages.where(event.isNull() | no_field))
+    decoded = messages.select("partition", "offset", "key", "value", event_columns(F.col("value")))
+    return record_texts(decoded.where(F.coalesce(*[F.col(c).cast("string") for c in EVENT_FIELDS]).isNull()))
 
 
 def republished_messages(messages: DataFrame) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.config import BRONZE_TRIGGER
 from cartflow.functions.clock import utc_wall_clock
-from cartflow.functions.codec import decode_event_value
-from cartflow.schemas import EVENT_FIELDS
+from cartflow.functions.codec import event_columns
 
 
 def bronze_rows(messages: DataFrame) -> DataFrame:
@@ -18,11 +17,7 @@ def bronze_rows(messages: DataFrame) -> DataFrame:
     null. In a stream ``current_timestamp()`` is the processing time of the
     micro-batch that appends the row.
     """
-    event = decode_event_value(F.col("value"))
-    return messages.select(
-        *[event.getField(c).alias(c) for c in EVENT_FIELDS],
-        F.current_timestamp().alias("ingestion_timestamp"),
-    )
+    return messages.select(event_columns(F.col("value")), F.current_timestamp().alias("ingestion_timestamp"))
 
 
 def start_bronze_ingest(messages: DataFrame, bronze_path: str, checkpoint_path: str,

@@ -34,6 +34,14 @@ def test_payload_cases(spark):
         '[{"order_id":1}]': (None,) * 9,
         'null': (None,) * 9,
         '': (None,) * 9,
+        '{"order_id":1}{"order_id":2}': (None,) * 9,
+        '{"order_id":1} trailing': (None,) * 9,
+        '{"order_id":1}]': (None,) * 9,
+        '{"order_id":1},{"order_id":2}': (None,) * 9,
+        "{'order_id':1}": (None,) * 9,
+        '{"order_id":1}],"x":[1': (None,) * 9,
+        '{"order_id":1}],"events":[{"order_id":2}': (None,) * 9,
+        '{"order_id":1}]}': (None,) * 9,
         '{\n  "reordered": 1,\n  "order_id": 5\n}': (5,) + (None,) * 7 + (1,),
     }
     df = spark.createDataFrame([(v.encode(),) for v in cases] + [(None,)], "value binary")
