@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cartflow.config import PIPELINE_LAYER, QUALITY_METRICS, STATUS_FAILED, STATUS_SUCCESS
 from cartflow.functions.clock import format_run_time, run_clock
@@ -127,25 +127,48 @@ def quality_score(quality_log: DataFrame) -> DataFrame:
     )
 
 
+def _largest(metric: str) -> Column:
+    """The largest value that a run holds under a metric's name, 0 if it has none."""
+    return F.coalesce(
+        F.max(F.when(F.col("metric_name") == metric, F.col("metric_value"))), F.lit(0)
+    ).cast("long")
+
+
 def quality_failure_alerts(quality_log: DataFrame) -> DataFrame:
     """One alert per failed run with the figures that explain the failure.
 
     A run is the rows sharing ``pipeline_name`` and ``created_at``; it failed
     when any of its rows says FAILED. Exact repeats change nothing.
     """
-    def largest(metric: str) -> Column:
-        return F.coalesce(
-            F.max(F.when(F.col("metric_name") == metric, F.col("metric_value"))), F.lit(0)
-        ).cast("long").alias(metric)
-
     runs = quality_log.groupBy("pipeline_name", "created_at").agg(
         F.max((F.col("quality_status") == STATUS_FAILED).cast("int")).alias("_failed"),
-        largest("null_order_id_count"),
-        largest("silver_record_count"),
+        _largest("null_order_id_count").alias("null_order_id_count"),
+        _largest("silver_record_count").alias("silver_record_count"),
     )
     return runs.where(F.col("_failed") == 1).drop("_failed")
 
 
+def quality_history(quality_log: DataFrame) -> DataFrame:
+    """One row per run of the log: its figures, verdict, and the change of its valid rate.
+
+    The change is against the run before it of the same pipeline, null for the
+    first. The window orders runs, not log rows, so it stays small.
+    """
+    runs = quality_log.groupBy("pipeline_name", "created_at").agg(
+        _largest("bronze_record_count").alias("bronze_record_count"),
+        _largest("silver_record_count").alias("silver_record_count"),
+        sum((_largest(f"null_{c}_count") for c in NULL_KEY_COLUMNS), F.lit(0).cast("long")).alias("null_records"),
+        F.max((F.col("quality_status") == STATUS_FAILED).cast("int")).alias("failed"),
+    )
+    rated = runs.withColumn("valid_rate", safe_ratio(F.col("silver_record_count"), F.col("bronze_record_count")))
+    earlier = F.lag("valid_rate").over(Window.partitionBy("pipeline_name").orderBy("created_at"))
+    return rated.select(
+        "pipeline_name", "created_at", "bronze_record_count", "silver_record_count", "null_records", "valid_rate",
+        F.when(F.col("failed") == 1, STATUS_FAILED).otherwise(STATUS_SUCCESS).alias("quality_status"),
+        (F.col("valid_rate") - earlier).alias("valid_rate_change"),
+    )
+
+
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count of each named table, one row per table."""
     return reduce(DataFrame.unionByName, [

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import types as T
 
 from cartflow.config import DEFAULT_PIPELINE_NAME
 from cartflow.operators import cleaning, events, metrics, quality
@@ -114,6 +115,41 @@ def quality_refresh_job(spark: SparkSession, bronze_path: str, silver_path: str,
     return obs.get["status"]
 
 
+def store_quality_rows(rows: DataFrame, log_path: str) -> None:
+    """Write quality rows into the run log, replacing the months that they belong to."""
+    (rows.withColumn("created_month", F.substring("created_at", 1, 7)).repartition("created_month")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("created_month").parquet(log_path))
+
+
+def read_quality_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The quality rows of all logged runs, with the month that they are stored by."""
+    stored = T.StructType([*QUALITY_SCHEMA.fields, T.StructField("created_month", T.StringType())])
+    return spark.read.schema(stored).parquet(log_path)
+
+
+def append_quality_run(spark: SparkSession, quality_path: str, log_path: str, alert_path: str,
+                       fmt: str = "parquet") -> int:
+    """Add the run in the current quality table to the log; returns its alerts, 1 if it failed, else 0.
+
+    Rows that the log already holds for this run are replaced, so a rerun
+    changes nothing. Only the run's month is rewritten. The alert table is
+    overwritten with the run's alert, or emptied.
+    """
+    run = read_table(spark, quality_path, fmt, schema=QUALITY_SCHEMA)
+    rows = run
+    if path_exists(spark, log_path):
+        this = run.select("pipeline_name", "created_at").first()
+        month = read_quality_log(spark, log_path).where(F.col("created_month") == this["created_at"][:7])
+        same = (F.col("pipeline_name") == this["pipeline_name"]) & (F.col("created_at") == this["created_at"])
+        rows = month.where(~same).drop("created_month").unionByName(run)
+    store_quality_rows(rows, log_path)
+    alerts = write_counted(quality.quality_failure_alerts(run), alert_path, "alert", fmt)
+    if alerts:
+        log.warning("quality run failed; see %s", alert_path)
+    return alerts
+
+
 def export_job(spark: SparkSession, tables: dict[str, str], export_root: str,
                fmt: str = "parquet", single_file: bool = False) -> dict[str, int]:
     """Write each table as a CSV folder ``<export_root>/<name>`` with a header.
@@ -156,6 +192,7 @@ def nightly_refresh(spark: SparkSession, lake, pipeline_name: str = DEFAULT_PIPE
         silver_refresh_job(spark, lake.bronze, lake.silver, clock, fmt)
     gold_refresh_job(spark, lake.silver, lake.gold_paths(), fmt)
     quality_refresh_job(spark, lake.bronze, lake.silver, lake.quality, pipeline_name, clock, fmt)
+    append_quality_run(spark, lake.quality, lake.quality_log, lake.alerts, fmt)
     export_job(spark, export_tables(lake), lake.exports, fmt, single_file_exports)
     return read_table(spark, lake.quality, fmt, schema=QUALITY_SCHEMA)
 

@@ -53,6 +53,15 @@ class Lake:
     def quality(self) -> str:
         return self.path("quality", "pipeline_metrics")
 
+    @property
+    def quality_log(self) -> str:
+        """Quality rows of all runs, while ``quality`` holds those of the latest."""
+        return self.path("quality", "run_log")
+
+    @property
+    def alerts(self) -> str:
+        return self.path("quality", "latest_alert")
+
     @property
     def exports(self) -> str:
         return self.path("exports")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartflow.functions.clock import utc_instant
 from cartflow.operators import quality
 from cartflow.plans import inputs, jobs
 from cartflow.plans.lake import fresh_lake
@@ -60,6 +61,18 @@ def quality_failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, path)
 
 
+def quality_history(spark: SparkSession, tables_dir: str, pipeline_name: str = "order_analytics",
+                    created_at: str = "2026-03-31 00:00:00") -> DataFrame:
+    """Check bronze, add the run to a copy of the quality log, and report all runs in it."""
+    lake = fresh_lake(spark, "quality_history")
+    bronze_path = input_path(tables_dir, "bronze_events")
+    jobs.store_quality_rows(inputs.quality_log(spark, tables_dir), lake.quality_log)
+    jobs.silver_refresh_job(spark, bronze_path, lake.silver)
+    jobs.quality_refresh_job(spark, bronze_path, lake.silver, lake.quality, pipeline_name, utc_instant(created_at))
+    jobs.append_quality_run(spark, lake.quality, lake.quality_log, lake.alerts)
+    return quality.quality_history(jobs.read_quality_log(spark, lake.quality_log))
+
+
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of each input table."""
     names = ["shop_orders", "order_lines", "order_messages", "bronze_events", "quality_log"]
@@ -126,3 +139,24 @@ UNION ALL SELECT 'order_lines', count(*)::BIGINT FROM order_lines
 UNION ALL SELECT 'order_messages', count(*)::BIGINT FROM order_messages
 UNION ALL SELECT 'bronze_events', count(*)::BIGINT FROM bronze_events
 UNION ALL SELECT 'quality_log', count(*)::BIGINT FROM quality_log"""
+
+QUALITY_HISTORY_SQL = f"""WITH {FIGURES_CTE_SQL},
+runs AS (
+  SELECT pipeline_name, created_at,
+         coalesce(max(metric_value) FILTER (WHERE metric_name = 'bronze_record_count'), 0) AS bronze_record_count,
+         coalesce(max(metric_value) FILTER (WHERE metric_name = 'silver_record_count'), 0) AS silver_record_count,
+         coalesce(max(metric_value) FILTER (WHERE metric_name = 'null_order_id_count'), 0)
+         + coalesce(max(metric_value) FILTER (WHERE metric_name = 'null_user_id_count'), 0)
+         + coalesce(max(metric_value) FILTER (WHERE metric_name = 'null_product_id_count'), 0) AS null_records,
+         CASE WHEN bool_or(quality_status = 'FAILED') THEN 'FAILED' ELSE 'SUCCESS' END AS quality_status
+  FROM quality_log WHERE NOT (pipeline_name = 'order_analytics' AND created_at = '2026-03-31 00:00:00')
+  GROUP BY 1, 2
+  UNION ALL
+  SELECT 'order_analytics', '2026-03-31 00:00:00', bronze_record_count, silver_record_count,
+         null_order_id_count + null_user_id_count + null_product_id_count,
+         CASE WHEN silver_record_count > 0 AND null_order_id_count = 0 THEN 'SUCCESS' ELSE 'FAILED' END FROM fig),
+rated AS (SELECT *, CASE WHEN bronze_record_count = 0 THEN 0.0::DOUBLE
+                         ELSE silver_record_count::DOUBLE / bronze_record_count END AS valid_rate FROM runs)
+SELECT pipeline_name, created_at, bronze_record_count, silver_record_count, null_records, valid_rate, quality_status,
+       valid_rate - lag(valid_rate) OVER (PARTITION BY pipeline_name ORDER BY created_at) AS valid_rate_change
+FROM rated"""

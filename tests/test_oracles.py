@@ -42,6 +42,7 @@ CASES = {
     "layer_reconciliation": (quality.layer_reconciliation, quality.LAYER_RECONCILIATION_SQL),
     "null_key_counts": (quality.null_key_counts, quality.NULL_KEY_COUNTS_SQL),
     "quality_status": (quality.quality_status, quality.QUALITY_STATUS_SQL),
+    "quality_history": (quality.quality_history, quality.QUALITY_HISTORY_SQL),
     "quality_lookup": (quality.quality_lookup, quality.QUALITY_LOOKUP_SQL),
     "null_records": (quality.null_records, quality.NULL_RECORDS_SQL),
     "quality_score": (quality.quality_score, quality.QUALITY_SCORE_SQL),
