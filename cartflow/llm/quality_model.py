@@ -24,7 +24,6 @@ SAMPLE_ROWS = 10_000
 BINS = 16
 #: From this score on a text counts as good.
 GOOD_SCORE = 0.7
-#: From this score on a text counts as good.
 
 FEATURES = ("log_words", "word_bytes", "repeat_share", "dup_line_share", "stutter_share", "bare_share",
             *(f"{c}_share" for c in CLASSES))
