@@ -31,7 +31,7 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="cartflow")
     p.add_argument("--format", default="parquet", help="table format of the lake")
     sub = p.add_subparsers(dest="job", required=True)
-    for name in ("nightly", "gold", "quality", "export", "validate"):
+    for name in ("nightly", "gold", "quality", "export", "validate", "dashboard"):
         s = sub.add_parser(name)
         s.add_argument("--lake", required=True, help="root folder of the lake tables")
         s.add_argument("--bronze", help="bronze table, if not <lake>/bronze_orders")
@@ -156,6 +156,8 @@ def main(argv: list[str] | None = None) -> None:
                                                          name, fmt=fmt)}
         elif args.job == "export":
             result = jobs.export_job(spark, jobs.export_tables(lake), lake.exports, fmt, args.single_file)
+        elif args.job == "dashboard":
+            result = [r.asDict() for r in jobs.dashboard_job(spark, lake, fmt).collect()]
         else:
             profile = jobs.validate_layers(spark, jobs.layer_paths(lake), fmt)
             result = [r.asDict() for r in profile.collect()]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from cartflow.config import FLAT_PRICE
 from cartflow.functions.ratios import safe_ratio
 from cartflow.functions.text import count_text, entity_label, money_text, percent_text
+from cartflow.operators.quality import quality_lookup
 
 
 def _sum0(col: str) -> Column:
@@ -210,3 +211,28 @@ def formatted_kpis(summary: DataFrame) -> DataFrame:
         percent_text(F.col("reorder_rate")).alias("reorder_rate_text"),
         percent_text(F.col("valid_rate")).alias("valid_rate_text"),
     )
+
+
+def dashboard(product: DataFrame, customer: DataFrame, hourly: DataFrame, quality: DataFrame) -> DataFrame:
+    """Every figure of the dashboard from the gold tables and the current quality rows.
+
+    One row per figure: (report, label, value, text), where only the headline
+    has text and no value. An empty gold table leaves out its series.
+    """
+    def rows(report: str, df: DataFrame, label: str, value: str) -> DataFrame:
+        return df.select(F.lit(report).alias("report"), F.col(label).cast("string").alias("label"),
+                         F.col(value).cast("double").alias("value"), F.lit(None).cast("string").alias("text"))
+
+    summary = executive_summary(hourly, customer, quality_lookup(quality))
+    overview = summary.select(*(F.col(c).cast("double").alias(c) for c in summary.columns))
+    headline = formatted_kpis(summary)
+    return reduce(DataFrame.unionByName, [
+        rows("overview", overview.unpivot([], overview.columns, "label", "value"), "label", "value"),
+        headline.unpivot([], headline.columns, "label", "text").select(
+            F.lit("headline").alias("report"), "label", F.lit(None).cast("double").alias("value"), "text"),
+        rows("hourly_volume", hourly, "order_hour_of_day", "total_products"),
+        rows("top_products", top_products(product, 25), "product_name", "total_product_events"),
+        rows("top_customers", top_customers(customer), "customer_name", "total_products"),
+        rows("reorder_mix", reorder_mix(hourly), "Type", "Count"),
+        rows("quality", quality, "metric_name", "metric_value"),
+    ])

@@ -8,19 +8,22 @@ count never scans or recomputes a table a second time.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from cartflow.config import DEFAULT_PIPELINE_NAME
-from cartflow.operators import cleaning, events, metrics, quality
+from cartflow.operators import cleaning, events, metrics, quality, reports
 from cartflow.schemas import (
-    BRONZE_SCHEMA, ORDER_LINES_SCHEMA, ORDERS_SCHEMA, QUALITY_SCHEMA, SILVER_SCHEMA,
+    BRONZE_SCHEMA, CUSTOMER_METRICS_SCHEMA, HOURLY_METRICS_SCHEMA, ORDER_LINES_SCHEMA, ORDERS_SCHEMA,
+    PRODUCT_METRICS_SCHEMA, QUALITY_SCHEMA, SILVER_SCHEMA,
 )
 from cartflow.sources.files import (
     csv_export, overwrite_table, path_exists, read_table,
 )
-from cartflow.sources.topic import publish_records
+from cartflow.sources.topic import publish_records, stream_topic
+from cartflow.streaming.ingest import drain, start_bronze_ingest
 
 log = logging.getLogger("cartflow")
 
@@ -300,3 +303,37 @@ def silver_merge_job(spark: SparkSession, silver_path: str, incoming_bronze: Dat
     rows = write_counted(read_table(spark, staging, fmt, schema=SILVER_SCHEMA), silver_path, "merged", fmt)
     _remove_own(spark, staging)
     return rows
+
+
+def dashboard_job(spark: SparkSession, lake, fmt: str = "parquet") -> DataFrame:
+    """The dashboard's figures from the lake's stored gold and quality tables; reads no other layer."""
+    gold = lake.gold_paths()
+    return reports.dashboard(
+        read_table(spark, gold["product_metrics"], fmt, schema=PRODUCT_METRICS_SCHEMA),
+        read_table(spark, gold["customer_metrics"], fmt, schema=CUSTOMER_METRICS_SCHEMA),
+        read_table(spark, gold["hourly_metrics"], fmt, schema=HOURLY_METRICS_SCHEMA),
+        read_table(spark, lake.quality, fmt, schema=QUALITY_SCHEMA))
+
+
+def first_full_run(spark: SparkSession, orders_path: str, lines_path: str, lake,
+                   input_fmt: str = "parquet") -> DataFrame:
+    """Fill an empty lake from the order exports: topic, bronze, silver, gold and quality.
+
+    Returns one row per stored stage: its rows, and the order lines that they
+    stand for.
+    """
+    replay_job(spark, orders_path, lines_path, lake.topic, input_fmt=input_fmt)
+    drain(start_bronze_ingest(stream_topic(spark, lake.topic), lake.bronze, lake.checkpoint("bronze_orders"),
+                              available_now=True))
+    silver_refresh_job(spark, lake.bronze, lake.silver)
+    gold_refresh_job(spark, lake.silver, lake.gold_paths())
+    quality_refresh_job(spark, lake.bronze, lake.silver, lake.quality)
+    gold_lines = {"product_metrics": "total_product_events", "customer_metrics": "total_products",
+                  "hourly_metrics": "total_products"}
+    stages = {"topic": lake.topic, "bronze": lake.bronze, "silver": lake.silver, **lake.gold_paths()}
+    return reduce(DataFrame.unionByName, [
+        read_table(spark, path).agg(
+            F.count("*").alias("row_count"),
+            F.coalesce(F.sum(gold_lines[stage]) if stage in gold_lines else F.count("*"), F.lit(0)).alias("line_count"))
+        .select(F.lit(stage).alias("stage"), "row_count", "line_count")
+        for stage, path in stages.items()])

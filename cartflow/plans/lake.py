@@ -24,6 +24,11 @@ class Lake:
     def bronze(self) -> str:
         return self.bronze_source or self.path("bronze_orders")
 
+    @property
+    def topic(self) -> str:
+        """Record folder that stands in for the event topic."""
+        return self.path("topic")
+
     @property
     def silver(self) -> str:
         return self.path("silver_orders")

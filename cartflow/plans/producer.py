@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cartflow.config import DEFAULT_REPLAY_LIMIT
-from cartflow.operators import events
+from cartflow.operators import baskets, events
 from cartflow.plans import inputs, jobs
 from cartflow.plans.lake import fresh_lake
 from cartflow.plans.silver import JOINED_EVENTS_SQL
@@ -58,3 +58,14 @@ LIMIT {DEFAULT_REPLAY_LIMIT}"""
 ORPHAN_ORDER_LINES_SQL = """SELECT order_id, count(*)::BIGINT AS lines FROM order_lines l
 WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = l.order_id)
 GROUP BY order_id"""
+
+
+def exports_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill an empty lake from the order exports; rows and order lines of each stored stage."""
+    return jobs.first_full_run(spark, input_path(tables_dir, "shop_orders"), input_path(tables_dir, "order_lines"),
+                               fresh_lake(spark, "exports_to_gold"))
+
+
+def reorder_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each test order holds each product that its customer bought before."""
+    return baskets.reorder_probabilities(inputs.orders(spark, tables_dir), inputs.lines(spark, tables_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartflow.operators import forecast, metrics, quality, reports
+from cartflow.operators import baskets, forecast, metrics, quality, reports
 from cartflow.plans import inputs
 from cartflow.plans.gold import half_up_sql
 from cartflow.plans.silver import SILVER_CTE_SQL
@@ -232,3 +232,20 @@ def demand_forecast_backtest(spark: SparkSession, tables_dir: str, holdout_days:
 def demand_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
     """Line forecast per product for the ``horizon`` days after the silver history."""
     return forecast.demand_forecast(inputs.silver(spark, tables_dir), horizon=horizon)
+
+
+def bought_together(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For every product the ``k`` products most often bought in the same order."""
+    return baskets.bought_together(inputs.silver(spark, tables_dir), k)
+
+
+BOUGHT_TOGETHER_SQL = f"""WITH {SILVER_CTE_SQL},
+i AS (SELECT DISTINCT order_id, product_id FROM silver),
+n AS (SELECT product_id, count(*) AS orders FROM i GROUP BY 1),
+p AS (SELECT a.product_id, b.product_id AS companion_id, count(*)::BIGINT AS orders_together
+      FROM i a JOIN i b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY orders_together DESC, companion_id) AS rank FROM p)
+SELECT r.product_id, r.rank::INT AS rank, r.companion_id, r.orders_together,
+       r.orders_together / a.orders AS confidence,
+       (r.orders_together / a.orders) / (b.orders / (SELECT count(DISTINCT order_id) FROM i)) AS lift
+FROM r JOIN n a ON a.product_id = r.product_id JOIN n b ON b.product_id = r.companion_id WHERE r.rank <= 10"""

@@ -17,23 +17,23 @@ from pyspark.sql import types as T
 
 from cartflow.operators import metrics
 from cartflow.operators.anomaly import flag_unusual_minutes
+from cartflow.operators import topic_health as health
 from cartflow.plans.lake import fresh_lake
-from cartflow.schemas import BRONZE_SCHEMA
-from cartflow.sources.files import is_folder, path_exists, read_input, read_table
+from cartflow.schemas import BRONZE_SCHEMA, MESSAGE_SCHEMA, RECORD_LOG_SCHEMA
+from cartflow.sources.files import input_path, is_folder, path_exists, read_input, read_table
 from cartflow.sources.topic import stream_topic
 from cartflow.streaming import monitor, silver
 from cartflow.streaming.ingest import drain, start_bronze_ingest
 from cartflow.streaming.sinks import read_latest
 
-TOPIC_FILES = "order_messages.parquet"
 
-
-def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The record table of the input folder as a stream, be it one file or a folder of part files."""
-    path = f"{tables_dir}/{TOPIC_FILES}"
+def topic_stream(spark: SparkSession, tables_dir: str, name: str = "order_messages",
+                 schema: T.StructType = MESSAGE_SCHEMA) -> DataFrame:
+    """A record table of the input folder as a stream, be it one file or a folder of part files."""
+    path = input_path(tables_dir, name)
     if is_folder(spark, path):
-        return stream_topic(spark, path)
-    return stream_topic(spark, tables_dir, pathGlobFilter=TOPIC_FILES)
+        return stream_topic(spark, path, schema=schema)
+    return stream_topic(spark, tables_dir, schema=schema, pathGlobFilter=f"{name}.parquet")
 
 
 def bronze_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,6 +136,39 @@ def order_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, flags)
 
 
+def topic_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, missing offsets, late records and the longest silence of each topic partition.
+
+    The monitoring log is streamed into a table, each record once, and judged
+    as a whole: a late record can belong before any that came earlier.
+    """
+    lake = fresh_lake(spark, "topic_health")
+    log = lake.path("live", "record_log")
+    drain(topic_stream(spark, tables_dir, "record_log", RECORD_LOG_SCHEMA).writeStream.format("parquet")
+          .option("checkpointLocation", lake.checkpoint("record_log")).trigger(availableNow=True).start(log))
+    if not path_exists(spark, log):
+        return health.topic_health(spark.createDataFrame([], RECORD_LOG_SCHEMA))
+    return health.topic_health(read_table(spark, log, schema=RECORD_LOG_SCHEMA))
+
+
+TOPIC_HEALTH_SQL = """WITH r AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest,
+         lead("timestamp") OVER (PARTITION BY "partition" ORDER BY "timestamp") AS next
+  FROM record_log),
+g AS (SELECT *, epoch_us(latest) - epoch_us("timestamp") AS late,
+             coalesce(epoch_us(next) - epoch_us("timestamp"), 0) AS gap FROM r)
+SELECT "partition", count(*)::BIGINT AS records, sum(value_bytes)::BIGINT AS value_bytes,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       (max("offset") - min("offset") + 1 - count(*))::BIGINT AS missing_offsets,
+       count(*) FILTER (WHERE late > 0)::BIGINT AS late_records,
+       greatest(coalesce(max(late), 0), 0) / 1e6 AS max_lateness_seconds,
+       max(gap) / 1e6 AS longest_silence_seconds,
+       (SELECT min(o."timestamp") FROM g o WHERE o."partition" = g."partition"
+          AND o.gap = (SELECT max(gap) FROM g m WHERE m."partition" = g."partition")) AS silence_start
+FROM g GROUP BY g."partition"
+"""
+
 MESSAGE_RATE_PER_MINUTE_SQL = """SELECT date_trunc('minute', "timestamp") AS window_start,
        count(*)::BIGINT AS records, coalesce(sum(coalesce(octet_length(value), 0)), 0)::BIGINT AS value_bytes
 FROM order_messages GROUP BY 1"""

@@ -78,6 +78,14 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
+#: What monitoring keeps of each topic record.
+RECORD_LOG_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("value_bytes", T.IntegerType()),
+])
+
 QUALITY_SCHEMA = T.StructType(
     [
         T.StructField("metric_name", T.StringType()),

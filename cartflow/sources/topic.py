@@ -11,6 +11,7 @@ inside a folder shared with other tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
 from cartflow.schemas import MESSAGE_SCHEMA
 
@@ -38,11 +39,12 @@ def read_topic(spark: SparkSession, path: str | None = None, fmt: str = "parquet
 
 
 def stream_topic(spark: SparkSession, path: str | None = None, fmt: str = "parquet",
-                 max_files_per_trigger: int | None = None, **options: str) -> DataFrame:
+                 max_files_per_trigger: int | None = None, schema: T.StructType = MESSAGE_SCHEMA,
+                 **options: str) -> DataFrame:
     """The topic as a streaming DataFrame, from its earliest records."""
     reader = spark.readStream.format(fmt).options(**options)
     if fmt != "kafka":
-        reader = reader.schema(MESSAGE_SCHEMA)
+        reader = reader.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path) if path else reader.load()

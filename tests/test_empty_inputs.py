@@ -11,12 +11,12 @@ ONE_ROW = {
     "approx_unique_customers", "layer_reconciliation", "null_key_counts", "quality_status",
     "quality_lookup", "null_records", "quality_score", "kpi_totals", "unique_customers",
     "revenue_and_order_value", "overall_reorder_rate", "product_flow_rates", "executive_summary",
-    "formatted_kpis", "stream_quality_counts",
+    "formatted_kpis", "stream_quality_counts", "quality_history",
 }
 FIXED = {
     "gold_refresh": 3, "gold_reconciliation": 3, "table_row_counts": 5, "reorder_mix": 2,
     "layer_validation_report": 5, "gold_csv_export": 4, "nightly_refresh": 6, "quality_refresh": 6,
-    "layer_schema": 39,
+    "layer_schema": 39, "exports_to_gold": 6,
 }
 QUERIES = named_queries()
 
