@@ -26,11 +26,13 @@ def bought_together(silver: DataFrame, k: int = 10) -> DataFrame:
     items = silver.select("order_id", "product_id").distinct()
     sizes = items.groupBy("order_id").agg(F.ceil(F.count("*") / BASKET_SLICE).cast("int").alias("slices"))
     sliced = items.join(sizes, "order_id")
-    one = sliced.select("order_id", F.col("product_id").alias("low"),
-                        F.pmod(F.hash("product_id"), "slices").alias("slice"))
-    other = sliced.select("order_id", F.col("product_id").alias("high"),
-                          F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
-    pairs = (one.join(other, ["order_id", "slice"]).where("low < high")
+    one = sliced.select(F.struct("order_id", F.pmod(F.hash("product_id"), "slices").alias("number")).alias("slice"),
+                        F.col("product_id").alias("low"))
+    other = (sliced.select("order_id", F.col("product_id").alias("high"),
+                           F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("number"))
+             .select(F.struct("order_id", "number").alias("slice"), "high"))
+    # One key for both, or the slices of an order would stay in one task.
+    pairs = (one.join(other, "slice").where("low < high")
              .groupBy("low", "high").agg(F.count("*").alias("orders_together")))
     both = pairs.select(
         F.explode(F.array(F.struct(F.col("low").alias("product_id"), F.col("high").alias("companion_id")),

@@ -19,13 +19,14 @@ def lateness(records: DataFrame) -> DataFrame:
     so a busy partition is ordered in many tasks.
     """
     placed = records.select("partition", "offset", F.unix_micros("timestamp").alias("at"),
-                            F.floor(F.col("offset") / BLOCK_OFFSETS).alias("block"))
-    earlier = Window.partitionBy("partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (placed.groupBy("partition", "block").agg(F.max("at").alias("latest"))
-              .select("partition", "block", F.max("latest").over(earlier).alias("before")))
-    inside = Window.partitionBy("partition", "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+                            # One key for both, or blocks dealt by partition would stay together.
+                            F.struct("partition", F.floor(F.col("offset") / BLOCK_OFFSETS).alias("number")).alias("block"))
+    earlier = Window.partitionBy("block.partition").orderBy("block.number").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (placed.groupBy("block").agg(F.max("at").alias("latest"))
+              .select("block", F.max("latest").over(earlier).alias("before")))
+    inside = Window.partitionBy("block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     late_by = F.greatest(F.max("at").over(inside), "before") - F.col("at")
-    return (placed.join(blocks, ["partition", "block"]).select("partition", late_by.alias("late_by"))
+    return (placed.join(blocks, "block").select("partition", late_by.alias("late_by"))
             .groupBy("partition").agg(
                 F.count_if(F.col("late_by") > 0).alias("late_records"),
                 (F.greatest(F.coalesce(F.max("late_by"), F.lit(0)), F.lit(0)) / _MICROS).alias("max_lateness_seconds")))
