@@ -86,16 +86,17 @@ def source_plan(docs: DataFrame, budget: int | None = None, evenness: float = EV
             .select("source", F.col("tokens").alias("source_tokens"), "weight", "passes", "whole_passes", "rest"))
     placed = (sized.join(plan.select("source", "whole_passes", "rest"), "source")
               .withColumn("place", _place(F.col("whole_passes")))
-              .withColumn("slot", F.floor(F.col("place") * SLOTS)))
-    slots = placed.groupBy("source", "slot").agg(F.sum("tokens").alias("in_slot"))
-    before = slots.select("source", "slot", (F.sum("in_slot").over(
-        Window.partitionBy("source").orderBy("slot")) - F.col("in_slot")).alias("before"), "in_slot")
-    inside = Window.partitionBy("source", "slot").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    last = (placed.join(before, ["source", "slot"])
+              # One key for both, or rows already dealt by source would stay together.
+              .withColumn("slot", F.struct("source", F.floor(F.col("place") * SLOTS).alias("number"))))
+    slots = placed.groupBy("slot").agg(F.sum("tokens").alias("in_slot"))
+    before = slots.select("slot", (F.sum("in_slot").over(
+        Window.partitionBy("slot.source").orderBy("slot.number")) - F.col("in_slot")).alias("before"), "in_slot")
+    inside = Window.partitionBy("slot").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    last = (placed.join(before, "slot")
             .where((F.col("before") <= F.col("rest")) & (F.col("before") + F.col("in_slot") > F.col("rest")))
             .withColumn("used", F.col("before") + F.sum("tokens").over(inside))
             .groupBy("source").agg(F.max(F.when(F.col("used") <= F.col("rest"), F.col("place"))).alias("inside"),
-                                   F.min(F.col("slot") / SLOTS).alias("slot_start")))
+                                   F.min(F.col("slot.number") / SLOTS).alias("slot_start")))
     return (plan.join(last, "source", "left")
             .select("source", F.col("source_tokens").alias("tokens"), "weight", "passes", "whole_passes",
                     F.coalesce("inside", "slot_start", F.lit(0.0)).alias("last_place")))
