@@ -25,6 +25,8 @@ EVENNESS = 0.95
 MAX_PASSES = 4.0
 
 SLOTS = 4096
+#: Parts that the documents of each source are dealt into when they meet its plan.
+SHARDS = 64
 _SECTIONS = 32
 
 
@@ -111,9 +113,12 @@ def mix_sources(docs: DataFrame, budget: int | None = None, evenness: float = EV
     do not appear. Input columns called pass or position are replaced.
     """
     plan = source_plan(docs, budget, evenness, max_passes, text).select(
-        F.col("source").alias("_source"), "passes", "whole_passes", "last_place")
+        "passes", "whole_passes", "last_place", F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1))).alias("_shard"),
+        F.col("source").alias("_source")).withColumn("_part", F.struct("_source", "_shard")).drop("_source", "_shard")
     columns = [c for c in docs.columns if c not in ("pass", "position")]
-    rows = docs.select(*columns).join(plan, F.coalesce(docs["source"], F.lit("")) == F.col("_source"))
+    part = F.struct(F.coalesce("source", F.lit("")).alias("_source"),
+                    F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).cast("int").alias("_shard"))
+    rows = docs.select(*columns, part.alias("_own")).join(plan, F.col("_own") == F.col("_part"))
     partial = (_place(F.col("whole_passes")) <= F.col("last_place")) & (F.col("last_place") > 0)
     taken = (F.col("whole_passes") + partial.cast("long")).alias("taken")
     return (rows.select(*columns, "passes", taken).where("taken > 0")
