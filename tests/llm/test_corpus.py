@@ -119,6 +119,40 @@ def test_no_pair_of_similar_texts_is_split(spark):
             assert (found[i] == found[j]) == bool(alike), (i, j)
 
 
+@pytest.mark.parametrize("place", [0, 20, 39])
+def test_copies_that_only_their_original_links_share_its_class(spark, place):
+    words = [f"w{i}" for i in range(400)]
+    texts = []
+    for copy in range(40):
+        own = list(words)
+        for edit in range(6):
+            own[(copy * 7 + edit * 61) % 390 + 5] = f"edit{copy}x{edit}"
+        texts.append(" ".join(own))
+    texts[place] = " ".join(words)
+    sets = [shingles(t) for t in texts]
+    like = lambda a, b: len(a & b) / len(a | b)
+    assert min(like(s, sets[place]) for s in sets) >= 0.8
+    assert sum(like(a, b) < 0.8 for a in sets for b in sets) > len(sets) ** 2 / 2
+    rows = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["class_id"] for r in rows} == {0}
+
+
+def test_near_copies_in_a_large_family_are_linked(spark):
+    passage, texts = prose(1, 150).split(), []
+    for i in range(150):
+        own = passage + [f"own{i}x{k}" for k in range(100)]
+        texts += [" ".join(own), " ".join(own[:200] + [f"edit{i}"] + own[201:230] + [f"more{i}"] + own[231:])]
+    rows = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in rows} == {i: i - i % 2 for i in range(300)}
+
+
+def test_common_shingles_are_counted_over_all_slices(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "slices", lambda column: slices(column, 1))
+    texts = [("a b c d e " + " ".join(f"t{i}x{k}" for k in range(20)),) for i in range(30)]
+    weights = near_duplicates.common_shingles(spark.createDataFrame(texts, "text string"))
+    assert len(weights.common) == 1 and weights.factors[0] == 0.5
+
+
 def test_fingerprints_estimate_shared_shingles(spark):
     base = prose(3, 600).split()
     pairs = [(i, " ".join(base), " ".join(base[: 600 - 60 * i] + prose(70 + i, 60 * i + 1).split())) for i in range(10)]
