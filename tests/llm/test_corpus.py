@@ -249,6 +249,14 @@ def test_empty_tables_give_empty_results(spark):
     assert all(r.count() == 0 for r in results)
 
 
+def test_mixed_documents_are_stored_in_training_order(spark):
+    import corpus_pipeline
+    rows = [(i, prose(i, 50), "big" if i % 10 else "small") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    want = source_mix.mix_sources(docs).orderBy("position").select("doc_id").collect()
+    assert corpus_pipeline.mix(spark, docs, "").select("doc_id").collect() == want
+
+
 def test_pipeline_stages_take_odd_rows(spark, odd):
     import corpus_pipeline
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
