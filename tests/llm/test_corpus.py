@@ -257,6 +257,14 @@ def test_mixed_documents_are_stored_in_training_order(spark):
     assert corpus_pipeline.mix(spark, docs, "").select("doc_id").collect() == want
 
 
+def test_one_row_of_each_class_stays_whatever_its_doc_id(spark):
+    import corpus_pipeline
+    a, b, c = prose(1, 90), prose(2, 90), prose(3, 90)
+    rows = [(None, a), (None, b), (5, c), (5, c), (5, a), (6, c)]
+    kept = corpus_pipeline.keep_distinct(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r["text"] for r in kept) == sorted([a, b, c])
+
+
 def test_pipeline_stages_take_odd_rows(spark, odd):
     import corpus_pipeline
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
