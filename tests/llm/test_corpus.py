@@ -193,7 +193,9 @@ def test_sources_fill_their_part_of_the_budget(spark):
     assert all(r["m"] <= 1.02 for r in sums.values())
 
 
-def test_documents_are_counted_across_files(spark, tmp_path):
+@pytest.mark.parametrize("block", [16, token_counts.BLOCK_BYTES])
+def test_documents_are_counted_across_files_and_blocks(spark, tmp_path, monkeypatch, block):
+    monkeypatch.setattr(token_counts, "BLOCK_BYTES", block)
     stream = np.random.default_rng(1).integers(0, 9, 400).astype("<u2")
     cuts = sorted(np.random.default_rng(2).integers(0, 400, 60))
     for i, piece in enumerate(np.split(stream, cuts)):
