@@ -31,8 +31,8 @@ MAX_WORD_DISTANCE = 0.42
 
 #: A word is common if it makes up this share of its language; counts may miss a tenth of that.
 COMMON_SHARE = 0.002
-#: Languages with a smaller share of all words get no reference of their own.
-LANGUAGE_SHARE = 0.01
+#: Languages with fewer words have no reference, and their texts are not judged by distance.
+MIN_LANGUAGE_WORDS = 10_000
 
 CLASSES = ("lower", "upper", "digit", "space", "stop", "symbol", "other", "beyond_ascii")
 _CLASS = np.full(256, CLASSES.index("other"), np.int8)
@@ -138,8 +138,8 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
     """Class shares, common-word hashes and their shares, by language, over all of ``docs``.
 
     Every batch of documents reports its words above a tenth of the common
-    share, so a common word's count is short by at most that tenth. At most
-    1 / LANGUAGE_SHARE languages of 1 / COMMON_SHARE words each are returned.
+    share, so a common word's count is short by at most that tenth. Each
+    language of ``MIN_LANGUAGE_WORDS`` has at most 1 / COMMON_SHARE words here.
     Rows without a language or text add nothing.
     """
     shared_root(docs.sparkSession)
@@ -148,8 +148,7 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
     sums = tallies.groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
     every = tallies.where("kind = 'all'")
     large = (every.groupBy("lang").agg(F.sum("n").alias("words"))
-             .crossJoin(every.agg(F.sum("n").alias("of_all")))
-             .where(F.col("words") >= LANGUAGE_SHARE * F.col("of_all")).drop("of_all"))
+             .where(F.col("words") >= MIN_LANGUAGE_WORDS))
     rows = (sums.join(large, "lang")
             .where((F.col("kind") == "class")
                    | ((F.col("kind") == "word") & (F.col("n") >= COMMON_SHARE * F.col("words"))))
@@ -202,7 +201,8 @@ def judge_quality(docs: DataFrame, references: dict[str, tuple] | None = None, t
 
     References come from ``docs`` itself unless given. A null or empty text has
     no words and is rejected, as is every text of under ``MIN_WORDS`` words.
-    An empty table gives an empty result. Input columns that bear the name of
+    Distances do not count against a text whose language has no reference; one
+    of unknown language is held to the nearest. An empty table gives an empty result. Input columns that bear the name of
     an added column are replaced.
     """
     references = language_references(docs, text, lang) if references is None else references
@@ -211,4 +211,6 @@ def judge_quality(docs: DataFrame, references: dict[str, tuple] | None = None, t
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     usual = (F.col("class_distance") <= MAX_CLASS_DISTANCE) & (F.col("word_distance") <= MAX_WORD_DISTANCE)
+    if lang in docs.columns:
+        usual = usual | ~F.coalesce(F.col(lang).isin(list(references)), F.lit(True))
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & usual)

@@ -87,6 +87,13 @@ def test_texts_of_unusual_characters_or_words_are_rejected(spark):
     assert {r["doc_id"] for r in judged.where("kept").collect()} == {i for i, _, _ in good}
 
 
+def test_clean_texts_of_rare_languages_are_kept(spark):
+    rows = [(i, prose(7, 8000), "en") for i in range(200)]
+    rows += [(1000 + i, prose(8, 400), "rare") for i in range(30)] + [(2000, prose(9, 400), "rarest")]
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert judged.where("not kept").count() == 0
+
+
 def test_quality_is_learnt_from_good_examples(spark, docs):
     labels = queries.table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "labels")
     model = queries.quality_model_of(docs, labels)
