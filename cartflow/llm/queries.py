@@ -7,11 +7,15 @@ that a query names besides.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartflow.llm import bpe, language_id, language_model, near_duplicates, quality_model, quality_rules, source_mix
+from cartflow.llm import (
+    bpe, language_id, language_model, license_scan, near_duplicates, quality_model, quality_rules, source_mix, vector_codes,
+)
+from cartflow.session import run_dir
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -85,3 +89,37 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = language_model.score_texts(docs, words, language_model.train(training, counts))
     return scored.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known",
                          F.lit(counts.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document names: places of plain phrases, and labels by all signatures."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    starts = F.transform("phrases", lambda p: p["start"])
+    return license_scan.scan_licenses(docs).select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
+        "notices")
+
+
+#: Labels whose error totals are sent to every task; more than these are joined by a shuffle.
+BROADCAST_LABELS = 100_000
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code and error of every usable vector, with the error of its label's vectors together."""
+    vectors = table(spark, tables_dir, "embeddings")
+    books = vector_codes.fit_codebooks(vectors)
+    schema = "vec_id long, code string, error long, label_error long, codebooks_sha256 string"
+    if books is None:
+        return spark.createDataFrame([], schema)
+    coded = vector_codes.encode_vectors(vectors.select("vec_id", "label", "embedding"), books)
+    stored = f"{run_dir(spark, 'vector-codes')}/codes"
+    coded.select("vec_id", "label", "code", "error").write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    totals = rows.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    if totals.count() <= BROADCAST_LABELS:
+        totals = F.broadcast(totals)
+    digest = hashlib.sha256(books.text().encode()).hexdigest()
+    return rows.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
