@@ -32,5 +32,5 @@ DEFAULT_REPLAY_LIMIT = 100_000
 # Processing-time trigger of the bronze ingestion stream.
 BRONZE_TRIGGER = "10 seconds"
 
-# Export folder names of the tables the export job writes.
-EXPORT_NAMES = ["product_metrics", "customer_metrics", "hourly_metrics", "pipeline_quality_metrics"]
+# Folders of order ids in a silver table that is kept up to date in place.
+SILVER_BUCKETS = 16

@@ -76,20 +76,24 @@ def survivor_order(df: DataFrame) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in names]
 
 
-def dedup_order_lines(df: DataFrame) -> DataFrame:
+def dedup_order_lines(df: DataFrame, key: list[str] = LINE_KEY) -> DataFrame:
     """One row per order line key, the survivor fixed by ``SURVIVOR_ORDER``.
 
     Null key parts group together. ``row_number() == 1`` over the key plans
     as a partial ``WindowGroupLimit`` before the shuffle, so each task already
     keeps one row per key and a hot key is cut down before it is exchanged.
     """
-    return window_first(df, LINE_KEY, survivor_order(df))
+    return window_first(df, key, survivor_order(df))
 
 
 def silver_orders(bronze: DataFrame, clock: Column | None = None) -> DataFrame:
     """The silver table: rule-passing bronze rows, one per order line, stamped."""
-    kept = dedup_order_lines(bronze.where(silver_rule()))
-    return kept.withColumn("silver_processed_timestamp", run_clock(clock))
+    return stamped(silver_set(bronze), clock)
+
+
+def stamped(silver: DataFrame, clock: Column | None = None) -> DataFrame:
+    """Silver rows with the time of their processing."""
+    return silver.withColumn("silver_processed_timestamp", run_clock(clock))
 
 
 def silver_set(bronze: DataFrame) -> DataFrame:
@@ -143,19 +147,21 @@ def merge_into_silver(silver: DataFrame, incoming_bronze: DataFrame,
     candidates = (
         incoming_bronze.where(silver_rule())
         .withColumn("silver_processed_timestamp", stamp)
-        .withColumn("_incoming", F.lit(True))
     )
     touched = candidates.select(*LINE_KEY).distinct().withColumn("_touched", F.lit(True))
-    tagged = silver.join(touched, LINE_KEY, "left").withColumn("_incoming", F.lit(False))
-    untouched = tagged.where(F.col("_touched").isNull()).drop("_touched", "_incoming")
+    tagged = silver.join(touched, LINE_KEY, "left")
+    untouched = tagged.where(F.col("_touched").isNull()).drop("_touched")
     contested = tagged.where(F.col("_touched").isNotNull()).drop("_touched")
-    resolved = window_first(
-        contested.unionByName(candidates), LINE_KEY,
-        survivor_order(silver) + [F.col("_incoming").asc()],
-    ).drop("_incoming")
+    resolved = best_of_lines(contested, candidates)
     return untouched.unionByName(resolved).select(*silver.columns)
 
 
+def best_of_lines(stored: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The surviving row of each line of two silver tables; of equal rows the stored one."""
+    both = stored.withColumn("_incoming", F.lit(False)).unionByName(candidates.withColumn("_incoming", F.lit(True)))
+    return window_first(both, LINE_KEY, survivor_order(stored) + [F.col("_incoming").asc()]).drop("_incoming")
+
+
 def survivor_key_sql(alias: str, with_ingestion: bool = True) -> str:
     """SQL struct that orders rows of one line by the survivor rule.
 

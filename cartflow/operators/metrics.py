@@ -30,7 +30,12 @@ def product_metrics(silver: DataFrame) -> DataFrame:
         _reorders().alias("total_reorders"),
         _lines().alias("total_product_events"),
     )
-    return agg.withColumn(
+    return with_product_rates(agg)
+
+
+def with_product_rates(counts: DataFrame) -> DataFrame:
+    """The product table from its counts."""
+    return counts.withColumn(
         "reorder_rate", rounded_ratio(F.col("total_reorders"), F.col("total_product_events"), 4)
     )
 
@@ -42,7 +47,12 @@ def customer_metrics(silver: DataFrame) -> DataFrame:
         _lines().alias("total_products"),
         _reorders().alias("total_reorders"),
     )
-    return agg.select(
+    return with_customer_rates(agg)
+
+
+def with_customer_rates(counts: DataFrame) -> DataFrame:
+    """The customer table from its counts."""
+    return counts.select(
         "user_id", "total_orders", "total_products", "total_reorders",
         rounded_ratio(F.col("total_products"), F.col("total_orders"), 2).alias("avg_cart_size"),
         rounded_ratio(F.col("total_reorders"), F.col("total_products"), 4).alias("reorder_rate"),
@@ -61,7 +71,12 @@ def hourly_metrics(silver: DataFrame) -> DataFrame:
         _reorders().alias("total_reorders"),
         F.count_distinct("user_id").alias("unique_users"),
     )
-    return agg.withColumn(
+    return with_hourly_rates(agg)
+
+
+def with_hourly_rates(counts: DataFrame) -> DataFrame:
+    """The hourly table from its counts."""
+    return counts.withColumn(
         "reorder_rate", rounded_ratio(F.col("total_reorders"), F.col("total_products"), 4)
     )
 

@@ -13,8 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from cartflow.config import DEFAULT_PIPELINE_NAME
+from cartflow.config import DEFAULT_PIPELINE_NAME, SILVER_BUCKETS
 from cartflow.operators import cleaning, events, metrics, quality, reports
+from cartflow.plans import incremental
 from cartflow.schemas import (
     BRONZE_SCHEMA, CUSTOMER_METRICS_SCHEMA, HOURLY_METRICS_SCHEMA, ORDER_LINES_SCHEMA, ORDERS_SCHEMA,
     PRODUCT_METRICS_SCHEMA, QUALITY_SCHEMA, SILVER_SCHEMA,
@@ -51,28 +52,62 @@ def silver_refresh_job(spark: SparkSession, bronze_path: str, silver_path: str,
 
 
 def silver_incremental_job(spark: SparkSession, bronze_path: str, silver_path: str,
-                           clock: Column | None = None, fmt: str = "parquet") -> int:
-    """Bring silver up to date with what was appended to bronze since the last run.
+                           clock: Column | None = None, fmt: str = "parquet",
+                           gold_paths: dict[str, str] | None = None, report_path: str | None = None,
+                           order_buckets: int = SILVER_BUCKETS) -> int:
+    """Bring silver, and gold if asked, up to date with what was appended to bronze since the last run.
 
     Bronze is read as a stream whose checkpoint beside silver
     (``<silver>.merged``) remembers the files already merged, so late rows
-    count whatever their ingestion time. A run that stops midway merges its
-    files again, which changes nothing. The first run merges all of bronze;
-    without a silver table it builds one. Returns silver rows.
+    count whatever their ingestion time. Merging files again changes nothing.
+    The first run, and one after a run that stopped midway, builds silver (in
+    ``order_buckets`` folders) and gold from all of bronze; later ones rewrite
+    only what changed. The gold rows that changed are stored at
+    ``report_path``. Returns silver rows.
     """
+    mark = incremental.UpdateMark(spark, silver_path)
+
+    def rebuild() -> None:
+        mark.set(True)
+        bronze = read_table(spark, bronze_path, fmt, schema=BRONZE_SCHEMA)
+        incremental.write_bucketed_silver(bronze, silver_path, order_buckets, clock)
+        if gold_paths:
+            gold_refresh_job(spark, silver_path, gold_paths, fmt)
+        mark.set(False)
+
+    def in_place() -> bool:
+        paths = [silver_path, *(gold_paths or {}).values()]
+        return (all(path_exists(spark, p) for p in paths) and not mark.is_set()
+                and incremental.bucket_column(read_table(spark, silver_path)) is not None)
+
     def merge(batch: DataFrame, _: int) -> None:
-        if path_exists(spark, silver_path):
+        if fmt == "delta" and path_exists(spark, silver_path):
             silver_merge_job(spark, silver_path, batch, clock, fmt)
-        else:
+        elif fmt == "delta":
             write_counted(cleaning.silver_orders(batch, clock), silver_path, "silver", fmt)
-
+        elif not in_place():
+            rebuild()
+        else:
+            mark.set(True)
+            change = incremental.merge_changes(spark, silver_path, batch, clock)
+            if change and gold_paths:
+                incremental.update_gold(spark, silver_path, gold_paths, *change, report_path or f"{silver_path}.gold_changes")
+            mark.set(False)
+
+    if fmt != "delta" and mark.is_set():
+        rebuild()
     reader = spark.readStream.format(fmt)
     bronze = (reader if fmt == "delta" else reader.schema(BRONZE_SCHEMA)).load(bronze_path)
     (bronze.select(*BRONZE_SCHEMA.fieldNames()).writeStream.foreachBatch(merge)
      .option("checkpointLocation", f"{silver_path.rstrip('/')}.merged")
      .trigger(availableNow=True).start().awaitTermination())
-    if not path_exists(spark, silver_path):
-        return silver_refresh_job(spark, bronze_path, silver_path, clock, fmt)
+    if fmt == "delta":
+        if not path_exists(spark, silver_path):
+            silver_refresh_job(spark, bronze_path, silver_path, clock, fmt)
+        if gold_paths:
+            gold_refresh_job(spark, silver_path, gold_paths, fmt)
+    elif not in_place():
+        rebuild()
     return read_table(spark, silver_path, fmt).count()
 
 
@@ -186,14 +221,14 @@ def nightly_refresh(spark: SparkSession, lake, pipeline_name: str = DEFAULT_PIPE
     """Silver, gold, quality and export in order over the lake's bronze table.
 
     Each step reads what the step before wrote. With ``incremental`` silver
-    merges only the bronze rows appended since the last run instead of being
-    rebuilt. Returns the quality rows the run wrote, as stored.
+    and gold take in only the bronze rows appended since the last run instead
+    of being rebuilt. Returns the quality rows the run wrote, as stored.
     """
     if incremental:
-        silver_incremental_job(spark, lake.bronze, lake.silver, clock, fmt)
+        silver_incremental_job(spark, lake.bronze, lake.silver, clock, fmt, lake.gold_paths(), lake.gold_changes)
     else:
         silver_refresh_job(spark, lake.bronze, lake.silver, clock, fmt)
-    gold_refresh_job(spark, lake.silver, lake.gold_paths(), fmt)
+        gold_refresh_job(spark, lake.silver, lake.gold_paths(), fmt)
     quality_refresh_job(spark, lake.bronze, lake.silver, lake.quality, pipeline_name, clock, fmt)
     append_quality_run(spark, lake.quality, lake.quality_log, lake.alerts, fmt)
     export_job(spark, export_tables(lake), lake.exports, fmt, single_file_exports)
@@ -279,7 +314,8 @@ def silver_merge_job(spark: SparkSession, silver_path: str, incoming_bronze: Dat
                      clock: Column | None = None, fmt: str = "parquet") -> int:
     """Merge late bronze rows into the stored silver table at ``silver_path``.
 
-    The merged table is written next to silver first, because a Parquet
+    Silver that lies in order buckets has only the changed ones rewritten.
+    Otherwise the merged table is written next to silver first, because a Parquet
     folder cannot be overwritten while it is read; it then replaces the
     stored table and the staging copy is removed. If an earlier run stopped
     while replacing silver (a complete staging copy, a silver folder without
@@ -294,6 +330,9 @@ def silver_merge_job(spark: SparkSession, silver_path: str, incoming_bronze: Dat
         cleaning.merge_candidates(incoming_bronze, clock).createOrReplaceTempView(view)
         spark.sql(cleaning.merge_statement(f"delta.`{silver_path}`", view))
         return read_table(spark, silver_path, fmt).count()
+    if path_exists(spark, silver_path) and incremental.bucket_column(read_table(spark, silver_path)):
+        incremental.merge_changes(spark, silver_path, incoming_bronze, clock)
+        return read_table(spark, silver_path).count()
     staging = f"{silver_path.rstrip('/')}.merging"
     if fmt == "parquet" and path_exists(spark, f"{staging}/_SUCCESS") \
             and not path_exists(spark, f"{silver_path}/_SUCCESS"):

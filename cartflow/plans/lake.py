@@ -54,6 +54,11 @@ class Lake:
     def hourly_metrics(self) -> str:
         return self.path("gold", "hourly_metrics")
 
+    @property
+    def gold_changes(self) -> str:
+        """The gold rows that the latest incremental run changed."""
+        return self.path("gold", "latest_changes")
+
     @property
     def quality(self) -> str:
         return self.path("quality", "pipeline_metrics")
