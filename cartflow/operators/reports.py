@@ -159,31 +159,62 @@ def entity_labels(product: DataFrame, customer: DataFrame) -> DataFrame:
     return products.unionByName(customers)
 
 
+def headline_counts(hourly: DataFrame, customer: DataFrame) -> DataFrame:
+    """One row of totals, distinct customers and the busiest hour, from gold tables."""
+    peak = hourly.agg(_busiest_hour().alias("peak_hour"))
+    return kpi_totals(hourly).crossJoin(unique_customers(customer)).crossJoin(peak)
+
+
+def headline_counts_of_lines(silver: DataFrame) -> DataFrame:
+    """The same row and ``silver_record_count`` straight from order lines, in one pass over them.
+
+    Grouping sets count the lines of each order and hour and, beside them, those
+    of each customer; both become at most 25 rows before they become one.
+    """
+    lines, reorders = F.count(F.lit(1)).alias("lines"), F.sum(F.col("reordered").cast("long")).alias("reorders")
+    groups = silver.groupingSets(
+        [[F.col("order_hour_of_day"), F.col("order_id")], [F.col("user_id")]], "order_hour_of_day", "order_id", "user_id",
+    ).agg(F.grouping("user_id").alias("by_hour"), lines, reorders)
+    hourly = groups.groupBy("by_hour", "order_hour_of_day").agg(
+        F.count(F.lit(1)).alias("groups"), F.sum("lines").alias("lines"), F.sum("reorders").alias("reorders"))
+    of_hours = lambda c: F.when(F.col("by_hour") == 1, F.col(c))
+    return hourly.select(
+        "order_hour_of_day", of_hours("groups").alias("total_orders"), of_hours("lines").alias("total_products"),
+        of_hours("reorders").alias("total_reorders"), F.when(F.col("by_hour") == 0, F.col("groups")).alias("customers"),
+    ).agg(
+        _sum0("total_orders").alias("total_orders"), _sum0("total_products").alias("total_products"),
+        _sum0("total_reorders").alias("total_reorders"), _sum0("customers").alias("unique_customers"),
+        _busiest_hour().alias("peak_hour"), _sum0("total_products").alias("silver_record_count"))
+
+
+def _busiest_hour() -> Column:
+    """The hour with the most lines, of equals the earliest; rows without a line count are passed over."""
+    order = F.struct((-F.col("total_products")).alias("n"), F.col("order_hour_of_day").alias("h"))
+    return F.min_by(F.col("order_hour_of_day"), F.when(F.col("total_products").isNotNull(), order))
+
+
 def executive_summary(hourly: DataFrame, customer: DataFrame, figures: DataFrame,
                       price: float = FLAT_PRICE, days: float = 1.0) -> DataFrame:
+    """Every overview figure in one row, from gold tables and one row of quality figures."""
+    return summary_of_counts(headline_counts(hourly, customer), figures, price, days)
+
+
+def summary_of_counts(counts: DataFrame, figures: DataFrame, price: float = FLAT_PRICE, days: float = 1.0) -> DataFrame:
     """Every overview figure in one row.
 
-    ``figures`` is one row with ``bronze_record_count``,
-    ``silver_record_count`` and the three ``null_*_count`` columns, from a
-    quality run or from the quality log. All parts are one-row aggregates,
-    so the cross joins combine single rows.
+    ``counts`` is a row of headline counts and ``figures`` one with
+    ``bronze_record_count`` and the three ``null_*_count`` columns, from a
+    quality run or from the quality log; one of them has ``silver_record_count``.
     """
-    totals = kpi_totals(hourly)
     revenue = (F.col("total_products") * F.lit(price)).cast("double")
-    kpis = totals.select(
-        "total_orders", "total_products", "total_reorders",
+    return counts.crossJoin(figures).select(
+        "total_orders", "total_products", "total_reorders", "unique_customers",
         revenue.alias("estimated_revenue"),
         safe_ratio(revenue, F.col("total_orders")).alias("avg_order_value"),
         safe_ratio(F.col("total_reorders"), F.col("total_products")).alias("reorder_rate"),
         (F.col("total_products") / F.lit(86400.0 * days)).alias("products_per_second"),
         (F.col("total_products") / F.lit(float(days))).cast("double").alias("products_per_day"),
-    )
-    peak = hourly.agg(
-        F.min_by(F.col("order_hour_of_day"),
-                 F.struct((-F.col("total_products")).alias("n"), F.col("order_hour_of_day").alias("h")))
-        .alias("peak_hour")
-    )
-    quality = figures.select(
+        "peak_hour",
         F.col("bronze_record_count").cast("long").alias("bronze_record_count"),
         F.col("silver_record_count").cast("long").alias("silver_record_count"),
         (F.col("bronze_record_count") - F.col("silver_record_count")).cast("long")
@@ -192,14 +223,6 @@ def executive_summary(hourly: DataFrame, customer: DataFrame, figures: DataFrame
         .cast("long").alias("null_records"),
         safe_ratio(F.col("silver_record_count"), F.col("bronze_record_count")).alias("valid_rate"),
     )
-    parts = [kpis, unique_customers(customer), peak, quality]
-    joined = reduce(lambda a, b: a.crossJoin(b), parts)
-    return joined.select(
-        "total_orders", "total_products", "total_reorders", "unique_customers",
-        "estimated_revenue", "avg_order_value", "reorder_rate", "products_per_second",
-        "products_per_day", "peak_hour", "bronze_record_count", "silver_record_count",
-        "duplicate_record_count", "null_records", "valid_rate",
-    )
 
 
 def formatted_kpis(summary: DataFrame) -> DataFrame:

@@ -89,14 +89,9 @@ def entity_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Overview figures from one bronze read: gold KPIs plus run quality."""
-    bronze = inputs.bronze(spark, tables_dir)
-    silver = inputs.silver(spark, tables_dir)
-    return reports.executive_summary(
-        metrics.hourly_metrics(silver),
-        silver.select("user_id").distinct(),
-        quality.run_figures(bronze, silver),
-    )
+    """Overview figures: one pass over silver, and one over bronze for its quality."""
+    counts = reports.headline_counts_of_lines(inputs.silver(spark, tables_dir))
+    return reports.summary_of_counts(counts, quality.bronze_counts(inputs.bronze(spark, tables_dir)))
 
 
 def formatted_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:

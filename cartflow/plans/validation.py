@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartflow.operators import quality
+from cartflow.operators import cleaning, quality
 from cartflow.plans import jobs
 from cartflow.plans.lake import Lake, fresh_lake
 from cartflow.plans.silver import SILVER_CTE_SQL
@@ -33,14 +33,13 @@ def layer_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Column names, types and positions of the five layer tables as stored.
+    """Column names, types and positions of the five layer tables as the jobs write them.
 
-    Silver and gold are built and written first; the schemas are then read
-    from the stored tables themselves, as a schema check would see them.
+    The plans of the jobs tell; nothing is read or written.
     """
-    lake = _built_lake(spark, tables_dir, "layer_schema")
-    stored = {name: read_table(spark, path) for name, path in jobs.layer_paths(lake).items()}
-    return quality.layer_schema(spark, stored)
+    bronze = read_table(spark, input_path(tables_dir, "bronze_events"), schema=BRONZE_SCHEMA)
+    silver = cleaning.silver_orders(bronze)
+    return quality.layer_schema(spark, {"bronze_orders": bronze, "silver_orders": silver, **jobs.gold_tables(silver)})
 
 
 def layer_sample(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:

@@ -138,12 +138,3 @@ INPUT_SCHEMAS = {
     "bronze_events": BRONZE_SCHEMA,
     "quality_log": QUALITY_SCHEMA,
 }
-
-# The stored layer tables, in the order the validation job reports them.
-LAYER_SCHEMAS = {
-    "bronze_orders": BRONZE_SCHEMA,
-    "silver_orders": SILVER_SCHEMA,
-    "product_metrics": PRODUCT_METRICS_SCHEMA,
-    "customer_metrics": CUSTOMER_METRICS_SCHEMA,
-    "hourly_metrics": HOURLY_METRICS_SCHEMA,
-}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cartflow.plans import gold, producer, reports, silver, topic
+from cartflow.plans import gold, producer, reports, silver, topic, validation
 
 
 def _plan(df) -> str:
@@ -33,3 +33,12 @@ def test_top_k_without_full_sort(spark, sf001):
 def test_projection_is_pruned(spark, sf001):
     plan = _plan(reports.hourly_volume(spark, sf001))
     assert "ReadSchema: struct<order_id:bigint,user_id:bigint,product_id:bigint" in plan
+
+
+def test_overview_sorts_silver_once(spark, sf001):
+    plan = reports.executive_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [row_number") == 1 and plan.count("FileScan parquet") == 2
+
+
+def test_layer_schemas_read_no_data(spark, sf001):
+    assert "FileScan" not in _plan(validation.layer_schema(spark, sf001))
