@@ -43,9 +43,9 @@ def characters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """
     joined = " ".join(texts).lower()
     lengths = np.array([len(t.lower()) for t in texts], np.int64) + 1
-    codes = np.minimum(np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32), 0xFFFF)
-    letter = _is_letter(codes)
-    codes = np.where(letter, codes, _EDGE).astype(np.uint64)
+    codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
+    letter = _LETTERS[codes]
+    codes = np.where(letter, np.minimum(codes, 0xFFFF), _EDGE).astype(np.uint64)
     first = np.concatenate(([0], np.cumsum(lengths)))
     first[-1] = len(codes)
     keep = letter.copy()
@@ -55,11 +55,7 @@ def characters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes[keep], place[first]
 
 
-_LETTERS = np.array([chr(c).isalpha() for c in range(0x10000)])
-
-
-def _is_letter(codes: np.ndarray) -> np.ndarray:
-    return _LETTERS[codes]
+_LETTERS = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
 def ngrams(codes: np.ndarray, order: int = ORDER) -> np.ndarray:
@@ -172,16 +168,18 @@ def _batches(texts: list[str]) -> Iterator[list[str]]:
         yield some
 
 
-def train_language_models(docs: DataFrame) -> LanguageModels | None:
+def train_language_models(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModels | None:
     """Fit on ``docs`` (text, lang, and doc_id to choose by); null when no row has a language.
 
-    Languages are the distinct values of ``lang``. The n-grams are counted in
+    Languages are the distinct values of ``lang``. Of a language with more than
+    ``texts_per_language`` texts about so many, drawn by doc_id, are learnt from.
+    The n-grams are counted in
     the tasks that read the texts; only their distinct values are collected.
     """
     known = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     sizes = known.groupBy("lang").agg(F.count("*").alias("texts"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    chosen = known.join(sizes, "lang").where(draw * F.col("texts") < TEXTS_PER_LANGUAGE)
+    chosen = known.join(F.broadcast(sizes), "lang").where(draw * F.col("texts") < texts_per_language)
     apart = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(CALIBRATION_PART)) == 0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
