@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections import Counter
@@ -244,6 +245,34 @@ def test_layouts_give_the_same_turns(spark):
     assert len(unknown) == 3 and all(r["layout"] is None for r in unknown)
 
 
+def test_typed_columns_select_their_layout(spark):
+    # Made-up chats.
+    said = "array(named_struct('role', 'user', 'content', 'a'), named_struct('role', 'assistant', 'content', 'b'))"
+    for columns in (f"{said} AS messages", "'a' AS instruction, 'b' AS output", "'a' AS prompt, 'b' AS response"):
+        rows = chat_format.canonical_rows(spark.sql(f"SELECT 1L AS conv_id, {columns}")).orderBy("turn").collect()
+        assert [(r["turn"], r["role"], r["text"]) for r in rows] == [(0, "user", "a"), (1, "assistant", "b")]
+    with pytest.raises(ValueError, match="no layout"):
+        chat_format.canonical_rows(spark.sql("SELECT 1L AS conv_id, 'a' AS question"))
+
+
+def test_very_long_turns_and_unknown_records_are_not_lost(spark):
+    turns = spark.sql("SELECT 1L AS conv_id, 0L AS turn, 'assistant' AS role, repeat('ab</c', 4200000) AS text")
+    row = chat_format.format_chats(chat_format.canonical_rows(turns)).select(
+        "conv_id", F.sha2(chat_format.trained_text().cast("binary"), 256).alias("digest")).first()
+    assert row["conv_id"] == 1 and row["digest"] == hashlib.sha256(b"ab</c" * 4_200_000).hexdigest()
+    unknown = chat_format.canonical_turns(spark.createDataFrame([('{"conv_id":5,"other":1}',)], "json string"))
+    with pytest.raises(Exception, match="unknown layout, conv_id 5"):
+        chat_format.format_chats(unknown).collect()
+
+
+def test_letters_beyond_the_basic_plane_have_a_language(spark):
+    texts = [(i, "".join(chr(0x20000 + (i * 7 + k) % 50) for k in range(30)), "han") for i in range(40)]
+    texts += [(i, prose(i, 30), "en") for i in range(40, 80)]
+    models = language_id.train_language_models(spark.createDataFrame(texts, "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(texts[3][1],), ("\U0001F600 12",)], "text string")
+    assert [r["lang_pred"] for r in language_id.predict_language(asked, models).collect()] == ["han", "und"]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], COLUMNS)
     words, counts = language_model.count_words(none)
