@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartflow.operators import baskets, forecast, metrics, quality, reports
+from cartflow.operators import baskets, departments, forecast, metrics, quality, reports
 from cartflow.plans import inputs
 from cartflow.plans.gold import half_up_sql
 from cartflow.plans.silver import SILVER_CTE_SQL
+from cartflow.schemas import PART_SCHEMA
+from cartflow.sources.files import input_path
 
 
 def hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,6 +96,14 @@ def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.summary_of_counts(counts, quality.bronze_counts(inputs.bronze(spark, tables_dir)))
 
 
+def department_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales by department and aisle: product types and brands of the ``part`` table, at its prices."""
+    part = spark.read.schema(PART_SCHEMA).parquet(input_path(tables_dir, "part"))
+    catalogue = part.select(F.col("p_partkey").alias("product_id"), F.col("p_type").alias("department"),
+                            F.col("p_brand").alias("aisle"), F.col("p_retailprice").alias("price"))
+    return departments.department_sales(inputs.silver(spark, tables_dir), catalogue)
+
+
 def formatted_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report text of the executive summary's headline figures."""
     return reports.formatted_kpis(executive_summary(spark, tables_dir))
@@ -244,3 +254,20 @@ SELECT r.product_id, r.rank::INT AS rank, r.companion_id, r.orders_together,
        r.orders_together / a.orders AS confidence,
        (r.orders_together / a.orders) / (b.orders / (SELECT count(DISTINCT order_id) FROM i)) AS lift
 FROM r JOIN n a ON a.product_id = r.product_id JOIN n b ON b.product_id = r.companion_id WHERE r.rank <= 10"""
+
+# DuckDB SQL: silver lines with the names and prices of the catalogue, counted on three levels.
+DEPARTMENT_SALES_SQL = f"""WITH {SILVER_CTE_SQL},
+l AS (
+  SELECT s.*, coalesce(p.p_type, 'missing') AS d, coalesce(p.p_brand, 'missing') AS a,
+         CASE WHEN p.p_retailprice IS NULL OR isnan(p.p_retailprice) THEN 24.99 ELSE p.p_retailprice END::DOUBLE AS price
+  FROM silver s LEFT JOIN part p ON s.product_id = p.p_partkey),
+g AS (
+  SELECT grouping(d, a) AS m, d, a, count(DISTINCT order_id)::BIGINT AS total_orders,
+         count(DISTINCT user_id)::BIGINT AS unique_users, count(*)::BIGINT AS total_product_events,
+         sum(reordered)::BIGINT AS total_reorders, sum(price) AS revenue
+  FROM l GROUP BY GROUPING SETS ((d, a), (d), ()))
+SELECT CASE m WHEN 3 THEN 'total' WHEN 1 THEN 'department' ELSE 'aisle' END AS level,
+       CASE WHEN m = 3 THEN 'all' ELSE d END AS department, CASE WHEN m >= 1 THEN 'all' ELSE a END AS aisle,
+       total_orders, unique_users, total_product_events, total_reorders, revenue,
+       revenue / (SELECT revenue FROM g WHERE m = 3) AS revenue_share
+FROM g WHERE total_product_events > 0"""

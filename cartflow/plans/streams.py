@@ -12,7 +12,10 @@ ends.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
 from cartflow.operators import metrics
@@ -26,6 +29,8 @@ from cartflow.streaming import monitor, silver
 from cartflow.streaming.ingest import drain, start_bronze_ingest
 from cartflow.streaming.sinks import read_latest
 
+log = logging.getLogger("cartflow")
+
 
 def topic_stream(spark: SparkSession, tables_dir: str, name: str = "order_messages",
                  schema: T.StructType = MESSAGE_SCHEMA) -> DataFrame:
@@ -136,6 +141,26 @@ def order_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, flags)
 
 
+ACTIVITY_SCHEMA = T.StructType(MESSAGE_RATE_SCHEMA.fields[:2])
+
+
+def activity_alerts(spark: SparkSession, tables_dir: str, notify: Callable[[Row], None] | None = None) -> DataFrame:
+    """Alerts on surges, drops and silences of the live topic, renewed after every batch of its log.
+
+    ``notify`` is called once when an alert opens and once when it closes; by default the notice is logged.
+    """
+    lake = fresh_lake(spark, "activity_alerts")
+    rates, alerts = lake.path("live", "records_per_minute"), lake.path("live", "alerts")
+    refresh = monitor.alert_refresher(rates, ACTIVITY_SCHEMA, alerts, lake.path("live", "notices"),
+                                      notify or (lambda n: log.warning("%s %s from %s", n.kind, n.event, n.started_at)))
+    drain(monitor.start_update_stream(
+        monitor.records_per_minute(topic_stream(spark, tables_dir, "record_log", RECORD_LOG_SCHEMA)), rates,
+        lake.checkpoint("records_per_minute"), available_now=True, after_batch=refresh))
+    if not path_exists(spark, alerts):
+        refresh(spark)
+    return read_table(spark, alerts)
+
+
 def topic_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume, missing offsets, late records and the longest silence of each topic partition.
 
@@ -143,12 +168,12 @@ def topic_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     as a whole: a late record can belong before any that came earlier.
     """
     lake = fresh_lake(spark, "topic_health")
-    log = lake.path("live", "record_log")
+    stored = lake.path("live", "record_log")
     drain(topic_stream(spark, tables_dir, "record_log", RECORD_LOG_SCHEMA).writeStream.format("parquet")
-          .option("checkpointLocation", lake.checkpoint("record_log")).trigger(availableNow=True).start(log))
-    if not path_exists(spark, log):
+          .option("checkpointLocation", lake.checkpoint("record_log")).trigger(availableNow=True).start(stored))
+    if not path_exists(spark, stored):
         return health.topic_health(spark.createDataFrame([], RECORD_LOG_SCHEMA))
-    return health.topic_health(read_table(spark, log, schema=RECORD_LOG_SCHEMA))
+    return health.topic_health(read_table(spark, stored, schema=RECORD_LOG_SCHEMA))
 
 
 TOPIC_HEALTH_SQL = """WITH r AS (

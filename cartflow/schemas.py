@@ -138,3 +138,11 @@ INPUT_SCHEMAS = {
     "bronze_events": BRONZE_SCHEMA,
     "quality_log": QUALITY_SCHEMA,
 }
+
+# The columns of the product catalogue that sales reports use.
+PART_SCHEMA = T.StructType([
+    T.StructField("p_partkey", T.LongType()),
+    T.StructField("p_brand", T.StringType()),
+    T.StructField("p_type", T.StringType()),
+    T.StructField("p_retailprice", T.DoubleType()),
+])

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.config import BRONZE_TRIGGER
+from cartflow.operators import anomaly
+from cartflow.sources.files import path_exists
 from cartflow.streaming.ingest import bronze_rows
-from cartflow.streaming.sinks import batch_writer
+from cartflow.streaming.sinks import batch_writer, read_latest
 
 
 def quality_counts(messages: DataFrame) -> DataFrame:
@@ -39,6 +44,33 @@ def message_rate(messages: DataFrame, watermark: str | None = None) -> DataFrame
     return agg.select(F.col("window.start").alias("window_start"), "records", "value_bytes")
 
 
+def records_per_minute(records: DataFrame) -> DataFrame:
+    """Records per minute of broker time, late ones included."""
+    counts = records.groupBy(F.window("timestamp", "1 minute")).agg(F.count(F.lit(1)).alias("records"))
+    return counts.select(F.col("window.start").alias("window_start"), "records")
+
+
+def alert_refresher(rates_path: str, schema: T.StructType, alerts_path: str, notices_path: str,
+                    notify: Callable[[Row], None]):
+    """An ``after_batch`` hook that renews the alerts and sends the notices that are due.
+
+    Notices are stored before they are sent, so none is sent twice, also after
+    a restart; one that was stored when the job stopped is found in the table.
+    """
+    def refresh(spark: SparkSession) -> None:
+        minutes = anomaly.flag_unusual_minutes(read_latest(spark, rates_path, ["window_start"], schema))
+        anomaly.activity_alerts(minutes).write.mode("overwrite").parquet(alerts_path)
+        alerts, now = spark.read.parquet(alerts_path), minutes.agg(F.max("window_start").alias("latest"))
+        kept = "event string, kind string, started_at timestamp, ended_at timestamp"
+        sent = spark.read.schema(kept).parquet(notices_path) if path_exists(spark, notices_path) else spark.createDataFrame([], kept)
+        due = anomaly.due_notices(alerts, sent, now).orderBy("started_at", "event").collect()
+        if due:
+            spark.createDataFrame(due, kept).coalesce(1).write.mode("append").parquet(notices_path)
+        for notice in due:
+            notify(notice)
+    return refresh
+
+
 def start_update_stream(df: DataFrame, table_path: str, checkpoint_path: str,
                         trigger: str = BRONZE_TRIGGER, available_now: bool = False,
                         after_batch=None) -> StreamingQuery:

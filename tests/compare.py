@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["shop_orders", "order_lines", "order_messages", "bronze_events", "quality_log", "record_log"]
+TABLES = ["shop_orders", "order_lines", "order_messages", "bronze_events", "quality_log", "record_log", "part"]
 
 
 def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -48,14 +48,16 @@ def test_forecast_covers_every_product(spark, sf001):
 def test_unusual_minutes_match_pandas(spark, sf001):
     per_minute = streams.message_rate_per_minute(spark, sf001)
     got = anomaly.flag_unusual_minutes(per_minute).toPandas().set_index("window_start").sort_index()
-    pdf = per_minute.toPandas()
-    pdf["hour"] = pd.to_datetime(pdf.window_start).dt.hour
-    stats = pdf.groupby("hour")["records"].agg(["mean", "std"]).fillna(0.0)
-    pdf = pdf.join(stats, on="hour")
-    pdf["z"] = np.where(pdf["std"] > 0, (pdf.records - pdf["mean"]) / pdf["std"].replace(0, 1), 0.0)
-    pdf = pdf.set_index("window_start").sort_index()
-    assert np.allclose(got.z_score.to_numpy(), pdf.z.to_numpy())
-    assert (got.is_unusual.to_numpy() == (np.abs(pdf.z.to_numpy()) > 3.0)).all()
+    counts = per_minute.toPandas().set_index("window_start")["records"].sort_index()
+    counts = counts.reindex(pd.date_range(counts.index.min(), counts.index.max(), freq="min"), fill_value=0).astype(float)
+    assert list(got.index) == list(counts.index) and (got.records.to_numpy() == counts.to_numpy()).all()
+    by_hour = {hour: own for hour, own in counts.groupby(counts.index.hour)}
+    for minute in list(counts.index[::97]) + list(counts.nlargest(20).index):
+        others = by_hour[minute.hour].drop(minute)
+        spread = np.sqrt(max(others.var(ddof=0), others.mean()))
+        z = (counts[minute] - others.mean()) / spread
+        assert got.z_score[minute] == pytest.approx(z)
+        assert (got.kind[minute] == "surge") == (z > 3 and counts[minute] >= 5)
 
 
 def test_a_burst_is_flagged(spark):

@@ -15,6 +15,7 @@ CASES = {
     "gold_reconciliation": (gold.gold_reconciliation, gold.GOLD_RECONCILIATION_SQL),
     "message_rate_per_minute": (streams.message_rate_per_minute, streams.MESSAGE_RATE_PER_MINUTE_SQL),
     "topic_health": (streams.topic_health, streams.TOPIC_HEALTH_SQL),
+    "department_sales": (reports.department_sales, reports.DEPARTMENT_SALES_SQL),
     "bought_together": (reports.bought_together, reports.BOUGHT_TOGETHER_SQL),
     "nightly_refresh": (validation.nightly_refresh, validation.NIGHTLY_REFRESH_SQL),
     "join_order_lines": (producer.join_order_lines, producer.JOIN_ORDER_LINES_SQL),
