@@ -8,6 +8,8 @@ the next run then rebuilds both from bronze.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -16,7 +18,7 @@ from cartflow.config import SILVER_BUCKETS
 from cartflow.operators import cleaning, gold_update
 from cartflow.schemas import BRONZE_SCHEMA, LINE_KEY, SILVER_SCHEMA
 from cartflow.session import run_dir
-from cartflow.sources.files import overwrite_table, path_exists, read_table
+from cartflow.sources.files import overwrite_table, path_exists, read_table, remove_own
 
 BUCKET_PREFIX = "order_bucket_of_"
 
@@ -48,14 +50,13 @@ def write_bucketed_silver(bronze: DataFrame, path: str, buckets: int = SILVER_BU
     overwrite_table(cleaning.stamped(kept, clock).select(*SILVER_SCHEMA.fieldNames(), name), path, partition_by=[name])
 
 
-def merge_changes(spark: SparkSession, silver_path: str, incoming: DataFrame,
+def merge_changes(spark: SparkSession, silver_path: str, incoming: DataFrame, folder: str,
                   clock: Column | None = None) -> tuple[DataFrame, DataFrame] | None:
-    """Merge bronze rows into bucketed silver; None if nothing changes.
+    """Merge bronze rows into bucketed silver, with ``folder`` for work tables; None if nothing changes.
 
     Returns the lines of all changed orders before and after. Buckets without
     such an order are not read for the merge, and their files stay as they are.
     """
-    folder = run_dir(spark, "silver-changes")
     stored = spark.read.parquet(silver_path)
     bucket = bucket_column(stored)
     buckets = int(bucket.removeprefix(BUCKET_PREFIX))
@@ -89,9 +90,8 @@ def merge_changes(spark: SparkSession, silver_path: str, incoming: DataFrame,
 
 
 def update_gold(spark: SparkSession, silver_path: str, gold_paths: dict[str, str], before: DataFrame, after: DataFrame,
-                report_path: str) -> None:
+                report_path: str, folder: str) -> None:
     """Move the stored gold tables by a change of silver, and store which gold rows changed."""
-    folder = run_dir(spark, "gold-changes")
     lines = gold_update.signed_lines(before, after)
     silver, orders = spark.read.parquet(silver_path), lines.select("order_id").distinct()
     reports = []
@@ -112,6 +112,16 @@ def update_gold(spark: SparkSession, silver_path: str, gold_paths: dict[str, str
     overwrite_table(reduce(DataFrame.unionByName, reports), report_path)
 
 
+@contextmanager
+def work_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared one for the tables of one update, removed when it is over."""
+    folder = run_dir(spark, "silver-update")
+    try:
+        yield folder
+    finally:
+        remove_own(spark, folder)
+
+
 class UpdateMark:
     """A one-row table beside silver that says whether an update is under way."""
 

@@ -21,7 +21,7 @@ from cartflow.schemas import (
     PRODUCT_METRICS_SCHEMA, QUALITY_SCHEMA, SILVER_SCHEMA,
 )
 from cartflow.sources.files import (
-    csv_export, overwrite_table, path_exists, read_table,
+    csv_export, overwrite_table, path_exists, publish_table, read_table, remove_own,
 )
 from cartflow.sources.topic import publish_records, stream_topic
 from cartflow.streaming.ingest import drain, start_bronze_ingest
@@ -89,9 +89,11 @@ def silver_incremental_job(spark: SparkSession, bronze_path: str, silver_path: s
             rebuild()
         else:
             mark.set(True)
-            change = incremental.merge_changes(spark, silver_path, batch, clock)
-            if change and gold_paths:
-                incremental.update_gold(spark, silver_path, gold_paths, *change, report_path or f"{silver_path}.gold_changes")
+            with incremental.work_folder(spark) as folder:
+                change = incremental.merge_changes(spark, silver_path, batch, folder, clock)
+                if change and gold_paths:
+                    report = report_path or f"{silver_path}.gold_changes"
+                    incremental.update_gold(spark, silver_path, gold_paths, *change, report, folder)
             mark.set(False)
 
     if fmt != "delta" and mark.is_set():
@@ -128,6 +130,17 @@ def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def publish_gold_job(spark: SparkSession, silver_path: str, root: str, database: str = "default",
+                     fmt: str = "parquet") -> dict[str, str]:
+    """Rebuild gold as catalog tables that readers see change at once; returns the folder of each table.
+
+    Every run writes new folders under ``root``; those of earlier runs stay for
+    readers that are still at work, until the lake's retention removes them.
+    """
+    silver = read_table(spark, silver_path, fmt, schema=SILVER_SCHEMA)
+    return {name: publish_table(df, f"{database}.{name}", root, fmt) for name, df in gold_tables(silver).items()}
+
+
 def gold_refresh_job(spark: SparkSession, silver_path: str, gold_paths: dict[str, str],
                      fmt: str = "parquet") -> dict[str, int]:
     """Rebuild and overwrite the three gold tables; returns rows per table."""
@@ -303,13 +316,6 @@ def csv_backfill_job(spark: SparkSession, orders_path: str, lines_path: str, sil
     return write_counted(silver, silver_path, "backfill", fmt)
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
-
-
 def silver_merge_job(spark: SparkSession, silver_path: str, incoming_bronze: DataFrame,
                      clock: Column | None = None, fmt: str = "parquet") -> int:
     """Merge late bronze rows into the stored silver table at ``silver_path``.
@@ -331,7 +337,8 @@ def silver_merge_job(spark: SparkSession, silver_path: str, incoming_bronze: Dat
         spark.sql(cleaning.merge_statement(f"delta.`{silver_path}`", view))
         return read_table(spark, silver_path, fmt).count()
     if path_exists(spark, silver_path) and incremental.bucket_column(read_table(spark, silver_path)):
-        incremental.merge_changes(spark, silver_path, incoming_bronze, clock)
+        with incremental.work_folder(spark) as folder:
+            incremental.merge_changes(spark, silver_path, incoming_bronze, folder, clock)
         return read_table(spark, silver_path).count()
     staging = f"{silver_path.rstrip('/')}.merging"
     if fmt == "parquet" and path_exists(spark, f"{staging}/_SUCCESS") \
@@ -340,7 +347,7 @@ def silver_merge_job(spark: SparkSession, silver_path: str, incoming_bronze: Dat
     stored = read_table(spark, silver_path, fmt, schema=SILVER_SCHEMA)
     write_counted(cleaning.merge_into_silver(stored, incoming_bronze, clock), staging, "merge", fmt)
     rows = write_counted(read_table(spark, staging, fmt, schema=SILVER_SCHEMA), silver_path, "merged", fmt)
-    _remove_own(spark, staging)
+    remove_own(spark, staging)
     return rows
 
 

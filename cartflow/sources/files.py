@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -44,6 +45,23 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
     return path
 
 
+def publish_table(df: DataFrame, table: str, root: str, fmt: str = "parquet") -> str:
+    """Write ``df`` to a new folder under ``root``, then point the catalog table ``table`` at it.
+
+    Whoever reads the table by name sees the old version or the whole new one.
+    Returns the new folder. With a shared metastore this holds for all sessions.
+    """
+    spark = df.sparkSession
+    location = f"{root.rstrip('/')}/{table.split('.')[-1]}/{uuid.uuid4().hex}"
+    df.write.format(fmt).save(location)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=location, source=fmt)
+    return location
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
     """Read CSV with a header against a declared schema.
 
@@ -81,6 +99,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run made itself."""
+    fs, jpath = _filesystem(spark, path)
+    fs.delete(jpath, True)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder on its file system."""
     fs, jpath = _filesystem(spark, path)

@@ -48,8 +48,8 @@ def test_command_line_runs_jobs(spark, sf001, scratch, capsys):
 
 
 def test_kafka_options_and_record_folder(spark, scratch):
-    opts = kafka_options("broker:9092", "retail_orders", max_offsets_per_trigger=500)
-    assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "retail_orders",
+    opts = kafka_options("broker:9092", "order_events", max_offsets_per_trigger=500)
+    assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "order_events",
                     "startingOffsets": "earliest", "maxOffsetsPerTrigger": "500"}
     records = spark.createDataFrame([("1", '{"order_id":1}')], "key string, value string")
     publish_records(records, f"{scratch}/topic")
@@ -181,3 +181,36 @@ def test_single_part_exports_only_when_asked(spark, sf001, scratch):
     one = spark.read.option("header", "true").csv(f"{scratch}/one/product_metrics").count()
     many = spark.read.option("header", "true").csv(f"{scratch}/many/product_metrics").count()
     assert one == many == read_table(spark, lake.product_metrics).count()
+
+
+def test_readers_see_the_old_or_the_new_table(spark, scratch):
+    import threading
+
+    from cartflow.sources.files import publish_table
+    table, seen, done = "default.published_orders", set(), threading.Event()
+    publish_table(spark.range(0, 5000, 1, 8).withColumn("version", F.lit(0)), table, scratch)
+
+    def read():
+        while not done.is_set():
+            seen.add(tuple(spark.table(table).agg(F.min("version"), F.max("version"), F.count("*")).first()))
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    try:
+        for version in range(1, 6):
+            publish_table(spark.range(0, 5000, 1, 8).withColumn("version", F.lit(version)), table, scratch)
+    finally:
+        done.set()
+        reader.join()
+        spark.sql(f"DROP TABLE {table}")
+    assert seen <= {(v, v, 5000) for v in range(6)} and len(seen) > 1
+
+
+def test_gold_is_published_by_name(spark, sf001, scratch):
+    lake = Lake(scratch, input_path(sf001, "bronze_events"))
+    jobs.silver_refresh_job(spark, lake.bronze, lake.silver)
+    for _ in range(2):
+        jobs.publish_gold_job(spark, lake.silver, lake.path("published"))
+    for name, df in jobs.gold_tables(read_table(spark, lake.silver)).items():
+        assert normalized_rows([tuple(r) for r in spark.table(name).collect()]) == normalized_rows([tuple(r) for r in df.collect()])
+        spark.sql(f"DROP TABLE {name}")
