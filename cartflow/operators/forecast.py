@@ -16,7 +16,7 @@ costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from cartflow.functions.clock import utc_wall_clock
 
@@ -104,3 +104,59 @@ def forecast_backtest(silver: DataFrame, holdout_days: int = 7) -> DataFrame:
         F.avg(F.abs(F.col("mean_daily_lines") - F.col("actual"))).alias("mean_mae"),
         F.count(F.lit(1)).cast("int").alias("holdout_days"),
     )
+
+
+def best_damping(daily: DataFrame, holdout_days: int = 7, choices: tuple[float, ...] = (0.0, 0.25, 0.5, 0.75, 1.0)) -> float:
+    """The damping with the smallest absolute error on the last ``holdout_days`` days; 0 without a history before them.
+
+    Of equally good ones the smallest, which is nearest to the flat mean.
+    """
+    last = daily.agg(F.date_sub(F.max("day"), holdout_days).alias("split_day"))
+    marked = daily.crossJoin(F.broadcast(last))
+    train = marked.where(F.col("day") <= F.col("split_day")).select("product_id", "day", "lines")
+    actual = marked.where(F.col("day") > F.col("split_day")).select("product_id", F.col("day").alias("forecast_date"), "lines")
+    # The fit covers the days up to its last one, which may lie before the split in a sparse history.
+    fitted = forecast_from_daily(train, horizon=holdout_days).join(actual, ["product_id", "forecast_date"], "left").fillna(0, ["lines"])
+    ahead = F.col("slope") * ((F.col("history_days") - 1) / 2 + F.col("horizon"))
+    errors = fitted.agg(*(F.sum(F.abs(F.greatest(F.col("mean_daily_lines") + d * ahead, F.lit(0.0)) - F.col("lines"))).alias(str(i))
+                          for i, d in enumerate(choices))).first()
+    return min(zip((e if e is not None else 0.0 for e in errors), choices))[1]
+
+
+def dated_demand(history: DataFrame) -> DataFrame:
+    """Lines per product and UTC day of the order, from ``history`` (order_id, product_id, add_to_cart_order, ordered_at).
+
+    Repeated lines count once. The last day is left out, as an export rarely holds all of it.
+    """
+    day = F.to_date(utc_wall_clock(F.col("ordered_at"))).alias("day")
+    lines = history.where("product_id is not null and ordered_at is not null").select(
+        "order_id", "product_id", "add_to_cart_order", day).distinct()
+    daily = lines.groupBy("product_id", "day").agg(F.count("*").alias("lines"))
+    return daily.join(F.broadcast(lines.agg(F.max("day").alias("last"))), F.col("day") < F.col("last")).drop("last")
+
+
+def weekday_forecast(daily: DataFrame, horizon: int = 7, recent_days: int = 56, prior_lines: float = 50.0) -> DataFrame:
+    """Lines per product for each of the ``horizon`` days after ``daily`` (product_id, day, lines).
+
+    A product's level is its mean over the last ``recent_days`` days, spread over
+    the week as its own lines were. Products with few lines follow the week of
+    all products, which counts as ``prior_lines`` lines of their own.
+    """
+    whole = daily.agg(F.max("day").alias("last_day"), F.min("day").alias("first_day"), F.sum("lines").alias("lines"),
+                      F.array(*lines_by_weekday()).alias("week"))
+    week = whole.select("last_day", F.least(F.lit(recent_days), F.datediff("last_day", "first_day") + 1).alias("days"),
+                        F.transform("week", lambda n: n / F.col("lines")).alias("week"))
+    known = daily.crossJoin(F.broadcast(week.select("last_day", "days")))
+    recent = F.sum(F.when(F.datediff("last_day", "day") < F.col("days"), F.col("lines")).otherwise(0)).alias("recent")
+    products = known.groupBy("product_id").agg(recent, F.sum("lines").alias("lines"), F.array(*lines_by_weekday()).alias("own"))
+    steps = products.crossJoin(F.broadcast(week)).withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    date = F.date_add("last_day", F.col("horizon"))
+    place = F.dayofweek(date) - 1
+    share = (F.get("own", place) + prior_lines * F.get("week", place)) / (F.col("lines") + prior_lines)
+    return steps.select("product_id", date.alias("forecast_date"), F.col("horizon").cast("int").alias("horizon"),
+                        (7 * share * F.col("recent") / F.col("days")).alias("forecast_lines"))
+
+
+def lines_by_weekday() -> list[Column]:
+    """Lines on each day of the week, Sunday first."""
+    return [F.sum(F.when(F.dayofweek("day") == d, F.col("lines")).otherwise(0)) for d in range(1, 8)]

@@ -8,7 +8,8 @@ from cartflow.operators import baskets, departments, forecast, metrics, quality,
 from cartflow.plans import inputs
 from cartflow.plans.gold import half_up_sql
 from cartflow.plans.silver import SILVER_CTE_SQL
-from cartflow.schemas import PART_SCHEMA
+from cartflow.schemas import ORDER_HISTORY_SCHEMA, PART_SCHEMA
+from cartflow.session import shared_root
 from cartflow.sources.files import input_path
 
 
@@ -235,8 +236,16 @@ def demand_forecast_backtest(spark: SparkSession, tables_dir: str, holdout_days:
 
 
 def demand_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
-    """Line forecast per product for the ``horizon`` days after the silver history."""
-    return forecast.demand_forecast(inputs.silver(spark, tables_dir), horizon=horizon)
+    """Forecast lines per product for the next days; the last days of the history tell how much trend to trust."""
+    shared_root(spark)
+    daily = forecast.daily_demand(inputs.silver(spark, tables_dir)).checkpoint()
+    return forecast.forecast_from_daily(daily, horizon, forecast.best_damping(daily))
+
+
+def weekly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each product on each of the next seven days, from half a year of dated order lines."""
+    history = spark.read.schema(ORDER_HISTORY_SCHEMA).parquet(input_path(tables_dir, "order_history"))
+    return forecast.weekday_forecast(forecast.dated_demand(history))
 
 
 def bought_together(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

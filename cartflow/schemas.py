@@ -78,6 +78,14 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
+#: Order lines with the time of their order.
+ORDER_HISTORY_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("add_to_cart_order", T.IntegerType()),
+    T.StructField("ordered_at", T.TimestampType()),
+])
+
 #: What monitoring keeps of each topic record.
 RECORD_LOG_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cartflow.plans.catalog import named_queries
-from cartflow.schemas import INPUT_SCHEMAS, PART_SCHEMA
+from cartflow.schemas import INPUT_SCHEMAS, ORDER_HISTORY_SCHEMA, PART_SCHEMA
 
 ONE_ROW = {
     "approx_unique_customers", "layer_reconciliation", "null_key_counts", "quality_status",
@@ -24,7 +24,7 @@ QUERIES = named_queries()
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty-tables"))
-    for name, schema in (INPUT_SCHEMAS | {"part": PART_SCHEMA}).items():
+    for name, schema in (INPUT_SCHEMAS | {"part": PART_SCHEMA, "order_history": ORDER_HISTORY_SCHEMA}).items():
         spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
     return folder
 

@@ -7,6 +7,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cartflow.operators import anomaly, forecast
 from cartflow.plans import inputs, streams
@@ -110,3 +111,34 @@ def test_damping_runs_from_trend_to_flat_mean(spark):
     half = forecast.demand_forecast(silver, horizon=1, damping=0.5).first()
     assert [r.forecast_lines for r in flat] == pytest.approx([5.0, 5.0])
     assert half.forecast_lines == pytest.approx(5.0 + 0.5 * 2.0 * 2.5)
+
+
+def absolute_error(predicted, actual):
+    joined = predicted.join(actual.withColumnRenamed("day", "forecast_date"), ["product_id", "forecast_date"], "left").fillna(0, ["lines"])
+    return joined.agg(F.sum(F.abs(F.col("forecast_lines") - F.col("lines")))).first()[0]
+
+
+def test_chosen_damping_is_no_worse_than_a_flat_mean(spark, sf01):
+    daily = forecast.daily_demand(inputs.silver(spark, sf01))
+    split = daily.agg(F.date_sub(F.max("day"), 7)).first()[0]
+    train, held = daily.where(F.col("day") <= F.lit(split)), daily.where(F.col("day") > F.lit(split))
+    damping = forecast.best_damping(daily)
+    errors = {d: absolute_error(forecast.forecast_from_daily(train, 7, d), held) for d in {0.0, 1.0, damping}}
+    assert errors[damping] == min(errors.values())
+
+
+def test_weekday_forecast_beats_the_flat_mean_on_held_out_days(spark, sf01):
+    daily = forecast.dated_demand(spark.read.parquet(f"{sf01}/order_history.parquet"))
+    split = daily.agg(F.date_sub(F.max("day"), 7)).first()[0]
+    train, held = daily.where(F.col("day") <= F.lit(split)).cache(), daily.where(F.col("day") > F.lit(split)).cache()
+    assert absolute_error(forecast.weekday_forecast(train), held) < absolute_error(forecast.forecast_from_daily(train, 7, 0.0), held)
+
+
+def test_weekday_forecast_repeats_a_steady_week(spark):
+    # Made-up history: eight weeks with 3 lines on Saturdays and 1 on other days.
+    first = dt.date(2026, 1, 5)
+    days = [first + dt.timedelta(days=d) for d in range(56)]
+    rows = [(1, day, 3 if day.weekday() == 5 else 1) for day in days]
+    out = forecast.weekday_forecast(spark.createDataFrame(rows, "product_id long, day date, lines long")).orderBy("horizon").collect()
+    assert [r.forecast_lines for r in out] == pytest.approx([1, 1, 1, 1, 1, 3, 1])
+    assert out[0].forecast_date == first + dt.timedelta(days=56)
