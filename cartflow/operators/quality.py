@@ -52,7 +52,11 @@ def status_expr(silver_rows: Column, null_order_ids: Column) -> Column:
 
 def run_figures(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """One row with the six quality figures and the verdict."""
-    b = bronze_counts(bronze)
+    return figures_from_counts(bronze_counts(bronze), silver)
+
+
+def figures_from_counts(b: DataFrame, silver: DataFrame) -> DataFrame:
+    """The figures of a run whose bronze counts (as of ``bronze_counts``) are known."""
     s = silver.agg(F.count(F.lit(1)).alias("silver_record_count"))
     return b.crossJoin(s).select(
         "bronze_record_count", "silver_record_count",
@@ -70,7 +74,11 @@ def quality_status(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 def quality_metrics(bronze: DataFrame, silver: DataFrame, pipeline_name: str,
                     clock: Column | None = None) -> DataFrame:
     """The six metrics as name/value rows stamped with pipeline, layer, status and time."""
-    figures = run_figures(bronze, silver)
+    return metric_rows(run_figures(bronze, silver), pipeline_name, clock)
+
+
+def metric_rows(figures: DataFrame, pipeline_name: str, clock: Column | None = None) -> DataFrame:
+    """The figures of one run as name/value rows."""
     rows = figures.unpivot(
         ["quality_status"], QUALITY_METRICS, "metric_name", "metric_value"
     )

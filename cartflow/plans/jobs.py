@@ -25,6 +25,7 @@ from cartflow.sources.files import (
 )
 from cartflow.sources.topic import publish_records, stream_topic
 from cartflow.streaming.ingest import drain, start_bronze_ingest
+from cartflow.streaming.sinks import batch_writer
 
 log = logging.getLogger("cartflow")
 
@@ -153,19 +154,45 @@ def gold_refresh_job(spark: SparkSession, silver_path: str, gold_paths: dict[str
 
 def quality_refresh_job(spark: SparkSession, bronze_path: str, silver_path: str,
                         quality_path: str, pipeline_name: str = DEFAULT_PIPELINE_NAME,
-                        clock: Column | None = None, fmt: str = "parquet") -> str:
+                        clock: Column | None = None, fmt: str = "parquet",
+                        counts_path: str | None = None) -> str:
     """Count, judge and overwrite the quality table; returns the verdict.
 
-    A FAILED verdict is recorded in the table and returned, never raised.
+    A FAILED verdict is recorded in the table and returned, never raised. With
+    ``counts_path`` only bronze files that are not in its counts yet are read.
     """
-    bronze = read_table(spark, bronze_path, fmt, schema=BRONZE_SCHEMA)
     silver = read_table(spark, silver_path, fmt, schema=SILVER_SCHEMA)
-    rows = quality.quality_metrics(bronze, silver, pipeline_name, clock).coalesce(1)
+    if counts_path:
+        counts = count_new_bronze(spark, bronze_path, counts_path, fmt)
+    else:
+        counts = quality.bronze_counts(read_table(spark, bronze_path, fmt, schema=BRONZE_SCHEMA))
+    rows = quality.metric_rows(quality.figures_from_counts(counts, silver), pipeline_name, clock).coalesce(1)
     obs = Observation("quality")
     overwrite_table(rows.observe(obs, F.max("quality_status").alias("status")), quality_path, fmt)
     return obs.get["status"]
 
 
+def count_new_bronze(spark: SparkSession, bronze_path: str, counts_path: str, fmt: str = "parquet") -> DataFrame:
+    """Row and null-id counts of all of bronze, reading only what was appended since the last call.
+
+    Bronze is read as a stream whose checkpoint (``<counts_path>.counted``)
+    remembers the files already counted. Each batch stores its counts in a
+    folder of its own, which a repeated batch replaces, so the sums stay exact
+    after a restart.
+    """
+    store = batch_writer(counts_path)
+    reader = spark.readStream.format(fmt)
+    bronze = (reader if fmt == "delta" else reader.schema(BRONZE_SCHEMA)).load(bronze_path)
+    (bronze.writeStream.foreachBatch(lambda batch, number: store(quality.bronze_counts(batch), number))
+     .option("checkpointLocation", f"{counts_path.rstrip('/')}.counted")
+     .trigger(availableNow=True).start().awaitTermination())
+    nothing = quality.bronze_counts(spark.createDataFrame([], BRONZE_SCHEMA))
+    if not path_exists(spark, counts_path):
+        return nothing
+    stored = spark.read.schema(nothing.schema).parquet(counts_path)
+    return stored.agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in nothing.columns))
+
+
 def store_quality_rows(rows: DataFrame, log_path: str) -> None:
     """Write quality rows into the run log, replacing the months that they belong to."""
     (rows.withColumn("created_month", F.substring("created_at", 1, 7)).repartition("created_month")
@@ -235,14 +262,15 @@ def nightly_refresh(spark: SparkSession, lake, pipeline_name: str = DEFAULT_PIPE
 
     Each step reads what the step before wrote. With ``incremental`` silver
     and gold take in only the bronze rows appended since the last run instead
-    of being rebuilt. Returns the quality rows the run wrote, as stored.
+    of being rebuilt, and quality counts only those. Returns the quality rows the run wrote, as stored.
     """
     if incremental:
         silver_incremental_job(spark, lake.bronze, lake.silver, clock, fmt, lake.gold_paths(), lake.gold_changes)
     else:
         silver_refresh_job(spark, lake.bronze, lake.silver, clock, fmt)
         gold_refresh_job(spark, lake.silver, lake.gold_paths(), fmt)
-    quality_refresh_job(spark, lake.bronze, lake.silver, lake.quality, pipeline_name, clock, fmt)
+    quality_refresh_job(spark, lake.bronze, lake.silver, lake.quality, pipeline_name, clock, fmt,
+                        lake.bronze_counts if incremental else None)
     append_quality_run(spark, lake.quality, lake.quality_log, lake.alerts, fmt)
     export_job(spark, export_tables(lake), lake.exports, fmt, single_file_exports)
     return read_table(spark, lake.quality, fmt, schema=QUALITY_SCHEMA)

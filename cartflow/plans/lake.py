@@ -68,6 +68,16 @@ class Lake:
         """Quality rows of all runs, while ``quality`` holds those of the latest."""
         return self.path("quality", "run_log")
 
+    @property
+    def bronze_counts(self) -> str:
+        """Rows and missing ids of each batch of bronze that quality has counted."""
+        return self.path("quality", "bronze_counts")
+
+    @property
+    def bronze_days(self) -> str:
+        """Closed days of bronze in large files."""
+        return self.path("bronze_days")
+
     @property
     def alerts(self) -> str:
         return self.path("quality", "latest_alert")
