@@ -52,6 +52,48 @@ def bought_together(silver: DataFrame, k: int = 10) -> DataFrame:
                     (confidence / (F.col("companion_orders") / F.col("every"))).alias("lift")))
 
 
+def _headers(orders: DataFrame) -> DataFrame:
+    """Orders of a known customer with the part of the export that they belong to, each once."""
+    return (orders.select("order_id", "user_id", F.lower(F.trim("eval_set", F.lit(" \t\n\r\f\v"))).alias("part"))
+            .where("order_id IS NOT NULL AND user_id IS NOT NULL AND part IS NOT NULL")
+            .distinct())
+
+
+def recommended_products(orders: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
+    """For every customer ``k`` products that they never bought, those that most customers bought first.
+
+    A recommended product is a first purchase, so products are ordered by how
+    many customers ever bought them (then by orders, then by id): loyal
+    customers who order a product again and again do not lift it. Only prior
+    and train orders count. Customers with few products left get fewer.
+
+    Nobody is joined with the catalogue: the customer's own products, sorted by
+    their place in that order, leave gaps, and the first ``k`` places in the
+    gaps are the answer. A task holds one customer's different products at most.
+    """
+    known = _headers(orders).where("part IN ('prior', 'train')").select("order_id", "user_id").distinct()
+    bought = lines.select("order_id", "product_id").where("product_id IS NOT NULL").distinct()
+    own = known.join(bought, "order_id").groupBy("user_id", "product_id").agg(F.count("*").alias("orders"))
+    products = own.groupBy("product_id").agg(F.count("*").alias("buyers"), F.sum("orders").alias("orders"))
+    # One row a product: small enough for one task at any number of orders.
+    places = products.select("product_id", F.row_number().over(
+        Window.orderBy(F.desc("buyers"), F.desc("orders"), "product_id")).alias("place"))
+    held = own.join(places, "product_id").select("user_id", "place")
+    end = held.select("user_id").distinct().crossJoin(places.agg((F.max("place") + 1).alias("place")))
+    sorted_own = Window.partitionBy("user_id").orderBy("place")
+    # ``free``: places before the gap that the customer does not hold either.
+    gaps = (held.unionByName(end)
+            .select("user_id", "place", F.coalesce(F.lag("place").over(sorted_own), F.lit(0)).alias("previous"),
+                    F.row_number().over(sorted_own).alias("number"))
+            .withColumn("free", F.col("previous") - F.col("number") + 1)
+            .where((F.col("place") > F.col("previous") + 1) & (F.col("free") < k)))
+    steps = F.sequence(F.lit(1), F.least(F.col("place") - F.col("previous") - 1, F.lit(k) - F.col("free")))
+    return (gaps.select("user_id", "previous", "free", F.explode(steps).alias("step"))
+            .select("user_id", (F.col("free") + F.col("step")).cast("int").alias("rank"),
+                    (F.col("previous") + F.col("step")).alias("place"))
+            .join(places, "place").select("user_id", "rank", "product_id"))
+
+
 def reorder_probabilities(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Chance that each test order holds each product that its customer bought before.
 
@@ -62,9 +104,7 @@ def reorder_probabilities(orders: DataFrame, lines: DataFrame) -> DataFrame:
     prior orders with the product.
     Lines of test orders are never read.
     """
-    heads = (orders.select("order_id", "user_id", F.lower(F.trim("eval_set", F.lit(" \t\n\r\f\v"))).alias("part"))
-             .where("order_id IS NOT NULL AND user_id IS NOT NULL AND part IS NOT NULL")
-             .distinct())
+    heads = _headers(orders)
     bought = lines.select("order_id", "product_id").where("product_id IS NOT NULL").distinct()
     prior = heads.where("part = 'prior'")
     times = prior.join(bought, "order_id").groupBy("user_id", "product_id").agg(F.count("*").alias("times"))

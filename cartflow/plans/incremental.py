@@ -18,7 +18,7 @@ from cartflow.config import SILVER_BUCKETS
 from cartflow.operators import cleaning, gold_update
 from cartflow.schemas import BRONZE_SCHEMA, LINE_KEY, SILVER_SCHEMA
 from cartflow.session import run_dir
-from cartflow.sources.files import overwrite_table, path_exists, read_table, remove_own
+from cartflow.sources.files import overwrite_partitions, overwrite_table, path_exists, read_table, remove_own
 
 BUCKET_PREFIX = "order_bucket_of_"
 
@@ -64,28 +64,35 @@ def merge_changes(spark: SparkSession, silver_path: str, incoming: DataFrame, fo
     overwrite_table(candidates, f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
 
-    def touching(rows: DataFrame) -> DataFrame:
-        """Stored lines in the buckets of ``rows``: partitions that the scan is limited to."""
-        return stored.where(F.col(bucket).isin([r[0] for r in rows.select(bucket).distinct().collect()]))
-
-    before = touching(candidates).join(candidates.select("order_id").distinct(), "order_id", "left_semi")
+    # Stored lines in the buckets of the candidates: partitions that the scan is limited to.
+    touching = stored.where(F.col(bucket).isin([r[0] for r in candidates.select(bucket).distinct().collect()]))
+    before = touching.join(candidates.select("order_id").distinct(), "order_id", "left_semi")
     merged = cleaning.best_of_lines(before, candidates)
-    both = (merged.withColumn("now", F.lit(True)).unionByName(before.withColumn("now", F.lit(False)))
-            .select(*stored.columns, "now"))
-    overwrite_table(both, f"{folder}/touched")
+    both = merged.withColumn("now", F.lit(True)).unionByName(before.withColumn("now", F.lit(False)))
+    return replace_orders(spark, silver_path, both, folder)
+
+
+def replace_orders(spark: SparkSession, silver_path: str, both: DataFrame, folder: str) -> tuple[DataFrame, DataFrame] | None:
+    """Write the buckets of orders that change; ``both`` has their old lines and, with ``now`` set, the new ones.
+
+    Returns the lines of changed orders before and after, or None if none changes.
+    """
+    stored = spark.read.parquet(silver_path)
+    bucket = bucket_column(stored)
+    overwrite_table(both.select(*stored.columns, "now"), f"{folder}/touched")
     touched = spark.read.parquet(f"{folder}/touched")
     # An order changed if some row of it stands on one side only.
     changed = (touched.groupBy(*stored.columns).agg(F.count("*").alias("sides")).where("sides = 1")
                .select("order_id", bucket).distinct())
     overwrite_table(changed, f"{folder}/orders")
     orders = spark.read.parquet(f"{folder}/orders")
-    if orders.isEmpty():
+    numbers = [r[0] for r in orders.select(bucket).distinct().collect()]
+    if not numbers:
         return None
     lines = touched.join(orders, ["order_id", bucket], "left_semi")
     before, after = lines.where("NOT now").drop("now"), lines.where("now").drop("now")
-    unchanged = touching(orders).join(orders, ["order_id", bucket], "left_anti")
-    (unchanged.unionByName(after).select(*stored.columns).repartition(bucket)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(bucket).parquet(silver_path))
+    unchanged = stored.where(F.col(bucket).isin(numbers)).join(orders, ["order_id", bucket], "left_anti")
+    overwrite_partitions(unchanged.unionByName(after).select(*stored.columns), silver_path, bucket, numbers)
     return before, after
 
 

@@ -402,9 +402,13 @@ def first_full_run(spark: SparkSession, orders_path: str, lines_path: str, lake,
     silver_refresh_job(spark, lake.bronze, lake.silver)
     gold_refresh_job(spark, lake.silver, lake.gold_paths())
     quality_refresh_job(spark, lake.bronze, lake.silver, lake.quality)
+    return stage_counts(spark, {"topic": lake.topic, "bronze": lake.bronze, "silver": lake.silver, **lake.gold_paths()})
+
+
+def stage_counts(spark: SparkSession, stages: dict[str, str]) -> DataFrame:
+    """Rows of each stored table, and the order lines that they stand for."""
     gold_lines = {"product_metrics": "total_product_events", "customer_metrics": "total_products",
                   "hourly_metrics": "total_products"}
-    stages = {"topic": lake.topic, "bronze": lake.bronze, "silver": lake.silver, **lake.gold_paths()}
     return reduce(DataFrame.unionByName, [
         read_table(spark, path).agg(
             F.count("*").alias("row_count"),

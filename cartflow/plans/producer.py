@@ -69,3 +69,8 @@ def exports_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reorder_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chance that each test order holds each product that its customer bought before."""
     return baskets.reorder_probabilities(inputs.orders(spark, tables_dir), inputs.lines(spark, tables_dir))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for every customer that they never bought, likeliest first."""
+    return baskets.recommended_products(inputs.orders(spark, tables_dir), inputs.lines(spark, tables_dir))

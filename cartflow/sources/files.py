@@ -6,7 +6,7 @@ import csv
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from cartflow.schemas import INPUT_SCHEMAS
@@ -45,6 +45,19 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
     return path
 
 
+def overwrite_partitions(df: DataFrame, path: str, column: str, values: list) -> None:
+    """Replace the partitions ``values`` of a Parquet table with the rows of ``df``; the others keep their files.
+
+    A partition for which ``df`` has no row is emptied.
+    """
+    seen = Observation("partitions")
+    (df.repartition(column).observe(seen, F.collect_set(column).alias("filled"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+    nothing = df.sparkSession.createDataFrame([], df.drop(column).schema)
+    for value in set(values) - set(seen.get["filled"] or []):
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
 def publish_table(df: DataFrame, table: str, root: str, fmt: str = "parquet") -> str:
     """Write ``df`` to a new folder under ``root``, then point the catalog table ``table`` at it.
 
