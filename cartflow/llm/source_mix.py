@@ -30,9 +30,9 @@ SHARDS = 64
 _SECTIONS = 32
 
 
-def _place(pass_number: F.Column) -> F.Column:
+def _place(pass_number: F.Column, doc_id: str = "doc_id") -> F.Column:
     """Place of a document in one pass over its source, from 0 to 1: another order for each pass."""
-    return F.shiftrightunsigned(F.xxhash64("doc_id", pass_number), 11) / F.lit(float(1 << 53))
+    return F.shiftrightunsigned(F.xxhash64(doc_id, pass_number), 11) / F.lit(float(1 << 53))
 
 
 def find_exponent(sources: DataFrame, growth: float, evenness: float, max_passes: float) -> float:
@@ -110,17 +110,20 @@ def mix_sources(docs: DataFrame, budget: int | None = None, evenness: float = EV
 
     Sorting by ``position`` (0 to 1) gives the mix in training order, in which
     every stretch holds the sources by their weights. Sources without tokens
-    do not appear. Input columns called pass or position are replaced.
+    do not appear. Input columns called pass or position are replaced; any
+    other name is free. Documents without a doc_id share one place in each pass.
     """
     plan = source_plan(docs, budget, evenness, max_passes, text).select(
         "passes", "whole_passes", "last_place", F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1))).alias("_shard"),
         F.col("source").alias("_source")).withColumn("_part", F.struct("_source", "_shard")).drop("_source", "_shard")
-    columns = [c for c in docs.columns if c not in ("pass", "position")]
+    # The documents stay one column until the end, so that their names cannot clash with those of the plan.
+    doc = F.struct(*(c for c in docs.columns if c not in ("pass", "position"))).alias("doc")
     part = F.struct(F.coalesce("source", F.lit("")).alias("_source"),
                     F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).cast("int").alias("_shard"))
-    rows = docs.select(*columns, part.alias("_own")).join(plan, F.col("_own") == F.col("_part"))
-    partial = (_place(F.col("whole_passes")) <= F.col("last_place")) & (F.col("last_place") > 0)
+    rows = docs.select(doc, part.alias("_own")).join(plan, F.col("_own") == F.col("_part"))
+    partial = (_place(F.col("whole_passes"), "doc.doc_id") <= F.col("last_place")) & (F.col("last_place") > 0)
     taken = (F.col("whole_passes") + partial.cast("long")).alias("taken")
-    return (rows.select(*columns, "passes", taken).where("taken > 0")
-            .select(*columns, "passes", F.explode(F.sequence(F.lit(0).cast("long"), F.col("taken") - 1)).alias("pass"))
-            .select(*columns, "pass", ((F.col("pass") + _place(F.col("pass"))) / F.col("passes")).alias("position")))
+    position = (F.col("pass") + _place(F.col("pass"), "doc.doc_id")) / F.col("passes")
+    return (rows.select("doc", "passes", taken).where("taken > 0")
+            .select("doc", "passes", F.explode(F.sequence(F.lit(0).cast("long"), F.col("taken") - 1)).alias("pass"))
+            .select("doc.*", "pass", position.alias("position")))
