@@ -19,6 +19,8 @@ import logging
 from cartflow.operators import metrics
 from cartflow.plans import jobs
 from cartflow.plans.catalog import named_queries
+from cartflow.plans.compaction import compact_bronze_job
+from cartflow.plans.erasure import erase_customers_job
 from cartflow.plans.lake import Lake
 from cartflow.session import build_session
 from cartflow.sources.files import csv_export, overwrite_table
@@ -39,6 +41,12 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--incremental", action="store_true",
                        help="merge only bronze rows newer than silver instead of rebuilding it")
         s.add_argument("--single-file", action="store_true", help="one CSV part per export folder")
+    s = sub.add_parser("compact", help="copy closed days of bronze into large files behind a catalog view")
+    s.add_argument("--lake", required=True)
+    s.add_argument("--view", default="bronze_orders", help="catalog view by which readers reach bronze")
+    s = sub.add_parser("erase", help="remove customers from every table of the lake")
+    s.add_argument("--lake", required=True)
+    s.add_argument("--user-id", type=int, nargs="+", required=True)
     s = sub.add_parser("silver")
     s.add_argument("--bronze", required=True)
     s.add_argument("--silver", required=True)
@@ -114,6 +122,12 @@ def main(argv: list[str] | None = None) -> None:
         else:
             df.show(args.show, truncate=False)
             return
+    elif args.job == "compact":
+        lake = Lake(args.lake)
+        days = compact_bronze_job(spark, lake.bronze, lake.bronze_days, args.view)
+        result = [r.asDict() for r in days.collect()]
+    elif args.job == "erase":
+        result = [r.asDict() for r in erase_customers_job(spark, Lake(args.lake), args.user_id).collect()]
     elif args.job == "ingest":
         lake = Lake(args.lake)
         query = start_bronze_ingest(_topic(spark, args), lake.bronze, lake.checkpoint("bronze_orders"),
