@@ -90,6 +90,8 @@ def erase_customers_job(spark: SparkSession, lake, user_ids: list[int], clock: C
     tables = {"bronze": lake.bronze, "silver": lake.silver, **lake.gold_paths()}
     before = {r.stage: r for r in jobs.stage_counts(spark, tables).collect()}
     erase_from_bronze(spark, lake.bronze, user_ids, lake.bronze_counts)
+    if path_exists(spark, lake.bronze_days):
+        erase_from_bronze(spark, lake.bronze_days, user_ids)
     mark = incremental.UpdateMark(spark, lake.silver)
     silver = read_table(spark, lake.silver)
     bucket = incremental.bucket_column(silver)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartflow.operators import quality
-from cartflow.plans import erasure, inputs, jobs
+from cartflow.plans import compaction, erasure, inputs, jobs
 from cartflow.plans.lake import Lake
 from cartflow.schemas import BRONZE_SCHEMA
 from cartflow.sources.files import read_table
@@ -35,6 +35,7 @@ def test_every_layer_forgets_a_customer(spark, scratch, by_day, incremental):
     if by_day:
         (bronze.withColumn("ingestion_date", F.to_date("ingestion_timestamp"))
          .write.partitionBy("ingestion_date").parquet(lake.bronze))
+        compaction.compact_bronze_job(spark, lake.bronze, lake.bronze_days, "bronze_before_erasure")
     else:
         bronze.write.parquet(lake.bronze)
     jobs.nightly_refresh(spark, lake, incremental=incremental)
