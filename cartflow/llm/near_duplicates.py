@@ -9,14 +9,12 @@ candidates, candidates are compared exactly, and linked documents form classes.
 As many bands again are drawn from the sets without weights, so that texts
 alike in either way become candidates.
 
-A band's bucket can hold a large part of the corpus, so its documents are first
-compared with one of them only. In buckets that this leaves in several classes,
-documents meet the likely original of what they share, and then, in random
-orders of the documents that agree on a second band, their next neighbours of
-other classes, until a round links no more. So the number of comparisons grows
-with the documents and not with pairs of them. A set-similarity join that
-misses no pair of a bucket can follow (``exact``); its cost grows with the
-square of a group whose members share a passage without being alike.
+All documents of a bucket are compared, except where links already join them.
+A bucket that is too large for one task is cut into parts: documents meet
+within their part first, and then those outside the bucket's largest class meet
+the other parts. So no pair that shares a band is missed; where many documents
+share a passage without being alike, the work grows with their pairs, but a
+task never holds more than two parts.
 Copies of one text are a single document throughout.
 """
 
@@ -26,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from cartflow.llm.spans import Slice, mix, runs, slices
 from cartflow.session import shared_root
@@ -35,8 +33,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Bands of weighted samples, and as many of plain ones.
 BANDS, BAND_SAMPLES = 10, 4
-#: Second bands that a round looks at in each bucket, and neighbours that a document meets there.
-SECOND_BANDS, NEIGHBOURS = 5, 3
+#: Characters of the texts that are compared in one task at a time.
+LANE_SIZE = 1 << 22
 #: Counters that shingles are hashed to, and the parts in which these are added up.
 COUNTERS, COUNTER_PARTS = 1 << 21, 64
 
@@ -185,81 +183,82 @@ def common_shingles(docs: DataFrame) -> Weights:
     return Weights(rows["shingle"].to_numpy(np.int64).view(np.uint64), np.minimum(factors, 1).astype(np.float32))
 
 
-def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], weights: Weights) -> float:
-    """Jaccard similarity of two shingle sets with counts: weighted, or of the plain sets if that is higher."""
-    (x, n), (y, m) = a, b
-    if not len(x) or not len(y):
-        return 0.0
-    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-    plain = len(i) / (len(x) + len(y) - len(i))
-    v, w = weights.of(x, n), weights.of(y, m)
-    both = np.minimum(v[i], w[j]).sum()
-    return max(plain, float(both / (v.sum() + w.sum() - both)))
-
-
 def _pack(shingles: np.ndarray, counts: np.ndarray) -> bytes:
     """A shingle set as bytes: 40 bits of each shingle and 24 of its count."""
     return ((shingles << np.uint64(24)) | np.minimum(counts, (1 << 24) - 1).astype(np.uint64)).tobytes()
 
 
-def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    both = np.frombuffer(packed, np.uint64)
-    return both >> np.uint64(24), (both & np.uint64((1 << 24) - 1)).astype(np.int64)
-
-
-def rarest(shingles: np.ndarray, counts: np.ndarray, weights: Weights, held: np.ndarray, threshold: float) -> tuple:
-    """What a set shows to the similarity join: (shingles, how many of them are indexed, size, weight, spread).
+def links_within(ids: np.ndarray, probe: np.ndarray, packed: np.ndarray, first: np.ndarray, weights: Weights,
+                 threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links (id, to) that join all rows of at least ``threshold`` similarity, if need be over other rows.
 
-    All sets order their shingles by the counters ``held``, rarest first. If
-    two sets are similar, what they share outweighs ``threshold`` of the larger
-    and 2t / (1 + t) of the smaller, so it cannot lie wholly behind the
-    shingles shown by the one and indexed by the other. Shingles of no other
-    document are left out. ``spread`` is low for a set made of common shingles.
+    Two sets are as similar as their weighted or their plain Jaccard similarity,
+    whichever is higher. Each ``probe`` is compared with all rows. If all rows
+    are probes, those of the largest class can wait for the others: of two rows
+    in different classes one is outside it.
     """
-    often = held[counter_of(shingles)]
-    order = np.lexsort((shingles, often))
-    often, heft = often[order], weights.of(shingles, counts)[order].astype(float)
-
-    def shown(share: float) -> int:
-        """Shingles up to where less than ``share`` of the set is left, by number or by weight."""
-        return max(int(np.sum(np.cumsum(x[::-1])[::-1] >= share * x.sum() * (1 - 1e-6))) for x in (np.ones(len(heft)), heft))
-
-    alone = int(np.searchsorted(often, 2))
-    probe, index = shown(threshold), shown(2 * threshold / (1 + threshold))
-    return (shingles[order[alone:probe]].view(np.int64), max(0, index - alone), len(heft), float(heft.sum()),
-            float(np.mean(1 / np.maximum(often, 1))) if len(often) else 1.0)
+    shingles, counts = packed >> np.uint64(24), (packed & np.uint64((1 << 24) - 1)).astype(np.int64)
+    starts, sizes = first[:-1], np.diff(first)
+    known, place = np.unique(shingles, return_inverse=True)
+    weight = weights.of(shingles, counts)
+    heft = np.add.reduceat(weight, starts, dtype=np.float64)
+    own, root, left, all_probes = np.zeros(len(known), np.float32), np.arange(len(ids)), probe.copy(), probe.all()
+    while True:
+        waiting = left & (root != np.bincount(root).argmax()) if all_probes and not left.all() else left
+        if not waiting.any():
+            break
+        row = int(waiting.argmax())
+        left[row] = False
+        mine = slice(first[row], first[row + 1])
+        own[place[mine]] = weight[mine]
+        met = own[place]
+        own[place[mine]] = 0
+        shared = np.add.reduceat(met > 0, starts, dtype=np.int64)
+        both = np.add.reduceat(np.minimum(met, weight), starts, dtype=np.float64)
+        alike = (shared >= threshold * (sizes + sizes[row] - shared)) | (both >= threshold * (heft + heft[row] - both))
+        joined = np.zeros(len(ids), bool)
+        joined[root[alike]] = True
+        root[joined[root]] = root[row]
+    apart = ids != ids[root]
+    return ids[apart], ids[root][apart]
+
+
+def lane_links(rows: DataFrame, weights: Weights, threshold: float) -> DataFrame:
+    """Links (id, to) between rows (lane, id, probe, set) of one ``lane``; a task holds one lane at a time."""
+    shared = rows.sparkSession.sparkContext.broadcast(weights)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found(rows: pa.RecordBatch, cuts: np.ndarray) -> pa.RecordBatch:
+            ids, probe = np.asarray(rows.column("id"), np.int64), np.asarray(rows.column("probe").to_numpy(zero_copy_only=False), bool)
+            sets = rows.column("set").cast(pa.large_binary())
+            _, offsets, data = sets.buffers()
+            first = np.frombuffer(offsets, np.int64)[sets.offset: sets.offset + len(sets) + 1]
+            packed = np.frombuffer(data, np.uint64, (first[-1] - first[0]) // 8, first[0])
+            first = (first - first[0]) // 8
+            links = [links_within(ids[a:b], probe[a:b], packed[first[a]:first[b]], first[a:b + 1] - first[a], shared.value, threshold)
+                     for a, b in zip(cuts[:-1], cuts[1:]) if b - a > 1]
+            both = np.concatenate([np.stack(x) for x in links], axis=1) if links else np.zeros((2, 0), np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], names=["id", "to"])
+
+        rest = None
+        for batch in batches:
+            rest = pa.concat_batches([rest, batch]) if rest else batch
+            lane = np.asarray(rest.column("lane"), np.int64)
+            cuts = np.concatenate(([0], np.flatnonzero(lane[1:] != lane[:-1]) + 1))
+            if cuts[-1]:
+                yield found(rest, cuts)
+                rest = rest.slice(cuts[-1])
+        if rest:
+            yield found(rest, np.array([0, len(rest)]))
 
+    return (rows.select("lane", "id", "probe", "set").repartition("lane").sortWithinPartitions("lane")
+            .mapInArrow(link, "id long, to long").distinct())
 
-def neighbour_pairs(rows: DataFrame) -> DataFrame:
-    """Pairs (id, to) of the next rows of one ``lane`` in the order of ``place`` that have different classes.
 
-    Rows are dealt by ranges of both, so a long lane spreads over tasks; only
-    neighbours on two sides of a cut do not meet.
-    """
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = np.zeros((3, 0), np.int64)
-        for batch in batches:
-            new = np.stack([np.asarray(batch.column(name), np.int64) for name in ("lane", "id", "class_id")])
-            lane, ids, classes = np.concatenate((kept, new), axis=1)
-            found = []
-            for step in range(1, NEIGHBOURS + 1):
-                second = np.arange(max(step, kept.shape[1]), len(ids))
-                first = second - step
-                second, first = (x[(lane[first] == lane[second]) & (classes[first] != classes[second])] for x in (second, first))
-                found.append(np.stack((np.maximum(ids[first], ids[second]), np.minimum(ids[first], ids[second]))))
-            kept = np.stack((lane, ids, classes))[:, -NEIGHBOURS:]
-            both = np.concatenate(found, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], names=["id", "to"])
-
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (rows.repartitionByRange(parts, "lane", "place").sortWithinPartitions("lane", "place", "id")
-            .select("lane", "id", "class_id").mapInArrow(pair, "id long, to long").distinct())
-
-
-def linked_classes(texts: DataFrame, signed: DataFrame, weights: Weights, threshold: float, exact: bool = False) -> DataFrame:
+def linked_classes(texts: DataFrame, signed: DataFrame, weights: Weights, threshold: float) -> DataFrame:
     """Classes (id, class_id) of documents that links of at least ``threshold`` similarity join.
 
-    ``texts`` has (doc_id, text), ``signed`` (id, bands) for each document that takes part.
+    ``texts`` has (doc_id, text), ``signed`` (id, copy, size, bands) for each document that takes part.
     """
     def pack(column: pa.Array) -> pa.Array:
         out = []
@@ -268,93 +267,43 @@ def linked_classes(texts: DataFrame, signed: DataFrame, weights: Weights, thresh
             out += [_pack(shingles[a:b], counts[a:b]) for a, b in zip(first[:-1], first[1:])]
         return pa.array(out, pa.binary())
 
-    shared = texts.sparkSession.sparkContext.broadcast(weights)
-
-    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([similarity(_unpack(a.as_py()), _unpack(b.as_py()), shared.value) for a, b in zip(left, right)],
-                        pa.float64())
-
-    def agreeing(pairs: DataFrame) -> DataFrame:
-        """Those of ``pairs`` that share a band; whole sets are fetched for these only."""
-        one, other = signed.select("id", "bands"), signed.select(F.col("id").alias("to"), F.col("bands").alias("other"))
-        same = F.exists(F.zip_with("bands", "other", lambda a, b: a == b), lambda x: x)
-        return pairs.join(one, "id").join(other, "to").where(same).select("id", "to")
-
-    def alike(pairs: DataFrame) -> DataFrame:
-        compared = (pairs.join(sets.select(F.col("doc_id").alias("id"), F.col("set").alias("own")), "id")
-                    .join(sets.select(F.col("doc_id").alias("to"), F.col("set").alias("other")), "to")
-                    .select("id", "to", F.arrow_udf(compare, "double")("own", "other").alias("similarity")))
-        return compared.where(F.col("similarity") >= threshold).select("id", "to").checkpoint()
-
-    def classed(rows: DataFrame) -> DataFrame:
-        """``rows`` with the class that the links found so far give their ``id``."""
-        return rows.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
-
-    members = (signed.select("id", F.posexplode("bands").alias("band", "hash"))
-               .select("id", F.xxhash64("band", "hash").alias("bucket")))
-    heads = members.groupBy("bucket").agg(F.min("id").alias("to"), F.max("id").alias("last")).where("to < last")
-    members = members.join(heads.drop("last"), "bucket").checkpoint()
-    sets = (texts.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
-            .select("doc_id", F.arrow_udf(pack, "binary")(F.col("text")).alias("set")).checkpoint())
-    links = alike(members.where("id != to").select("id", "to").distinct())
-
+    def alike(lanes: DataFrame) -> DataFrame:
+        """Links between the documents (id, lane, probe) of one lane; each text is fetched once."""
+        of_id = lanes.groupBy(F.col("id").alias("doc_id")).agg(F.collect_list(F.struct("lane", "probe")).alias("lanes"))
+        sets = texts.join(of_id, "doc_id").select(F.col("doc_id").alias("id"), "lanes", F.arrow_udf(pack, "binary")("text").alias("set"))
+        rows = sets.where(F.length("set") > 0).select("id", "set", F.explode("lanes").alias("at")).select("id", "set", "at.*")
+        return lane_links(rows, weights, threshold).checkpoint()
+
+    def part(of: str) -> Column:
+        """A document's part of its bucket, another one in each bucket."""
+        return F.pmod(F.xxhash64("id", "bucket"), F.col(of))
+
+    parts = lambda size: F.ceil(size / LANE_SIZE).cast("long")
+    members = (signed.select("id", "copy", "size", F.posexplode("bands").alias("band", "hash"))
+               .select("id", "copy", "size", F.xxhash64("band", "hash").alias("bucket")))
+    # Buckets of the same documents are compared once.
+    same = [F.count("*").alias("n"), *(F.bit_xor(F.xxhash64("copy", F.lit(i))).alias(f"x{i}") for i in range(2))]
+    buckets = (members.groupBy("bucket").agg(*same, F.sum("size").alias("size")).where("n > 1")
+               .groupBy("n", "x0", "x1").agg(F.min(F.struct("bucket", "size")).alias("b"))
+               .select("b.bucket", parts(F.col("b.size")).alias("parts")).checkpoint())
+    members = members.join(buckets, "bucket")
+    links = alike(members.select("id", F.xxhash64("bucket", part("parts")).alias("lane"), F.lit(True).alias("probe")))
     classes = components(links)
-    members = classed(members)
-    mixed = members.groupBy("bucket").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b")).where("a < b")
-    open_ids = members.join(mixed, "bucket", "left_semi").select(F.col("id").alias("doc_id")).distinct()
-    unsettled = sets.join(open_ids, "doc_id", "left_semi").checkpoint()
-    if unsettled.isEmpty():
-        return classes
-    held = gathered(shingle_counters(unsettled.select("set"), lambda column: [_unpack(b"".join(column.to_pylist()))[0]]))
-
-    common = texts.sparkSession.sparkContext.broadcast(held)
-
-    def show(column: pa.Array) -> pa.Array:
-        names = ("shingles", "indexed", "size", "weight", "spread")
-        return pa.array([dict(zip(names, rarest(*_unpack(s.as_py()), shared.value, common.value, threshold))) for s in column],
-                        pa.struct([("shingles", pa.list_(pa.int64())), ("indexed", pa.int64()), ("size", pa.int64()),
-                                   ("weight", pa.float64()), ("spread", pa.float64())]))
-
-    kind = "shingles array<long>, indexed long, size long, weight double, spread double"
-    shown = (unsettled.select(F.col("doc_id").alias("id"), F.arrow_udf(show, f"struct<{kind.replace(' ', ':').replace(',:', ',')}>")("set").alias("s"))
-             .select("id", "s.indexed", "s.size", "s.weight", "s.spread", F.posexplode("s.shingles").alias("place", "shingle"))
-             .withColumn("indexed", F.col("place") < F.col("indexed")).drop("place").checkpoint())
-
-    # The document with the most common shingles often is the one that others were made from.
-    central = shown.groupBy("shingle").agg(F.min(F.struct("spread", "id")).alias("first")).select("shingle", F.col("first.id").alias("to"))
-    near = classed(shown).join(central, "shingle").select("id", "class_id", "to").distinct()
-    of_head = classed(central.select(F.col("to").alias("id")).distinct()).select(F.col("id").alias("to"), F.col("class_id").alias("to_class"))
-    links = links.unionByName(alike(agreeing(near.join(of_head, "to").where("class_id != to_class").select("id", "to"))))
-
-    around = members.join(mixed.select("bucket"), "bucket", "left_semi").select("id", "bucket").join(signed, "id").checkpoint()
-    classes, turn = components(links), 0
-    while True:
-        # Documents of a bucket that agree on a second band form a lane.
-        seconds = F.explode(F.transform(F.sequence(F.lit(0), F.lit(SECOND_BANDS - 1)), lambda i: F.element_at(
-            "bands", (F.pmod(F.col("bucket") + turn + i * 7, F.lit(2 * BANDS)) + 1).cast("int"))))
-        lanes = (classed(around.select("id", "bucket", seconds.alias("second")))
-                 .select(F.xxhash64("bucket", "second").alias("lane"), "id", "class_id", F.xxhash64("id", F.lit(turn)).alias("place")))
-        mixed_lanes = lanes.groupBy("lane").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b")).where("a < b")
-        found = alike(neighbour_pairs(lanes.join(mixed_lanes, "lane", "left_semi")))
-        if found.isEmpty():
-            break
-        links, turn = links.unionByName(found), turn + 1
-        classes = components(links)
-    if not exact:
+    if buckets.where("parts > 1").isEmpty():
         return classes
 
-    # Of two documents in different classes, one at least is outside the shingle's largest class.
-    shown = classed(shown).checkpoint()
-    largest = (shown.groupBy("shingle", "class_id").count().groupBy("shingle")
-               .agg(F.max(F.struct("count", "class_id")).alias("most"), F.count("*").alias("classes")).where("classes > 1")
-               .select("shingle", F.col("most.class_id").alias("largest")))
-    outside = shown.join(largest, "shingle").where("class_id != largest")
-    a, b = outside.alias("a"), shown.alias("b")
-    fits = [F.least(f"a.{c}", f"b.{c}") >= (threshold - 1e-6) * F.greatest(f"a.{c}", f"b.{c}") for c in ("size", "weight")]
-    pairs = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class_id") != F.col("b.class_id"))
-                    & (F.col("a.indexed") | F.col("b.indexed")) & (fits[0] | fits[1]))
-             .select(F.greatest("a.id", "b.id").alias("id"), F.least("a.id", "b.id").alias("to")).distinct())
-    return components(links.unionByName(alike(pairs)))
+    # Between the parts of a bucket, documents outside its largest class meet all others.
+    crowd = (members.where("parts > 1").join(classes, "id", "left")
+             .select("id", "size", "bucket", "parts", F.coalesce("class_id", "id").alias("class_id")))
+    largest = (crowd.groupBy("bucket", "class_id").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+               .groupBy("bucket").agg(F.max(F.struct("n", "class_id", "size")).alias("most"), F.sum("size").alias("size"))
+               .select("bucket", F.col("most.class_id").alias("largest"), parts(F.col("size") - F.col("most.size")).alias("probes"))
+               .where("probes > 0"))
+    crowd = crowd.join(largest, "bucket").checkpoint()
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    probes = crowd.where("class_id != largest").select("id", "bucket", part("probes").alias("i"), every("parts").alias("j"), F.lit(True).alias("probe"))
+    others = crowd.select("id", "bucket", every("probes").alias("i"), part("parts").alias("j"), F.lit(False).alias("probe"))
+    return components(links.unionByName(alike(probes.unionByName(others).select("id", F.xxhash64("bucket", "i", "j").alias("lane"), "probe"))))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -378,13 +327,12 @@ def components(links: DataFrame) -> DataFrame:
             return classes
 
 
-def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY, exact: bool = False) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) for every document of ``docs`` (doc_id, text).
 
     Two documents share a class if links lead from one to the other; the class
     is named by its smallest doc_id. Equal texts, also null and empty ones,
     share a class. A row without a doc_id gets none. Other columns are ignored.
-    ``exact`` compares all pairs of a bucket that can be alike.
     """
     shared_root(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -401,11 +349,11 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY, exact
         return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()),
                                         pa.array(np.concatenate(hashes).view(np.int64)))
 
-    signed = texts.select("doc_id", F.md5("text").alias("copy"),
+    signed = texts.select("doc_id", F.md5("text").alias("copy"), F.length("text").alias("size"),
                           F.arrow_udf(bands, "array<long>")(F.col("text")).alias("bands")).checkpoint()
     firsts = signed.groupBy("copy").agg(F.min("doc_id").alias("id"))
-    single = (signed.join(firsts.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-              .select(F.col("doc_id").alias("id"), "bands"))
-    classes = linked_classes(texts, single, weights, threshold, exact)
+    single = (signed.where("doc_id IS NOT NULL").groupBy("copy")
+              .agg(F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands")))
+    classes = linked_classes(texts, single, weights, threshold)
     of_copy = firsts.join(classes, "id", "left").select("copy", F.coalesce("class_id", "id").alias("class_id"))
     return signed.join(of_copy, "copy").select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"))

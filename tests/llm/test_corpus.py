@@ -154,6 +154,25 @@ def test_near_copies_in_a_large_family_are_linked(spark):
     assert {r["doc_id"]: r["class_id"] for r in rows} == {i: i - i % 2 for i in range(300)}
 
 
+@pytest.mark.parametrize("lane_size", [None, 40_000])
+def test_no_link_is_lost_in_a_crowded_bucket(spark, monkeypatch, lane_size):
+    """Texts made from one passage with up to 14 edits each: most are unlike, and links run in chains."""
+    if lane_size:
+        monkeypatch.setattr(near_duplicates, "LANE_SIZE", lane_size)
+    draw, texts = np.random.default_rng(3), []
+    passage = prose(60, 220).split()
+    for i in range(240):
+        own = list(passage)
+        for at in draw.choice(len(own), draw.integers(2, 15), replace=False):
+            own[at] = f"edit{draw.integers(4)}"
+        texts.append(" ".join(own))
+    rows = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found, sets = {r["doc_id"]: r["class_id"] for r in rows}, [shingles(t) for t in texts]
+    alike = [(i, j) for i in range(240) for j in range(i) if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])]
+    assert len(alike) > 100
+    assert [(i, j) for i, j in alike if found[i] != found[j]] == []
+
+
 def test_common_shingles_are_counted_over_all_slices(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "slices", lambda column: slices(column, 1))
     texts = [("a b c d e " + " ".join(f"t{i}x{k}" for k in range(20)),) for i in range(30)]
