@@ -330,3 +330,18 @@ def test_pipeline_stages_take_odd_rows(spark, odd):
         result = stage(spark, odd.select(*columns), tables)
         assert name == "bpe" or result.columns == columns
         result.count()
+
+
+def test_distinct_documents_of_a_crowded_bucket_are_unlike(spark):
+    import corpus_pipeline
+
+    draw, passage, texts = np.random.default_rng(4), prose(61, 200).split(), []
+    for i in range(100):
+        own = list(passage)
+        for at in draw.choice(len(own), draw.integers(2, 13), replace=False):
+            own[at] = f"edit{draw.integers(4)}"
+        texts.append(" ".join(own))
+    kept = corpus_pipeline.keep_distinct(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "").collect()
+    sets = [shingles(r["text"]) for r in kept]
+    assert 1 < len(kept) < 100
+    assert all(5 * len(a & b) < 4 * len(a | b) for i, a in enumerate(sets) for b in sets[:i])
