@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cartflow.config import FLAT_PRICE
+from cartflow.session import dealt
 
 ALL, MISSING = "all", "missing"
 
@@ -20,9 +21,10 @@ def department_sales(silver: DataFrame, catalogue: DataFrame) -> DataFrame:
     lines = silver.join(catalogue, "product_id", "left")
     price = F.when(F.col("price").isNull() | F.isnan("price"), F.lit(FLAT_PRICE)).otherwise(F.col("price"))
     name = lambda c: F.coalesce(F.col(c), F.lit(MISSING)).alias(c)
+    named = lines.select(name("department"), name("aisle"), "order_id", "user_id", "reordered", price.alias("price"))
     # One row an order and aisle: the levels below multiply these and not the lines.
-    orders = lines.select(name("department"), name("aisle"), "order_id", "user_id", "reordered", price.alias("price")).groupBy(
-        "department", "aisle", "order_id", "user_id").agg(
+    order = ["department", "aisle", "order_id", "user_id"]
+    orders = dealt(named, *order).groupBy(*order).agg(
         F.count("*").alias("lines"), F.sum(F.col("reordered").cast("long")).alias("reorders"), F.sum("price").alias("revenue"))
     levels = orders.groupingSets([["department", "aisle"], ["department"], []], "department", "aisle").agg(
         F.grouping_id().alias("merged"), F.count_distinct("order_id").alias("total_orders"),

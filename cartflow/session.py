@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "cartflow", master: str | None = None,
@@ -78,3 +78,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     never overwrite each other's files and every executor can reach them.
     """
     return f"{shared_root(spark).rstrip('/')}/cartflow/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` to as many tasks as the session's shuffles start with.
+
+    Adaptive execution joins small partitions until they reach a compressed
+    size, and order lines compress so well that one task could get millions of
+    them. Partitions whose number was asked for stay as they are.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

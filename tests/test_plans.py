@@ -42,3 +42,7 @@ def test_overview_sorts_silver_once(spark, sf001):
 
 def test_layer_schemas_read_no_data(spark, sf001):
     assert "FileScan" not in _plan(validation.layer_schema(spark, sf001))
+
+
+def test_department_sales_count_a_fixed_share_of_lines_in_a_task(spark, sf001):
+    assert "REPARTITION_BY_NUM" in _plan(reports.department_sales(spark, sf001))
