@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from cartflow.functions.codec import event_columns, event_json, event_key, text_or_null
 from cartflow.schemas import EVENT_FIELDS
-from cartflow.session import shared_root
+from cartflow.session import dealt, shared_root
 
 
 def join_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -17,6 +17,7 @@ def join_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     turning a NaN gap into null. Both inputs are large, so the join is left to
     the planner: a shuffle join on ``order_id``, turned into a broadcast by
     adaptive execution only when the header side proves small at run time.
+    Lines are dealt by order first, so that a task gets a fixed share of them.
     """
     header = orders.select(
         "order_id", "user_id", "order_number", "order_dow", "order_hour_of_day",
@@ -24,7 +25,7 @@ def join_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
         .alias("days_since_prior_order"),
     )
     line = lines.select("order_id", "product_id", "add_to_cart_order", "reordered")
-    return line.join(header, "order_id", "inner").select(*EVENT_FIELDS)
+    return dealt(line, "order_id").join(header, "order_id", "inner").select(*EVENT_FIELDS)
 
 
 # Sort order of the replay limit: the line key first, then the other fields.

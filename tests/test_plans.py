@@ -46,3 +46,7 @@ def test_layer_schemas_read_no_data(spark, sf001):
 
 def test_department_sales_count_a_fixed_share_of_lines_in_a_task(spark, sf001):
     assert "REPARTITION_BY_NUM" in _plan(reports.department_sales(spark, sf001))
+
+
+def test_joined_order_lines_are_dealt_to_a_fixed_number_of_tasks(spark, sf001):
+    assert "REPARTITION_BY_NUM" in _plan(producer.join_order_lines(spark, sf001))
