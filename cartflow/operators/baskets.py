@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from cartflow.session import dealt
+
 #: Pairs of a larger order are formed in several groups, each with about this many products on one side.
 BASKET_SLICE = 256
 
@@ -32,14 +34,17 @@ def bought_together(silver: DataFrame, k: int = 10) -> DataFrame:
                            F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("number"))
              .select(F.struct("order_id", "number").alias("slice"), "high"))
     # One key for both, or the slices of an order would stay in one task.
-    pairs = (one.join(other, "slice").where("low < high")
+    pairs = (dealt(one, "slice").join(other, "slice").where("low < high")
              .groupBy("low", "high").agg(F.count("*").alias("orders_together")))
-    both = pairs.select(
-        F.explode(F.array(F.struct(F.col("low").alias("product_id"), F.col("high").alias("companion_id")),
-                          F.struct(F.col("high").alias("product_id"), F.col("low").alias("companion_id")))).alias("p"),
-        "orders_together").select("p.*", "orders_together")
     best = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "companion_id")
-    top = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+    def first(product: str, companion: str) -> DataFrame:
+        """The best companions on one side of the pairs; a task sorts each pair once."""
+        side = pairs.select(F.col(product).alias("product_id"), F.col(companion).alias("companion_id"), "orders_together")
+        return side.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).drop("rank")
+
+    top = (first("low", "high").unionByName(first("high", "low"))
+           .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k))
     orders = items.groupBy("product_id").agg(F.count("*").alias("orders"))
     every = sizes.agg(F.count("*").alias("every"))
     confidence = F.col("orders_together") / F.col("orders")
