@@ -20,6 +20,7 @@ from cartflow.schemas import (
     BRONZE_SCHEMA, CUSTOMER_METRICS_SCHEMA, HOURLY_METRICS_SCHEMA, ORDER_LINES_SCHEMA, ORDERS_SCHEMA,
     PRODUCT_METRICS_SCHEMA, QUALITY_SCHEMA, SILVER_SCHEMA,
 )
+from cartflow.session import dealt
 from cartflow.sources.files import (
     csv_export, overwrite_table, path_exists, publish_table, read_table, remove_own,
 )
@@ -122,7 +123,12 @@ def silver_rejects_job(spark: SparkSession, bronze_path: str, rejects_path: str,
 
 
 def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
-    """The three gold tables of a silver table."""
+    """The three gold tables of a stored silver table.
+
+    Distinct counts hold a row for each counted value, several times those of
+    the file that a task reads, so lines are dealt to more tasks first.
+    """
+    silver = dealt(silver, "order_id")
     return {
         "product_metrics": metrics.product_metrics(silver),
         "customer_metrics": metrics.customer_metrics(silver),

@@ -54,3 +54,8 @@ def test_joined_order_lines_are_dealt_to_a_fixed_number_of_tasks(spark, sf001):
 
 def test_pairs_of_products_are_formed_in_a_fixed_number_of_tasks(spark, sf001):
     assert "REPARTITION_BY_NUM" in _plan(reports.bought_together(spark, sf001))
+
+
+def test_gold_tables_count_a_fixed_share_of_lines_in_a_task(spark, sf001):
+    from cartflow.plans import inputs, jobs
+    assert all("REPARTITION_BY_NUM" in _plan(table) for table in jobs.gold_tables(inputs.silver(spark, sf001)).values())
