@@ -31,8 +31,9 @@ from cartflow.session import shared_root
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Bands of weighted samples, and as many of plain ones.
-BANDS, BAND_SAMPLES = 10, 4
+#: Bands of weighted samples, and as many of plain ones. Two sets of a similarity of exactly 0.8 agree on no band of
+#: one kind in one of 11,000 cases.
+BANDS, BAND_SAMPLES = 13, 3
 #: Characters of the texts that are compared in one task at a time.
 LANE_SIZE = 1 << 22
 #: Counters that shingles are hashed to, and the parts in which these are added up.

@@ -345,3 +345,12 @@ def test_distinct_documents_of_a_crowded_bucket_are_unlike(spark):
     sets = [shingles(r["text"]) for r in kept]
     assert 1 < len(kept) < 100
     assert all(5 * len(a & b) < 4 * len(a | b) for i, a in enumerate(sets) for b in sets[:i])
+
+
+def test_sets_at_the_threshold_share_a_band():
+    words = np.random.default_rng(8).integers(1 << 40, size=(3000, 129)).astype(str)
+    texts = pa.array([" ".join(row[:n]) for n in (104, 129) for row in words])  # 100 shingles, and 25 more
+    weights = near_duplicates.Weights(np.zeros(0, np.uint64), np.zeros(0, np.float32))
+    hashes = np.concatenate([near_duplicates.band_hashes(part, weights)[1] for part in near_duplicates.slices(texts)])
+    plain = hashes[:, near_duplicates.BANDS:]
+    assert (plain[:3000] == plain[3000:]).any(axis=1).all()
